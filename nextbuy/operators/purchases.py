@@ -89,9 +89,9 @@ def final_purchases(purchases: DataFrame) -> DataFrame:
     return skew_join(purchases, last_visits, VISIT).select(*purchases.columns, "ordertotalnum")
 
 
-def best_sellers(purchases: DataFrame, size: int, counted: str = "ordercode") -> DataFrame:
-    """One row holding the array of the `size` products with most distinct `counted` values."""
-    sales = purchases.groupBy("wareskucode").agg(F.count_distinct(counted).alias("sales"))
+def best_sellers(purchases: DataFrame, size: int) -> DataFrame:
+    """One row holding the array of the `size` products that are in most orders."""
+    sales = purchases.groupBy("wareskucode").agg(F.count_distinct("ordercode").alias("sales"))
     top = sales.orderBy(F.desc("sales"), "wareskucode").limit(size)
     entries = F.sort_array(F.collect_list(F.struct(-F.col("sales"), "wareskucode")))
     return top.agg(entries.getField("wareskucode").alias("best_sellers"))
