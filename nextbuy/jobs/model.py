@@ -1,9 +1,10 @@
-"""Jobs that check the product model and keep its counts current."""
+"""Jobs that build the two product models, check them and keep their counts current."""
 
 from pyspark.sql import DataFrame
 
 from nextbuy.functions.times import ONE_DAY, Moment, as_day, within
-from nextbuy.operators.model import add_counts, transitions_into_day
+from nextbuy.operators.cooccurrence import bought_together_lists
+from nextbuy.operators.model import add_counts, next_purchase_model, transitions_into_day
 from nextbuy.operators.model_checks import judge_model_rows, rule_report
 from nextbuy.operators.skew import matching
 from nextbuy.sources.shop import Shop
@@ -12,6 +13,16 @@ from nextbuy.sources.stored import StoredTable, store
 MERGED_DAYS_NOTE = "merged_days"
 
 
+def build_model(shop: Shop, location: str) -> DataFrame:
+    """Store a model counted from the order history; `location` can then serve as `item_model`."""
+    return store(next_purchase_model(shop.purchases(), shop.table("products")), location)
+
+
+def build_bought_together(shop: Shop, location: str) -> DataFrame:
+    """Store lists counted from the orders; `location` can then serve as `bought_together`."""
+    return store(bought_together_lists(shop.purchases()), location)
+
+
 def merge_day(shop: Shop, counts_location: str, day: Moment) -> DataFrame:
     """Add one order day's transitions to the stored pair counts and return them.
 

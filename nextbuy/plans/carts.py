@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nextbuy.jobs.model import build_bought_together
 from nextbuy.operators.carts import cart_suggestions, lookup_lists
-from nextbuy.operators.cooccurrence import basket_rules, bought_together_lists
+from nextbuy.operators.cooccurrence import basket_rules
 from nextbuy.plans import sql
 from nextbuy.sources.scratch import new_folder
 from nextbuy.sources.shop import Shop
-from nextbuy.sources.stored import store
 
 _ACTIVE_LISTS = """active AS (
     SELECT site_id, goodsid, recommends FROM bought_together WHERE site_id = 1 AND status = 1
@@ -31,8 +31,7 @@ WITH {_ACTIVE_LISTS} FROM active WHERE goodsid IN (SELECT warecode FROM order_li
 
 def build_bought_together_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the bought-together table: per product, the ten most often in the same order."""
-    lists = bought_together_lists(Shop(spark, data_dir).purchases())
-    return store(lists, new_folder(spark, "bought_together"))
+    return build_bought_together(Shop(spark, data_dir), new_folder(spark, "bought_together"))
 
 
 BUILD_BOUGHT_TOGETHER_LISTS_SQL = f"""

@@ -2,21 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextbuy.jobs.model import check_model, merge_day
+from nextbuy.jobs.model import build_model, check_model, merge_day
 from nextbuy.operators.chains import purchase_chains
-from nextbuy.operators.model import next_purchase_model
 from nextbuy.plans import sql
 from nextbuy.plans.scenario import LAST_FULL_DAY
 from nextbuy.sources.scratch import new_folder
 from nextbuy.sources.shop import Shop
-from nextbuy.sources.stored import store
 
 
 def build_next_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count a bought-next model from the order history and store it for the daily job."""
-    shop = Shop(spark, data_dir)
-    model = next_purchase_model(shop.purchases(), shop.table("products"))
-    return store(model, new_folder(spark, "item_model"))
+    return build_model(Shop(spark, data_dir), new_folder(spark, "item_model"))
 
 
 BUILD_NEXT_PURCHASE_MODEL_SQL = f"""
