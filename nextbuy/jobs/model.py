@@ -20,7 +20,7 @@ def build_model(shop: Shop, location: str) -> DataFrame:
 
 def build_bought_together(shop: Shop, location: str) -> DataFrame:
     """Store lists counted from the orders; `location` can then serve as `bought_together`."""
-    return store(bought_together_lists(shop.purchases()), location)
+    return store(bought_together_lists(shop.order_contents()), location)
 
 
 def merge_day(shop: Shop, counts_location: str, day: Moment) -> DataFrame:

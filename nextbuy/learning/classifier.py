@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextbuy.operators.ordered import running_total
+
 
 def fit_and_save(examples: DataFrame, features: Sequence[str], label: str, location: str) -> None:
     """Fit the chance that the boolean `label` holds, and save the model at a new `location`."""
@@ -31,7 +32,20 @@ def saved_probability(features: Sequence[str], location: str) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def area_under_roc(scored: DataFrame, score: Column, label: str) -> float:
-    """The chance that a positive case outscores a negative one, ties counting half."""
-    cases = scored.select(score.alias("score"), F.col(label).cast("double").alias("label"))
-    return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(cases)
+def areas_under_roc(cases: DataFrame, label: str, **scores: Column) -> dict[str, float | None]:
+    """For each score, the exact chance that a positive case beats a negative one.
+
+    Ties count half. The area is None unless both outcomes occur.
+    """
+    outcome = F.col(label)
+    tallies = (
+        cases.withColumns(scores)
+        .unpivot(label, list(scores), "name", "score")
+        .groupBy("name", "score")
+        .agg(F.count_if(outcome).alias("positives"), F.count_if(~outcome).alias("negatives"))
+    )
+    ranked = running_total(tallies, ["name"], ["score"], F.col("negatives"), "not_above")
+    wins = F.sum(F.col("positives") * (F.col("not_above") - F.col("negatives") / 2))
+    contests = F.sum("positives").cast("double") * F.sum("negatives")
+    areas = ranked.groupBy("name").agg(F.try_divide(wins, contests))
+    return dict.fromkeys(scores) | dict(areas.collect())

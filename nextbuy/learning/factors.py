@@ -16,17 +16,16 @@ _CELLS_PER_BLOCK = 50_000
 
 @dataclass(frozen=True)
 class Factorisation:
-    """Alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008).
+    """Non-negative alternating least squares for implicit feedback (Hu et al., 2008).
 
     ALS solves each row and each column in one task. An id with more than `cells_per_shard` cells
     is therefore solved as several independent shards, whose vectors are averaged.
     """
 
-    dimensions: int = 16
-    iterations: int = 6
-    confidence: float = 10.0
-    regularisation: float = 0.1
-    nonnegative: bool = False
+    dimensions: int = 24
+    iterations: int = 5
+    confidence: float = 40.0
+    regularisation: float = 0.5
     cells_per_shard: int = 1_000_000
     seed: int = 1
 
@@ -50,7 +49,7 @@ class Factorisation:
             regParam=self.regularisation,
             implicitPrefs=True,
             alpha=self.confidence,
-            nonnegative=self.nonnegative,
+            nonnegative=True,
             ratingCol="strength",
             numUserBlocks=blocks,
             numItemBlocks=blocks,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.functions.times import Moment, as_time, seconds_between, wall_clock, within
-from nextbuy.learning.classifier import area_under_roc, fit_and_save, saved_probability
+from nextbuy.learning.classifier import areas_under_roc, fit_and_save, saved_probability
 from nextbuy.learning.outcome import Outcome, report
 from nextbuy.operators.baskets import BASKET
 from nextbuy.operators.purchases import identified
@@ -38,9 +38,8 @@ def learn_repeat_purchase(
         true_share=F.avg(F.col("bought_again").cast("double")),
         mean_probability=F.avg("probability"),
     )
-    measurable = 0 < (totals["true_share"] or 0) < 1
-    auc = area_under_roc(scored, F.col("probability"), "bought_again") if measurable else None
-    return report(scored, location, **totals, auc=auc)
+    areas = areas_under_roc(scored, "bought_again", auc=F.col("probability"))
+    return report(scored, location, **totals, **areas)
 
 
 def customers_at(orders: DataFrame, moment: datetime, horizon: timedelta) -> DataFrame:

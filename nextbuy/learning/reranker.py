@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from nextbuy.functions.scores import highest_weight
 from nextbuy.functions.times import Moment, as_time, day_of, within
-from nextbuy.learning.classifier import area_under_roc, fit_and_save, saved_probability
+from nextbuy.learning.classifier import areas_under_roc, fit_and_save, saved_probability
 from nextbuy.learning.outcome import Outcome, report
 from nextbuy.operators.baskets import basket_items
 from nextbuy.operators.conversions import SUGGESTION, conversions
 from nextbuy.operators.ranking import weighted
 from nextbuy.operators.skew import flag_presence, skew_join
-from nextbuy.sources.scratch import materialize, materialize_and_measure
+from nextbuy.sources.scratch import materialize
 
 # Each feature as an expression over `_describe`'s columns. Missing and wild figures are clamped.
 FEATURES = {
@@ -22,7 +22,7 @@ FEATURES = {
     "score_root": "sqrt(least(greatest(tgoods, 0), 1))",
     "weight_unknown": "double(weight is null)",
     "log_frequency": "log1p(greatest(frequency, 0))",
-    "log_sources": "ln(sources)",
+    "corroborated": "double(several_sources)",
     "just_bought": "double(suggests_itself)",
     "log_customer_lines": "log1p(customer_lines)",
     "log_product_lines": "log1p(product_lines)",
@@ -51,19 +51,11 @@ def learn_reranker(
 
     held_out = examples.where(within("updatedate", as_time(cutoff) + timedelta(days=days)))
     probability = saved_probability(features, model).alias("probability")
-    scored, counts = materialize_and_measure(
-        held_out.select(*SUGGESTION, "bought", probability, "weight"),
-        examples=F.count("*"),
-        bought=F.count_if("bought"),
-    )
+    scored = held_out.select(*SUGGESTION, "bought", probability, "weight")
     # Lists put an unknown weight first, so that is how the hand-made rule is judged.
-    scores = {"auc": F.col("probability"), "weight_auc": F.least("weight", F.lit(float("inf")))}
-    measurable = 0 < counts["bought"] < counts["examples"]
-    areas = {
-        name: area_under_roc(scored, score, "bought") if measurable else None
-        for name, score in scores.items()
-    }
-    return report(scored.drop("weight"), location, **counts, **areas)
+    weight = F.coalesce("weight", F.lit(float("inf")))
+    quality = areas_under_roc(scored, "bought", auc=F.col("probability"), weight_auc=weight)
+    return report(scored.drop("weight"), location, **quality)
 
 
 def labelled_examples(log: DataFrame, purchases: DataFrame, days: int) -> DataFrame:
@@ -87,7 +79,7 @@ def _describe(log: DataFrame) -> DataFrame:
         highest_weight().alias("weight"),
         F.max("tgoods").alias("tgoods"),
         F.max("frequency").alias("frequency"),
-        F.count_distinct("wareskucode").alias("sources"),
+        (F.min("wareskucode") != F.max("wareskucode")).alias("several_sources"),
         F.bool_or(F.col("wareskucode") == F.col("nextproductid")).alias("suggests_itself"),
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbuy.functions.times import Moment, within
@@ -12,13 +12,13 @@ from nextbuy.functions.vectors import dot
 from nextbuy.learning.factors import Factorisation
 from nextbuy.learning.outcome import Outcome, report
 from nextbuy.operators.purchases import identified
-from nextbuy.operators.skew import flag_presence, matching, skew_join, spread, top_rows
+from nextbuy.operators.skew import skew_join, spread, top_rows
 from nextbuy.rules import Ranking
 from nextbuy.sources.scratch import materialize
 
-TASTE_FACTORISATION = Factorisation(nonnegative=True)
 TASTES_PER_CUSTOMER = 2
-POPULARITY_WEIGHT = 4.0
+POPULARITY_BONUS = 0.5
+REPEAT_BONUS = 0.5
 
 _PAIR = ("cuscode", "product_id")
 
@@ -30,10 +30,12 @@ class TasteModel:
     Attributes:
         customers: `(cuscode, tastes)`.
         products: `(product_id, traits, popularity)`, where the best seller has popularity 1.
+        bought: The distinct `(cuscode, product_id)` pairs that the model was fitted on.
     """
 
     customers: DataFrame
     products: DataFrame
+    bought: DataFrame
 
     @classmethod
     def fit(cls, bought: DataFrame, factorisation: Factorisation) -> TasteModel:
@@ -43,7 +45,7 @@ class TasteModel:
         share = F.col("count") / buyers.agg(F.max("count")).scalar()
         popularity = buyers.select("product_id", share.alias("popularity"))
         products = products.toDF("product_id", "traits").join(popularity, "product_id")
-        return cls(customers.toDF("cuscode", "tastes"), products)
+        return cls(customers.toDF("cuscode", "tastes"), products, bought.select(*_PAIR))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> TasteModel:
@@ -55,38 +57,47 @@ class TasteModel:
         for part in fields(self):
             getattr(self, part.name).write.parquet(f"{location}/{part.name}")
 
-    def best_sellers(self, size: int) -> DataFrame:
-        """The `product_id` of the `size` products with most buyers."""
-        ranked = self.products.orderBy(F.desc("popularity"), "product_id")
-        return ranked.limit(size).select("product_id")
+    def best_sellers(self, size: int) -> Column:
+        """The array of the `size` products with most buyers."""
+        top = self.products.orderBy(F.desc("popularity"), "product_id").limit(size)
+        return top.agg(F.collect_list("product_id")).scalar()
 
     def recommend(self, size: int) -> DataFrame:
-        """Each customer's `size` best products by affinity plus a bonus for popularity.
+        """Each customer's `size` best products by affinity, popularity and having bought them.
 
-        Scoring every customer against every product does not scale. Only the best sellers and the
-        leading products of each customer's strongest tastes are scored.
+        Scoring every customer against every product does not scale, so the model is sparse by
+        definition: it offers a customer their own products, the leading products of their
+        strongest tastes, and the best sellers.
         """
         dimensions = self.products.agg(F.max(F.size("traits"))).first()[0] or 1
+        own = skew_join(self.bought, self.customers, ["cuscode"])
+        offers = self._new_offers(size).withColumn("bonus", F.lit(0.0))
+        offers = offers.unionByName(own.withColumn("bonus", F.lit(REPEAT_BONUS)))
+        bonus = F.col("bonus") + POPULARITY_BONUS * F.sqrt("popularity")
+        scored = (
+            skew_join(offers, self.products, ["product_id"])
+            .groupBy(*_PAIR)
+            .agg(F.max(dot("tastes", "traits", dimensions) + bonus).alias("score"))
+        )
+        top = top_rows(scored, ["cuscode"], [F.desc("score"), "product_id"], size, "list_position")
+        return top.select("cuscode", "list_position", "product_id", "score")
+
+    def _new_offers(self, size: int) -> DataFrame:
         loadings = self.products.select("product_id", F.posexplode("traits").alias("taste", "load"))
         leaders = top_rows(loadings, ["taste"], [F.desc("load"), "product_id"], size)
         shelves = leaders.groupBy("taste").agg(F.collect_list("product_id").alias("shelf"))
-        # Both lookups are bounded: `size` ids per taste, and `size` best sellers.
+        # This lookup holds `size` ids per taste, whatever the size of the catalogue.
         shelf_of = shelves.agg(F.map_from_entries(F.collect_list(F.struct("taste", "shelf"))))
-        popular = self.best_sellers(size).agg(F.collect_list("product_id"))
 
         by_strength = F.transform("tastes", lambda load, at: F.struct(-load, at.alias("taste")))
         strongest = F.slice(F.sort_array(by_strength), 1, TASTES_PER_CUSTOMER).getField("taste")
         favoured = F.flatten(F.transform(strongest, lambda taste: F.col("shelf_of")[taste]))
-        candidates = (
+        return (
             spread(self.customers, "cuscode")
-            .withColumns({"shelf_of": shelf_of.scalar(), "popular": popular.scalar()})
+            .withColumns({"shelf_of": shelf_of.scalar(), "popular": self.best_sellers(size)})
             .withColumn("product_id", F.explode(F.array_union(favoured, "popular")))
+            .select(*_PAIR, "tastes")
         )
-        score = dot("tastes", "traits", dimensions) + POPULARITY_WEIGHT * F.sqrt("popularity")
-        scored = skew_join(candidates, self.products, ["product_id"])
-        scored = scored.select(*_PAIR, score.alias("score"))
-        top = top_rows(scored, ["cuscode"], [F.desc("score"), "product_id"], size, "list_position")
-        return top.select("cuscode", "list_position", "product_id", "score")
 
 
 def learn_tastes(
@@ -94,7 +105,7 @@ def learn_tastes(
     location: str,
     cutoff: Moment,
     size: int = Ranking.list_size,
-    factorisation: Factorisation = TASTE_FACTORISATION,
+    factorisation: Factorisation = Factorisation(),
 ) -> Outcome:
     """Recommend `size` products to everyone who bought before `cutoff`, from those purchases.
 
@@ -108,15 +119,16 @@ def learn_tastes(
     model = TasteModel.load(purchases.sparkSession, f"{location}/model")
     lists = materialize(model.recommend(size))
 
-    later = matching(pairs.where("not is_training"), model.customers, ["cuscode"])
-    later = flag_presence(later, lists.select(*_PAIR), _PAIR, "listed")
-    later = flag_presence(later, model.best_sellers(size), ["product_id"], "popular")
-    hits = later.groupBy("cuscode").agg(
-        *(F.bool_or(flag).cast("double").alias(flag) for flag in ("listed", "popular"))
+    later = skew_join(pairs.where("not is_training"), model.customers, ["cuscode"], "left_semi")
+    hits = (
+        later.join(lists, list(_PAIR), "left")
+        .withColumn("popular", F.array_contains(model.best_sellers(size), F.col("product_id")))
+        .groupBy("cuscode")
+        .agg(F.bool_or(F.isnotnull("score")).alias("listed"), F.bool_or("popular").alias("popular"))
     )
-    quality = hits.agg(
-        F.count("*").alias("customers"),
-        F.avg("listed").alias("hit_rate"),
-        F.avg("popular").alias("best_seller_hit_rate"),
+    quality = hits.selectExpr(
+        "count(*) as customers",
+        "avg(double(listed)) as hit_rate",
+        "avg(double(popular)) as best_seller_hit_rate",
     )
     return report(lists, location, **quality.first().asDict())

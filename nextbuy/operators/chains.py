@@ -1,7 +1,6 @@
 """Chains of products that several customers bought in successive orders."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,8 +27,7 @@ def purchase_chains(
     a step is simply expanded; it does not affect the result.
     """
     history = History.of(purchases)
-    common = _frequent(history.items, ["wareskucode"], min_customers)
-    history = replace(history, items=skew_join(history.items, common, ["wareskucode"], "left_semi"))
+    history = history.only(_frequent(history.items, ["wareskucode"], min_customers))
 
     chain = ["product_1", "product_2"]
     occurrences = _promising_transitions(history, min_customers, narrow_step).select(
@@ -54,13 +52,12 @@ def _promising_transitions(history: History, min_customers: int, narrow_step: in
     of its `min_customers - 1` widest customers: a frequent pair still shows up for another
     customer, and is then looked up in the skipped steps.
     """
-    width = F.col("size") * F.col("next_size")
-    if history.steps.where(width > narrow_step).isEmpty():
+    if history.largest**2 <= narrow_step:
         return history.transitions()
 
     departures, arrivals = materialize(history.departures()), history.arrivals()
     step, buyer = history.steps.columns, ["wareskucode", "cuscode"]
-    wide = departures.where(width > narrow_step)
+    wide = departures.where(F.col("size") * F.col("next_size") > narrow_step)
     widths = wide.groupBy(*buyer).agg(F.sum("next_size").alias("pairs"))
     widest = top_rows(widths, ["wareskucode"], [F.desc("pairs"), "cuscode"], min_customers - 1)
     skipped = materialize(matching(wide, widest, buyer))

@@ -1,5 +1,7 @@
 """Products that share orders: bought-together lists and basket rules.
 
+Both take order contents: distinct `(ordercode, wareskucode)` rows.
+
 Pairing everything within an order is quadratic in its size, which is harmless only for small
 orders. In a large order most products are *withheld*: they are not offered as partners there,
 because every pair that matters provably meets somewhere else. Pairs that do meet are then looked up
@@ -12,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.functions.id_lists import ids_in_order, list_text
-from nextbuy.operators.purchases import ordered_products
 from nextbuy.operators.skew import flag_presence, skew_join, tiled_join, top_rows
 from nextbuy.rules import ACTIVE, MAIN_SITE
 from nextbuy.sources.scratch import materialize, materialize_and_measure
@@ -23,15 +24,15 @@ _MEMBER = ("ordercode", "product")
 
 
 def bought_together_lists(
-    purchases: DataFrame, size: int = 10, small_order: int = SMALL_ORDER
+    contents: DataFrame, size: int = 10, small_order: int = SMALL_ORDER
 ) -> DataFrame:
     """Per product, the `size` others that share most orders with it, as bought-together rows.
 
     `small_order` only moves work between two exact methods; it does not affect the result.
     """
-    members, largest, _ = _order_members(purchases)
-    if largest > small_order:
-        members = _withhold_interchangeable(members, small_order, keep=size + 1)
+    members, large, _ = _members(contents, small_order)
+    if large is not None:
+        members = _withhold_interchangeable(members, large, keep=size + 1)
     shared = _shared_orders(members, [], F.col("product") != F.col("partner"))
     counts = shared.groupBy("product", "partner").count()
     top = top_rows(counts, ["product"], [F.desc("count"), "partner"], size, "list_position")
@@ -45,7 +46,7 @@ def bought_together_lists(
 
 
 def basket_rules(
-    purchases: DataFrame,
+    contents: DataFrame,
     min_orders: int = 5,
     min_confidence: float = 0.2,
     small_order: int = SMALL_ORDER,
@@ -54,11 +55,11 @@ def basket_rules(
 
     Sets grow level by level, and only frequent sets are extended (Agrawal and Srikant, 1994).
     """
-    members, largest, order_total = _order_members(purchases)
+    members, large, order_total = _members(contents, small_order)
     singles = _frequent(members, ["product"], min_orders)
     members = skew_join(members, singles, ["product"], "left_semi")
-    if largest > small_order:
-        members = _withhold_from_largest(members, small_order, orders=min_orders - 1)
+    if large is not None:
+        members = _withhold_from_largest(members, large, orders=min_orders - 1)
     ascending = F.col("product") < F.col("partner")
 
     pair = ["product", "partner"]
@@ -89,48 +90,48 @@ def basket_rules(
     )
 
 
-def _order_members(purchases: DataFrame) -> tuple[DataFrame, int, int]:
-    """`(ordercode, product, order_size)` rows, the largest size and the number of orders."""
-    members = materialize(ordered_products(purchases).toDF(*_MEMBER))
-    sizes, totals = materialize_and_measure(
+def _members(contents: DataFrame, small_order: int) -> tuple[DataFrame, DataFrame | None, int]:
+    """All `(ordercode, product)` rows, those of large orders if any, and the number of orders."""
+    members = materialize(contents.select("ordercode", "wareskucode").toDF(*_MEMBER))
+    is_large = F.col("order_size") > small_order
+    sizes, counts = materialize_and_measure(
         members.groupBy("ordercode").agg(F.count("*").alias("order_size")),
-        largest=F.zeroifnull(F.max("order_size")),
         orders=F.count("*"),
+        large=F.count_if(is_large),
     )
-    return skew_join(members, sizes, ["ordercode"]), totals["largest"], totals["orders"]
+    large = skew_join(members, sizes.where(is_large), ["ordercode"]) if counts["large"] else None
+    return members, large, counts["orders"]
 
 
 def _largest_first() -> list[Column]:
     return [F.desc("order_size"), F.asc("ordercode")]
 
 
-def _withhold_interchangeable(members: DataFrame, small_order: int, keep: int) -> DataFrame:
+def _withhold_interchangeable(members: DataFrame, large: DataFrame, keep: int) -> DataFrame:
     """Of the products in a large order that also share all larger orders, offer `keep`.
 
     Take any pair and the smallest order it shares. Each product that is in the same larger orders
     as the partner shares at least as many orders with the first product. So a partner with `keep`
     such smaller ids ahead of it cannot be among the first `keep - 1`.
     """
-    large = members.where(F.col("order_size") > small_order)
-    # One product has less than one row in `small_order` here, so this window cannot be very hot.
+    # A product is a small part of every large order, so it cannot dominate this window.
     so_far = Window.partitionBy("product").orderBy(*_largest_first())
     halves = [F.bit_xor(F.xxhash64("ordercode", F.lit(seed))).over(so_far) for seed in (0, 1)]
     signed = large.withColumn("signature", F.array(*halves))
     offered = top_rows(signed, ["ordercode", "signature"], ["product"], keep)
-    flagged = flag_presence(members, offered.select(*_MEMBER), _MEMBER, "offered")
-    withheld = (F.col("order_size") > small_order) & ~F.col("offered")
-    return materialize(flagged.select(*_MEMBER, withheld.alias("withheld")))
+    return _withhold(members, large.join(offered, list(_MEMBER), "left_anti"))
 
 
-def _withhold_from_largest(members: DataFrame, small_order: int, orders: int) -> DataFrame:
+def _withhold_from_largest(members: DataFrame, large: DataFrame, orders: int) -> DataFrame:
     """Withhold each product from its `orders` largest orders.
 
     A set that occurs in more orders than that occurs in one where its last product is offered.
     """
-    large = members.where(F.col("order_size") > small_order)
-    held = top_rows(large, ["product"], _largest_first(), orders)
-    flagged = flag_presence(members, held.select(*_MEMBER), _MEMBER, "withheld")
-    return materialize(flagged.select(*_MEMBER, "withheld"))
+    return _withhold(members, top_rows(large, ["product"], _largest_first(), orders))
+
+
+def _withhold(members: DataFrame, chosen: DataFrame) -> DataFrame:
+    return materialize(flag_presence(members, chosen.select(*_MEMBER), _MEMBER, "withheld"))
 
 
 def _shared_orders(members: DataFrame, stem: Sequence[str], pairing: Column) -> DataFrame:

@@ -48,7 +48,7 @@ def unbought_lists(
 
 
 def padded_lists(
-    log: DataFrame, orders: DataFrame, purchases: DataFrame, ranking: Ranking = Ranking()
+    log: DataFrame, orders: DataFrame, contents: DataFrame, ranking: Ranking = Ranking()
 ) -> DataFrame:
     """A full-length list for every known customer: their own entries, then best sellers.
 
@@ -60,7 +60,7 @@ def padded_lists(
     )
     customers = orders.select("cuscode").union(log.select("cuscode")).dropna().distinct()
     own_ids = F.coalesce("own", F.array().cast("array<bigint>"))
-    filled = F.array_union(own_ids, best_sellers(purchases, ranking.list_size).scalar())
+    filled = F.array_union(own_ids, best_sellers(contents, ranking.list_size).scalar())
     return customers.join(own, "cuscode", "left").select(
         F.col("cuscode").alias("user_id"),
         list_text(F.slice(filled, 1, ranking.list_size)).alias("recommends"),

@@ -7,11 +7,11 @@ slice carries the group's state across the cut.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nextbuy.operators.skew import skew_join
-from nextbuy.sources.scratch import materialize
+from nextbuy.sources.scratch import materialize_and_measure
 
 Order = Sequence[Column | str]
 
@@ -28,7 +28,7 @@ def running_total(
         return sum(F.coalesce(part, F.lit(0)) for part in parts)
 
     before = _over_preceding_rows(rows, keys, order, {name: value}, F.sum, add)
-    return before.withColumn(name, F.col(name) + value)
+    return before.withColumn(name, add(F.col(name), value))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -82,30 +82,37 @@ def _over_preceding_rows(
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    """Add `aggregate` of each value over the group's earlier rows; `combine` merges two results."""
     # Range bounds come from a sample, so the slices are frozen before anything relies on them.
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, slices = materialize_and_measure(
+        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()),
+        last=F.max("_slice"),
     )
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = earlier.partitionBy(*keys, "_slice").orderBy(*order)
-    earlier_slices = earlier.partitionBy(*keys).orderBy("_slice")
-    carried = {name: f"_carried_{name}" for name in values}
+    earlier_rows = _earlier([*keys, "_slice"], order)
+    local = sliced.withColumns(
+        {name: aggregate(value).over(earlier_rows) for name, value in values.items()}
+    )
+    if not slices["last"]:
+        return local.drop("_slice")
 
     summaries = sliced.groupBy(*keys, "_slice").agg(
         *(aggregate(value).alias(name) for name, value in values.items())
     )
+    earlier_slices = _earlier(keys, ["_slice"])
+    so_far = [aggregate(name).over(earlier_slices).alias(name) for name in values]
     carry = summaries.select(
         "_slice",
         F.struct(*keys).alias("_group"),
-        F.row_number().over(Window.partitionBy(*keys).orderBy("_slice")).alias("_piece"),
-        *(aggregate(name).over(earlier_slices).alias(carried[name]) for name in values),
-    ).where("_piece > 1")
+        F.count("*").over(earlier_slices).alias("_earlier_slices"),
+        F.struct(*so_far).alias("_so_far"),
+    ).where("_earlier_slices > 0")
 
     # Only a slice's first group can have begun earlier: `carry` has at most one row per slice.
-    continues = F.struct(*keys) == F.col("_group")
-    results = [
-        combine(aggregate(value).over(earlier_rows), F.when(continues, F.col(carried[name])))
-        .alias(name)
-        for name, value in values.items()
-    ]
-    return sliced.join(F.broadcast(carry), "_slice", "left").select(*rows.columns, *results)
+    carried = F.when(F.struct(*keys) == F.col("_group"), F.col("_so_far"))
+    return local.join(F.broadcast(carry), "_slice", "left").select(
+        *rows.columns, *(combine(F.col(name), carried[name]).alias(name) for name in values)
+    )
+
+
+def _earlier(keys: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

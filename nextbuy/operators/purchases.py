@@ -53,9 +53,10 @@ def identified(purchases: DataFrame) -> DataFrame:
     return purchases.where("cuscode is not null and createdate is not null")
 
 
-def ordered_products(purchases: DataFrame) -> DataFrame:
-    """The distinct `(ordercode, wareskucode)` pairs."""
-    return purchases.select("ordercode", "wareskucode").distinct()
+def order_contents(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct `(ordercode, wareskucode)` of paid lines whose product is in the catalogue."""
+    contents = paid_lines(lines).select("ordercode", "wareskucode").distinct()
+    return skew_join(contents, products, ["wareskucode"]).select(contents.columns)
 
 
 def number_visits(purchases: DataFrame) -> DataFrame:
@@ -89,9 +90,9 @@ def final_purchases(purchases: DataFrame) -> DataFrame:
     return skew_join(purchases, last_visits, VISIT).select(*purchases.columns, "ordertotalnum")
 
 
-def best_sellers(purchases: DataFrame, size: int) -> DataFrame:
-    """One row holding the array of the `size` products that are in most orders."""
-    sales = purchases.groupBy("wareskucode").agg(F.count_distinct("ordercode").alias("sales"))
+def best_sellers(contents: DataFrame, size: int) -> DataFrame:
+    """One row holding the array of the `size` products in most of the order `contents`."""
+    sales = contents.groupBy("wareskucode").agg(F.count("*").alias("sales"))
     top = sales.orderBy(F.desc("sales"), "wareskucode").limit(size)
     entries = F.sort_array(F.collect_list(F.struct(-F.col("sales"), "wareskucode")))
     return top.agg(entries.getField("wareskucode").alias("best_sellers"))

@@ -1,9 +1,7 @@
 """Figures computed from summaries of bounded size, each with a stated error."""
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +9,10 @@ from nextbuy.functions.scores import is_finite
 from nextbuy.functions.times import day_of
 from nextbuy.operators.baskets import PAIR, History
 from nextbuy.operators.ranking import weighted
-from nextbuy.operators.skew import skew_join
+from nextbuy.operators.skew import hash_part
 from nextbuy.rules import Ranking
 
-Batches = Iterator[pd.DataFrame]
+_COUNTERS_PER_FREQUENT_PAIR = 20
 
 
 def daily_reach_sketches(log: DataFrame, precision: int = 14) -> DataFrame:
@@ -57,47 +55,25 @@ def weight_quantiles(
 def frequent_transitions(purchases: DataFrame, one_in: int = 5000) -> DataFrame:
     """The product pairs that make up at least one in `one_in` of all transitions.
 
-    Pairs with at least half that share may appear too, and no others. An estimate is never too
-    high, and too low by at most a quarter of the threshold.
+    Pairs are first counted into a fixed number of shared counters. A frequent pair makes its
+    counter heavy, so only the pairs of heavy counters need a count of their own (Fang et al.,
+    1998). That second count leaves no error.
     """
     history = History.of(purchases)
     widths = history.steps.agg(F.zeroifnull(F.sum(F.col("size") * F.col("next_size"))))
     total = widths.first()[0]
 
+    def frequent(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).count().where(F.col("count") * one_in >= total)
+
     # A pair cannot occur more often than either product, so rare products are never paired.
-    baskets = history.items.groupBy("wareskucode").count()
-    common = baskets.where(F.col("count") * one_in >= total)
-    history = replace(history, items=skew_join(history.items, common, ["wareskucode"], "left_semi"))
-
-    summaries = (
-        history.transitions()
-        .select(*PAIR)
-        .mapInPandas(_misra_gries(4 * one_in), "wareskucode long, nextproductid long, seen long")
-    )
-    return (
-        summaries.groupBy(*PAIR)
-        .agg(F.sum("seen").alias("estimated_frequency"))
-        .where(F.col("estimated_frequency") * 2 * one_in >= total)
-        .withColumn("total_transitions", F.lit(total).cast("long"))
+    history = history.only(frequent(history.items, "wareskucode"))
+    counter = hash_part(PAIR, _COUNTERS_PER_FREQUENT_PAIR * one_in).alias("counter")
+    transitions = history.transitions().select(*PAIR, counter)
+    # At most `one_in` counters can each hold that share of the total.
+    heavy = F.broadcast(frequent(transitions, "counter"))
+    return frequent(transitions.join(heavy, "counter", "left_semi"), *PAIR).select(
+        *PAIR,
+        F.col("count").alias("estimated_frequency"),
+        F.lit(total).cast("long").alias("total_transitions"),
     )
-
-
-def _misra_gries(capacity: int) -> Callable[[Batches], Batches]:
-    """Summarise a task's rows in `capacity` counters (Agarwal et al., 2012).
-
-    A counter is short by at most the task's row count over `capacity`, so the same bound holds for
-    the sum over all tasks.
-    """
-
-    def summarise(batches: Batches) -> Batches:
-        counters = None
-        for batch in batches:
-            counts = pd.concat([counters, batch.value_counts(sort=False)])
-            counters = counts.groupby(level=list(batch.columns), sort=False).sum()
-            if len(counters) > capacity:
-                floor = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > floor] - floor
-        if counters is not None:
-            yield counters.reset_index(name="seen")
-
-    return summarise

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.session import shuffle_partitions
-from nextbuy.sources.scratch import materialize
+from nextbuy.sources.scratch import materialize_and_measure
 
 TILE_ROWS = 256
 
@@ -104,7 +104,9 @@ def tiled_join(
     row counts on the left and right; without it the groups are counted first.
     """
     if sizes is None:
-        large = materialize(_large_groups(left, right, keys))
+        large, found = materialize_and_measure(_large_groups(left, right, keys), rows=F.count("*"))
+        if not found["rows"]:
+            return left.join(right, list(keys))
         left, right = (skew_join(side, large, keys, "left") for side in (left, right))
     left_size, right_size = sizes or ("_left_rows", "_right_rows")
     down, across = _tile_count(left_size), _tile_count(right_size)

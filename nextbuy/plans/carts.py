@@ -71,7 +71,7 @@ FROM tallies QUALIFY list_position <= 10
 
 def mine_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rules of the form "orders with these one or two products also hold that one"."""
-    return basket_rules(Shop(spark, data_dir).purchases())
+    return basket_rules(Shop(spark, data_dir).order_contents())
 
 
 MINE_BASKET_RULES_SQL = f"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nextbuy.jobs.reach import reach_between, summarise_days
 from nextbuy.operators.similarity import similar_products
 from nextbuy.operators.sketches import frequent_transitions, weight_quantiles
+from nextbuy.plans import sql
 from nextbuy.sources.scratch import new_folder
 from nextbuy.sources.shop import Shop
 
@@ -26,6 +27,15 @@ def approx_frequent_transitions(spark: SparkSession, data_dir: str) -> DataFrame
     return frequent_transitions(Shop(spark, data_dir).purchases())
 
 
+APPROX_FREQUENT_TRANSITIONS_SQL = f"""
+WITH {sql.BASKETS}
+SELECT wareskucode, nextproductid, count(*) AS estimated_frequency,
+       (sum(count(*)) OVER ())::BIGINT AS total_transitions
+FROM transitions GROUP BY wareskucode, nextproductid
+QUALIFY estimated_frequency * 5000 >= total_transitions
+"""
+
+
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find products that lead to nearly the same next purchases, such as pack-size variants."""
     return similar_products(Shop(spark, data_dir).table("item_model"))

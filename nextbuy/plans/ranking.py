@@ -122,7 +122,7 @@ def pad_lists_with_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame
     """Give every customer a full list by filling short or missing ones with best sellers."""
     shop = Shop(spark, data_dir)
     log, orders = shop.table("candidate_log"), shop.table("shop_orders")
-    return list_variants.padded_lists(log, orders, shop.purchases())
+    return list_variants.padded_lists(log, orders, shop.order_contents())
 
 
 PAD_LISTS_WITH_BEST_SELLERS_SQL = f"""

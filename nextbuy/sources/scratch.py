@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -9,6 +12,8 @@ from nextbuy.session import runs_in_one_process
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -39,6 +44,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     location = new_folder(spark, "step")
     rows.write.parquet(location)
+    if (written := _written_in_scope.get()) is not None:
+        written.append(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
@@ -47,3 +54,19 @@ def materialize_and_measure(rows: DataFrame, /, **totals: Column) -> tuple[DataF
     observation = Observation()
     observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
     return materialize(observed), observation.get
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that `materialize` creates inside the block when the block ends.
+
+    Nothing else is ever removed. Without this a stream would leave some behind on every trigger.
+    """
+    written: list[str] = []
+    token = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(token)
+        for own_folder in map(spark._jvm.org.apache.hadoop.fs.Path, written):
+            own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)

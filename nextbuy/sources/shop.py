@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextbuy import schemas
 from nextbuy.functions.times import within
-from nextbuy.operators.purchases import purchase_lines
+from nextbuy.operators.purchases import eligible_orders, order_contents, purchase_lines
+from nextbuy.operators.skew import matching
 from nextbuy.rules import Eligibility
 from nextbuy.sources.stored import StoredTable, by_day
 
@@ -71,3 +72,9 @@ class Shop:
             orders = self.table("shop_orders")
         lines, products = self.table("order_lines"), self.table("products")
         return purchase_lines(orders, lines, products, self.eligibility)
+
+    def order_contents(self) -> DataFrame:
+        """The distinct `(ordercode, wareskucode)` of `purchases`, without multiplying repeats."""
+        orders = eligible_orders(self.table("shop_orders"), self.eligibility)
+        lines = matching(self.table("order_lines"), orders, ["ordercode"])
+        return order_contents(lines, self.table("products"))

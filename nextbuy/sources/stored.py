@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +26,7 @@ from nextbuy.sources.paths import SharedPath
 _VERSIONS = "_versions"
 _PARTITION = "part"
 _UNPARTITIONED = "all"
-_NO_VALUE = "none"
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -86,7 +86,8 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that `rows` fall in: at most one per day or bucket."""
-        return sorted(row[0] for row in rows.select(self._partition()).distinct().collect())
+        value = F.expr(self.layout).cast("string") if self.layout else F.lit(_UNPARTITIONED)
+        return sorted(row[0] or _NO_VALUE for row in rows.select(value).distinct().collect())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the whole table, or of some partitions without touching the others."""
@@ -121,11 +122,6 @@ class StoredTable:
         data = self.root / "data"
         return [f"{data}/{name}" for name in data.children() if name not in used]
 
-    def _partition(self) -> Column:
-        if self.layout is None:
-            return F.lit(_UNPARTITIONED)
-        return F.coalesce(F.expr(self.layout).cast("string"), F.lit(_NO_VALUE))
-
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.root}/data/{folder}" for folder in sorted(folders)]
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
@@ -140,7 +136,7 @@ class StoredTable:
         rows = rows.select(self.schema.names)
         partition_by = [_PARTITION] if self.layout else []
         if partition_by:
-            rows = rows.withColumn(_PARTITION, self._partition())
+            rows = rows.withColumn(_PARTITION, F.expr(self.layout))
         if order_by:
             order = [*partition_by, *order_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from nextbuy.sources.scratch import materialize
+from nextbuy.session import runs_in_one_process
+from nextbuy.sources.scratch import materialize, temporary_results
 from nextbuy.sources.stored import StoredTable
 
 # Keyed state is cut into this many buckets unless the caller says otherwise. A micro-batch only
@@ -14,6 +15,8 @@ from nextbuy.sources.stored import StoredTable
 DEFAULT_BUCKETS = 16
 
 _BATCH_NOTE = "last_batch"
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class Stream(ABC):
@@ -27,7 +30,13 @@ class Stream(ABC):
         self.location = location
 
     def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow `sources` at an interval such as "5 minutes", or only up to their current end."""
+        """Follow `sources` at an interval such as "5 minutes", or only up to their current end.
+
+        State that never expires outgrows the heap, so on a cluster it is kept in RocksDB unless the
+        session names another store.
+        """
+        if not (runs_in_one_process(self.spark) or self.spark.conf.get(_STATE_STORE_SETTING, None)):
+            self.spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*sources).option("checkpointLocation", f"{self.location}/progress")
         return writer.trigger(**trigger).start()
@@ -56,8 +65,11 @@ class TableStream(Stream):
     output_mode = "append"
 
     def writer(self, *sources: DataFrame) -> DataStreamWriter:
-        changes = self.changes(*sources).writeStream.outputMode(self.output_mode)
-        return changes.foreachBatch(lambda batch, batch_id: self.apply(self.land(batch), batch_id))
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with temporary_results(self.spark):
+                self.apply(self.land(batch), batch_id)
+
+        return self.changes(*sources).writeStream.outputMode(self.output_mode).foreachBatch(process)
 
     def land(self, batch: DataFrame) -> DataFrame:
         """Evaluate a micro-batch once and hand it to the main session, which plans adaptively."""

@@ -82,7 +82,7 @@ def count_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         .where("not now <=> was")
         .select(*BASKET, "size", signed.alias("previous", "sign"))
     )
-    history = History(items.drop("is_old"), materialize(steps_from(changed, "previous", "sign")))
+    history = History.along(items.drop("is_old"), steps_from(changed, "previous", "sign"))
     changes = history.transitions().groupBy(*PAIR).agg(F.sum("sign").alias("frequency"))
     return changes.where("frequency != 0")
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.operators.purchases import eligible_orders, ordered_products, paid_lines
-from nextbuy.operators.skew import salted_join, skew_join, top_rows
+from nextbuy.operators.purchases import eligible_orders, order_contents
+from nextbuy.operators.skew import salted_join, top_rows
 from nextbuy.schemas import CODE, COUNT, DAY, ID, columns
 from nextbuy.sources.scratch import materialize
 from nextbuy.sources.shop import Shop
@@ -30,18 +30,15 @@ class OrdersToTrending(TableStream):
         self.salts = salts
 
     def changes(self, orders: DataFrame) -> DataFrame:
-        lines, products = paid_lines(self.shop.table("order_lines")), self.shop.table("products")
-        on_sale = skew_join(lines, products, ["wareskucode"], "left_semi")
-        contents = materialize(ordered_products(on_sale))
+        lines, products = self.shop.table("order_lines"), self.shop.table("products")
+        contents = materialize(order_contents(lines, products))
 
+        headers = eligible_orders(orders, self.shop.eligibility).select("ordercode", "createdate")
         window = F.window("createdate", f"{self.days} days", "1 day")
-        placed = (
-            eligible_orders(orders, self.shop.eligibility)
-            .select("ordercode", window["start"].cast("date").alias("window_start"))
-            .dropDuplicates()
-        )
         return (
-            salted_join(contents, placed, ["ordercode"], self.salts)
+            salted_join(contents, headers, ["ordercode"], self.salts)
+            .select(window["start"].cast("date").alias("window_start"), "wareskucode", "ordercode")
+            .dropDuplicates()
             .groupBy("window_start", "wareskucode")
             .agg(F.count("*").alias("order_count"))
         )

@@ -23,6 +23,12 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_sql(sql: str, data_dir: str | Path) -> list[tuple]:
+    """The rows that `sql` gives on the tables in `data_dir`."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as plain tuples in a fixed order."""
     return sorted((tuple(row) for row in frame.collect()), key=_sort_key)

@@ -15,12 +15,7 @@ from nextbuy.plans import estimates, sql
 from nextbuy.schemas import ITEM_MODEL
 from nextbuy.sources.shop import Shop
 from tests.builders import frame
-from tests.compare import assert_matches_sql, assert_same_rows, connect
-
-
-def exact(query, folder):
-    with connect(folder) as connection:
-        return connection.sql(query).fetchall()
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
 
 def test_reach_of_a_date_range_comes_from_the_stored_sketches(odd_shop, tmp_path):
@@ -51,7 +46,7 @@ def test_weight_quantiles_are_near_their_rank(spark, odd_shop, data_root, shop):
     folder = odd_shop.folder if shop == "odd" else str(data_root / shop)
     query = f"""SELECT updatedate, list_sort(list({sql.weight()}))
                 FROM candidate_log WHERE isfinite(tgoods) GROUP BY ALL"""
-    weights = dict(exact(query, folder))
+    weights = dict(run_sql(query, folder))
     rows = estimates.approx_weight_quantiles(spark, folder).collect()
     assert len({row[:2] for row in rows}) == len(rows) == 6 * len(weights)
     for run, percent, count, weight in rows:
@@ -65,7 +60,7 @@ def test_weight_quantiles_are_near_their_rank(spark, odd_shop, data_root, shop):
 def test_frequent_transitions_miss_no_frequent_pair(spark, odd_shop, data_root, shop, one_in):
     shop = odd_shop if shop == "odd" else Shop(spark, str(data_root / shop))
     query = f"WITH {sql.BASKETS} SELECT (wareskucode, nextproductid), count(*) FROM transitions"
-    counts = dict(exact(f"{query} GROUP BY ALL", shop.folder))
+    counts = dict(run_sql(f"{query} GROUP BY ALL", shop.folder))
     total = sum(counts.values())
     rows = frequent_transitions(shop.purchases(), one_in).collect()
 

@@ -28,7 +28,9 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_running_results_carry_across_slices(events, many_partitions):
+@pytest.mark.parametrize("slices", ["1", "6"])
+def test_running_results_equal_plain_windows(events, many_partitions, configure, slices):
+    configure({"spark.sql.shuffle.partitions": slices})
     group = Window.partitionBy("key").orderBy("at")
     totals = ordered.running_total(events, ["key"], ["at"], F.col("amount"), "total")
     assert_same_rows(totals, events.withColumn("total", F.sum("amount").over(group)))

@@ -15,9 +15,9 @@ HUGE = 30_000
 
 @pytest.mark.parametrize("small_order", [0, 1000])
 def test_the_method_for_large_orders_changes_no_result(odd_shop, small_order):
-    lists = bought_together_lists(odd_shop.purchases(), small_order=small_order)
+    lists = bought_together_lists(odd_shop.order_contents(), small_order=small_order)
     assert_matches_sql(lists, BUILD_BOUGHT_TOGETHER_LISTS_SQL, odd_shop.folder)
-    rules = basket_rules(odd_shop.purchases(), small_order=small_order)
+    rules = basket_rules(odd_shop.order_contents(), small_order=small_order)
     assert_matches_sql(rules, MINE_BASKET_RULES_SQL, odd_shop.folder)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from nextbuy.schemas import ID, TIME, SchemaError, columns
 from nextbuy.sources import scratch
+from nextbuy.sources.paths import SharedPath
 from nextbuy.sources.shop import Shop
 from nextbuy.sources.stored import ConcurrentChangeError, StoredTable, by_day
 from tests.builders import failing, frame
@@ -86,3 +87,11 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert folder == spark.conf.get(scratch.CHECKPOINT_SETTING, folder).rstrip("/")
     files = scratch.materialize(spark.range(3)).inputFiles()
     assert files and all(folder.removeprefix("file:") in path for path in files)
+
+
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.temporary_results(spark):
+        inside = scratch.materialize(earlier).inputFiles()
+    assert inside and not any(SharedPath(spark, path).exists() for path in inside)
+    assert earlier.count() == 3
