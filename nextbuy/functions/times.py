@@ -78,3 +78,14 @@ def on_day_at(day: str, clock: time) -> Column:
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds from one time to a later one, any fraction dropped."""
     return (later - earlier).cast("long")
+
+
+def instant_in_zone(local: Column, zone: str) -> Column:
+    """The instant at which clocks in `zone` show a wall-clock time."""
+    return F.concat(local.cast("string"), F.lit(f" {zone}")).cast("timestamp_ltz")
+
+
+def wall_clock_in_zone(instant: Column, zone: str) -> Column:
+    """What clocks in `zone` show at an instant."""
+    in_utc = wall_clock("1970-01-01") + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)

@@ -9,15 +9,16 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nextbuy.functions.times import instant_in_zone, wall_clock_in_zone
 from nextbuy.session import runs_in_one_process
 from nextbuy.sources.scratch import materialize_and_measure
 
@@ -159,7 +160,7 @@ class Database:
         return closing(java.sql.DriverManager.getConnection(self._url, properties))
 
     def _reader(self, source: str) -> DataFrameReader:
-        options = {"fetchsize": "10000", **self._options, "preferTimestampNTZ": "true"}
+        options = {"fetchsize": "10000", **self._options, "preferTimestampNTZ": "false"}
         return self.spark.read.format("jdbc").options(url=self._url, dbtable=source, **options)
 
     def _read(self, source: str, schema: StructType, split_on: str | None) -> DataFrame:
@@ -177,7 +178,18 @@ class Database:
                     numPartitions=self.connections,
                 )
         declared = [F.col(field.name).cast(field.dataType).alias(field.name) for field in schema]
-        return reader.load().select(declared)
+        return self._convert(reader.load(), "timestamp", wall_clock_in_zone).select(declared)
+
+    def _convert(
+        self, rows: DataFrame, time_type: str, convert: Callable[[Column, str], Column]
+    ) -> DataFrame:
+        """Translate times for JDBC, which passes them as instants in the zone of the JVM.
+
+        Spark takes that zone to be UTC, which anywhere else would shift the stored times.
+        """
+        zone = self.spark._jvm.java.time.ZoneId.systemDefault().toString()
+        times = [name for name, data_type in rows.dtypes if data_type == time_type]
+        return rows.withColumns({name: convert(F.col(name), zone) for name in times})
 
     def _load(self, rows: DataFrame, new_table: str) -> None:
         """Create a table holding each row exactly once, or leave no table behind.
@@ -189,6 +201,7 @@ class Database:
             rows.repartition(self.connections), rows=F.count("*")
         )
         self._insert(rows.limit(0), new_table, "errorifexists")
+        rows = self._convert(rows, "timestamp_ntz", instant_in_zone)
         try:
             for _ in range(LOAD_ATTEMPTS):
                 self._insert(rows, new_table, "append")

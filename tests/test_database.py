@@ -42,6 +42,20 @@ def test_values_survive_a_parallel_write_and_read(spark, database):
     assert_same_rows(read_back, original)
 
 
+def test_the_database_holds_wall_clock_times_whatever_the_zone_of_the_jvm(spark, database):
+    times = [("2024-06-01 12:00:00",), ("2024-10-27 00:30:00",), ("2024-10-27 02:30:00",)]
+    rows, zones = frame(spark, columns(at=TIME), times), spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    try:
+        database.write(rows, "times")
+        as_text = 'SELECT substr(CAST("at" AS VARCHAR(30)), 1, 19) AS text FROM times'
+        assert_same_rows(database.read_query(as_text, columns(text=TEXT)), times)
+        assert_same_rows(database.read("times", rows.schema), rows)
+    finally:
+        zones.setDefault(usual)
+
+
 def test_writes_append_or_replace_and_a_failed_one_does_neither(spark, database):
     database.write(spark.range(1), "numbers", "replace")
     database.write(spark.range(2), "numbers", "append")
