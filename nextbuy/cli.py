@@ -16,8 +16,12 @@ from nextbuy.rules import ACTIVE, MAIN_SITE, Ranking
 from nextbuy.schemas import TABLES
 from nextbuy.session import build_session
 from nextbuy.sources.database import Database
+from nextbuy.sources.list_files import stream_list_files
+from nextbuy.sources.scratch import temporary_results
 from nextbuy.sources.shop import Shop
 from nextbuy.sources.stored import StoredTable
+from nextbuy.streaming.orders import OrdersToLists
+from nextbuy.streaming.serving import ListFilesToServing, LogToServing
 
 Command = Callable[[Shop, Namespace], None]
 
@@ -42,6 +46,8 @@ _ARGUMENTS = {
     "--serving": {"required": True, "help": "location of the stored serving table"},
     "--quarantine": {"required": True, "help": "location of the table for rejected rows"},
     "--at": {"type": as_time, "help": "the run's time, 'YYYY-MM-DD HH:MM:SS' (default: now)"},
+    "--state": {"required": True, "help": "where the stream keeps its progress and tables"},
+    "--every": {"help": "keep running at this interval, such as '5 minutes' (default: stop)"},
     "--in-customer-order": {"action": "store_true", "help": "sort the batch by customer"},
     "--strict": {"action": "store_true", "help": "fail on a malformed line and change nothing"},
     "--mode": {"choices": ["replace", "append"], "default": "replace"},
@@ -185,6 +191,28 @@ def write_neighbours(shop: Shop, args: Namespace) -> None:
     database.write_neighbours(target, args.target, source, args.mode, limit)
 
 
+@_takes("--serving", "--state", "--every")
+def follow_log(shop: Shop, args: Namespace) -> None:
+    """Publish candidate batches as they land in the log."""
+    stream = LogToServing(shop.spark, args.state, args.serving, ranking=args.ranking)
+    stream.start(shop.stream("candidate_log"), every=args.every).awaitTermination()
+
+
+@_takes("exports", "--serving", "--state", "--every")
+def follow_files(shop: Shop, args: Namespace) -> None:
+    """Load list files into the serving table as they arrive in a folder."""
+    stream = ListFilesToServing(shop.spark, args.state, args.serving)
+    stream.start(stream_list_files(shop.spark, args.exports), every=args.every).awaitTermination()
+
+
+@_takes("--state", "--every")
+def follow_orders(shop: Shop, args: Namespace) -> None:
+    """Refresh each buyer's list as their order arrives."""
+    stream = OrdersToLists(shop, args.state, args.ranking)
+    stream.start(shop.stream("shop_orders"), every=args.every).awaitTermination()
+    _show(stream.result())
+
+
 @_takes("customer")
 def rank(shop: Shop, args: Namespace) -> None:
     """Show one customer's current list."""
@@ -245,7 +273,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("nextbuy").setLevel(logging.INFO)
     spark = build_session(args.master, dict(args.conf))
-    args.command(Shop(spark, args.data, dict(args.table)), args)
+    with temporary_results(spark):
+        args.command(Shop(spark, args.data, dict(args.table)), args)
 
 
 def _assignment(text: str) -> tuple[str, str]:

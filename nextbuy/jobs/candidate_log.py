@@ -4,7 +4,7 @@ from datetime import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextbuy.functions.times import ONE_DAY, Moment, as_day, day_range, within
+from nextbuy.functions.times import ONE_DAY, Moment, as_day, as_time, day_range
 from nextbuy.operators.candidates import candidates_of_every_day, daily_candidates
 from nextbuy.operators.ranking import newest_batches
 from nextbuy.rules import USUAL_RUN_TIME, Ranking
@@ -23,6 +23,13 @@ def open_log(spark: SparkSession, location: str) -> StoredTable:
     return StoredTable(spark, location, CANDIDATE_LOG, LOG_LAYOUT)
 
 
+def batch_for(shop: Shop, run_time: Moment, ranking: Ranking = Ranking()) -> DataFrame:
+    """The batch that a run at `run_time` adds to the log."""
+    run_day = as_time(run_time).date()
+    purchases = shop.purchases(run_day - ONE_DAY, run_day)
+    return daily_candidates(purchases, shop.table("item_model"), run_time, ranking)
+
+
 def generate(
     shop: Shop,
     log_location: str,
@@ -34,9 +41,8 @@ def generate(
 
     A second run adds a second batch. That doubles no list, as ranking reads only the newest.
     """
-    batch = daily_candidates(shop.purchases(), shop.table("item_model"), run_time, ranking)
-    order = _CUSTOMER_ORDER if in_customer_order else ()
-    return open_log(shop.spark, log_location).append(batch, order_by=order)
+    log, order = open_log(shop.spark, log_location), _CUSTOMER_ORDER if in_customer_order else ()
+    return log.append(batch_for(shop, run_time, ranking), order_by=order)
 
 
 def backfill(
@@ -54,8 +60,7 @@ def backfill(
     """
     begin, end = day_range(begin, end)
     log = open_log(shop.spark, log_location)
-    order_days = within("createdate", begin and begin - ONE_DAY, end and end - ONE_DAY)
-    purchases = shop.purchases().where(order_days)
+    purchases = shop.purchases(begin and begin - ONE_DAY, end and end - ONE_DAY)
     batches = candidates_of_every_day(purchases, shop.table("item_model"), ranking, run_at)
     log.replace(batches, log.days("updatedate", begin, end))
     return log.read()

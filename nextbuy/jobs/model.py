@@ -35,7 +35,7 @@ def merge_day(shop: Shop, counts_location: str, day: Moment) -> DataFrame:
         orders = shop.table("shop_orders")
         that_day = orders.where(within("createdate", day, day + ONE_DAY))
         their_orders = matching(orders, that_day, ["cuscode"])
-        observed = transitions_into_day(shop.purchases(their_orders), day)
+        observed = transitions_into_day(shop.purchases_of(their_orders), day)
         stored = counts.read() if counts.exists else shop.table("item_model")
         notes = {MERGED_DAYS_NOTE: [*merged_days, str(day)]}
         counts.replace(add_counts(stored, observed), notes=notes)

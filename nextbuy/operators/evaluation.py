@@ -35,12 +35,11 @@ def next_order_hits(
     lists = entries.where("list_position = 1").select(*BATCH)
     targets = as_of_join(lists, items, ["cuscode"], "updatedate", BASKET_ORDER, forward=True)
 
-    bought = items.withColumnRenamed("wareskucode", "nextproductid")
-    outcomes = skew_join(targets, bought, BASKET, "left")
-    outcomes = skew_join(outcomes, entries, [*BATCH, "nextproductid"], "left")
+    aimed = skew_join(entries, targets, BATCH)
+    outcomes = flag_presence(aimed, items, [*BASKET, "nextproductid"], "hit")
     per_list = outcomes.groupBy(*BATCH).agg(
         F.bool_or(F.isnotnull("ordercode")).alias("was_followed"),
-        F.min("list_position").alias("first_hit"),
+        F.min(F.when(F.col("hit"), F.col("list_position"))).alias("first_hit"),
     )
     reciprocal_rank = F.when(F.col("was_followed"), F.zeroifnull(1 / F.col("first_hit")))
     return per_list.groupBy("updatedate").agg(

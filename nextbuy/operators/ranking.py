@@ -101,8 +101,14 @@ def recommend_for(
 
 def preview(log: DataFrame, row_cap: int = 10_000, ranking: Ranking = Ranking()) -> DataFrame:
     """`recommend` over the newest `row_cap` log rows, chosen the same way on every trial run."""
+    # One row per run tells how far back the cap reaches, so older runs are never sorted.
+    runs = log.groupBy("updatedate").count()
+    newer_rows = F.sum("count").over(Window.orderBy(F.desc("updatedate"))) - F.col("count")
+    reached = runs.withColumn("newer_rows", newer_rows).where(F.col("newer_rows") < row_cap)
+    recent = log.where(F.col("updatedate") >= reached.agg(F.min("updatedate")).scalar())
+
     ties = ["cuscode", "nextproductid", "tgoods", "producttotalorder"]
-    newest_first = log.select("updatedate", *ties).orderBy(
+    newest_first = recent.select("updatedate", *ties).orderBy(
         F.desc("updatedate"), *map(F.asc_nulls_last, ties)
     )
     return recommend(newest_first.limit(row_cap), ranking)

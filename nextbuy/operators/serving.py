@@ -48,13 +48,9 @@ def merge_lists(serving: DataFrame, lists: DataFrame, published_at: Column) -> D
 
 def change_statements(serving: DataFrame, lists: DataFrame) -> DataFrame:
     """Per incoming list, whether publishing updates or inserts, and that change as SQL text."""
-    stored_users = serving.select("user_id", F.lit(True).alias("known")).distinct()
-    known = F.col("known")
-    return lists.join(stored_users, "user_id", "left").select(
-        "user_id",
-        F.when(known, "update").otherwise("insert").alias("change_kind"),
-        F.when(known, update_statement()).otherwise(insert_statement()).alias("sql_text"),
-    )
+    updates = known_users(lists, serving).select("user_id", F.lit("update"), update_statement())
+    inserts = new_users(lists, serving).select("user_id", F.lit("insert"), insert_statement())
+    return updates.union(inserts).toDF("user_id", "change_kind", "sql_text")
 
 
 def listed_products(lists: DataFrame, *keep: str) -> DataFrame:

@@ -7,6 +7,14 @@ from nextbuy.plans import sql
 from nextbuy.sources.shop import Shop
 
 
+def eligible_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the order lines that count as purchases, which every other job starts from."""
+    return Shop(spark, data_dir).purchases()
+
+
+ELIGIBLE_PURCHASE_LINES_SQL = f"WITH {sql.PURCHASES} FROM purchases"
+
+
 def number_customer_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every purchase the number of its visit in the customer's history."""
     numbered = number_visits(Shop(spark, data_dir).purchases())

@@ -89,6 +89,7 @@ PURCHASES = columns(
     originid=CODE,
 )
 BASKET_ITEMS = columns(cuscode=ID, createdate=TIME, ordercode=ID, wareskucode=ID)
+REJECTED_LINES = columns(line_id=ID, file_name=TEXT, line_text=TEXT, reason=TEXT)
 
 TABLES = {
     "shop_orders": SHOP_ORDERS,

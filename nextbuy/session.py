@@ -12,6 +12,7 @@ SETTINGS = {
     # Recording the Python call site of every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -30,5 +31,7 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session is sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The task count that the session is sized for; on one machine, by default its cores."""
+    if runs_in_one_process(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS_SETTING))

@@ -26,6 +26,10 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder is there."""
+        return self.exists() and self._files.getFileStatus(self._path).isDirectory()
+
     def children(self) -> list[str]:
         """The sorted names in this folder, except the hidden ones that Spark also skips."""
         if not self.exists():

@@ -5,9 +5,10 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nextbuy import schemas
-from nextbuy.functions.times import within
+from nextbuy.functions.times import Moment, within
 from nextbuy.operators.purchases import eligible_orders, order_contents, purchase_lines
 from nextbuy.operators.skew import matching
 from nextbuy.rules import Eligibility
@@ -51,12 +52,20 @@ class Shop:
         return self.spark.read.schema(schema).parquet(location)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read a plain Parquet table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(schemas.TABLES[name])
+        """Read a table as a stream of the files that arrive in it.
+
+        Of stored tables only the log can be followed. Its stream delivers rewritten rows again and
+        never takes any back, which the streams that read the log tolerate.
+        """
+        location, reader = self.location(name), self.spark.readStream.schema(schemas.TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if StoredTable(self.spark, location).exists:
+            if name != "candidate_log":
+                raise ValueError(f"{name} must be plain Parquet to be read as a stream")
+            return reader.option("recursiveFileLookup", True).parquet(location)
         # A file stream takes a single file only in the form of a pattern; folders match it too.
-        parent, slash, leaf = self.location(name).rpartition("/")
+        parent, slash, leaf = location.rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{leaf}}}")
 
     def log_days(self, begin: date | None, end: date | None) -> DataFrame:
@@ -66,15 +75,28 @@ class Shop:
             return stored.read(stored.days("updatedate", begin, end))
         return self.table("candidate_log").where(within("updatedate", begin, end))
 
-    def purchases(self, orders: DataFrame | None = None) -> DataFrame:
-        """The eligible purchase lines of the given order headers; by default, of all orders."""
-        if orders is None:
-            orders = self.table("shop_orders")
-        lines, products = self.table("order_lines"), self.table("products")
-        return purchase_lines(orders, lines, products, self.eligibility)
+    def purchases(self, begin: Moment | None = None, end: Moment | None = None) -> DataFrame:
+        """The eligible purchase lines: all of them, or those of orders placed in `[begin, end)`."""
+        orders = self.table("shop_orders")
+        if begin is None and end is None:
+            return self._purchases(orders, self.table("order_lines"))
+        return self.purchases_of(orders.where(within("createdate", begin, end)))
+
+    def purchases_of(self, orders: DataFrame) -> DataFrame:
+        """The eligible purchase lines of some order headers, such as one day's.
+
+        Lines carry no time, so a plain join would read those of all history. Order numbers tend to
+        follow time, and bounding them lets the scan skip most files. No result depends on that.
+        """
+        lowest, highest = orders.agg(F.min("ordercode"), F.max("ordercode")).first()
+        lines = self.table("order_lines").where(F.col("ordercode").between(lowest, highest))
+        return self._purchases(orders, lines)
 
     def order_contents(self) -> DataFrame:
         """The distinct `(ordercode, wareskucode)` of `purchases`, without multiplying repeats."""
         orders = eligible_orders(self.table("shop_orders"), self.eligibility)
         lines = matching(self.table("order_lines"), orders, ["ordercode"])
         return order_contents(lines, self.table("products"))
+
+    def _purchases(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
+        return purchase_lines(orders, lines, self.table("products"), self.eligibility)

@@ -38,16 +38,12 @@ def by_day(column: str) -> str:
     return f"cast(`{column}` as date)"
 
 
-def by_hash(keys: Sequence[str], buckets: int) -> str:
-    """A layout that spreads `keys` evenly over a fixed number of partitions."""
-    return f"pmod(xxhash64({', '.join(keys)}), {buckets})"
-
-
 class StoredTable:
     """The newest version of a table, as of opening it or of this handle's last change.
 
     `schema` and `layout` describe a table that does not exist yet; an existing table keeps its
-    own. Without a schema, the first rows written supply it.
+    own. Without a schema, the first rows written supply it. The layout is a SQL expression that
+    gives each row's partition as a date or an integer.
     """
 
     def __init__(
@@ -64,7 +60,7 @@ class StoredTable:
         self.version = 0
         self.notes: dict = {}
         self._folders: dict[str, list[str]] = {}
-        if versions := (self.root / _VERSIONS).children():
+        if self.root.is_folder() and (versions := (self.root / _VERSIONS).children()):
             self._adopt(json.loads((self.root / f"{_VERSIONS}/{versions[-1]}").read_text()))
             if schema is not None:
                 require_columns(self.schema, schema, location)
@@ -74,6 +70,15 @@ class StoredTable:
         """Whether anything, even an empty set of rows, was ever committed."""
         return self.version > 0
 
+    @property
+    def partitions(self) -> list[str]:
+        """The names of the stored partitions."""
+        return sorted(self._folders)
+
+    def partitions_written_more_than(self, times: int) -> list[str]:
+        """The partitions whose rows are scattered over more than `times` separate writes."""
+        return [name for name, folders in self._folders.items() if len(folders) > times]
+
     def days(self, column: str, begin: date | None, end: date | None) -> list[str]:
         """The stored partitions in `[begin, end)` of a table laid out by the day of `column`."""
         if self.layout != by_day(column):

@@ -10,11 +10,6 @@ from nextbuy.session import runs_in_one_process
 from nextbuy.sources.scratch import materialize, temporary_results
 from nextbuy.sources.stored import StoredTable
 
-# Keyed state is cut into this many buckets unless the caller says otherwise. A micro-batch only
-# rewrites the buckets that it touches.
-DEFAULT_BUCKETS = 16
-
-_BATCH_NOTE = "last_batch"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -86,19 +81,3 @@ class TableStream(Stream):
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one micro-batch."""
-
-
-def holds_batch(table: StoredTable, batch_id: int) -> bool:
-    """Whether `table` was already committed with this micro-batch's `batch_note`."""
-    return table.notes.get(_BATCH_NOTE, -1) >= batch_id
-
-
-def batch_note(batch_id: int) -> dict[str, int]:
-    """The note that marks a commit as the work of this micro-batch."""
-    return {_BATCH_NOTE: batch_id}
-
-
-def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
-    """Append a micro-batch's rows unless an earlier attempt already did."""
-    if not holds_batch(table, batch_id):
-        table.append(rows, batch_note(batch_id))

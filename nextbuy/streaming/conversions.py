@@ -13,7 +13,8 @@ from nextbuy.schemas import BASKET_ITEMS, COUNT, ID, TIME, columns
 from nextbuy.sources.scratch import materialize
 from nextbuy.sources.shop import Shop
 from nextbuy.sources.stored import StoredTable, by_day
-from nextbuy.streaming.base import TableStream, append_once
+from nextbuy.streaming.base import TableStream
+from nextbuy.streaming.state import append_once
 
 _SUGGESTIONS = columns(cuscode=ID, updatedate=TIME, nextproductid=ID)
 _CONVERSIONS = columns(
@@ -42,7 +43,7 @@ class LogAndOrdersToConversions(TableStream):
         suggested = self.open("suggestions", _SUGGESTIONS, by_day("updatedate"))
         bought = self.open("purchases", BASKET_ITEMS, by_day("createdate"))
         log_rows, orders = batch.where("updatedate is not null"), batch.where("updatedate is null")
-        new_purchases = materialize(basket_items(self.shop.purchases(orders)))
+        new_purchases = materialize(basket_items(self.shop.purchases_of(orders)))
         append_once(suggested, suggestions(log_rows), batch_id)
         append_once(bought, new_purchases, batch_id)
 

@@ -20,9 +20,10 @@ from nextbuy.rules import Ranking
 from nextbuy.schemas import DAY, ID, PURCHASES, SCORE, TIME, columns
 from nextbuy.sources.scratch import materialize
 from nextbuy.sources.shop import Shop
-from nextbuy.sources.stored import StoredTable, by_day, by_hash
-from nextbuy.streaming.base import DEFAULT_BUCKETS, Stream, TableStream
-from nextbuy.streaming.shortlists import SHORTLISTS, update_shortlists
+from nextbuy.sources.stored import StoredTable, by_day
+from nextbuy.streaming.base import Stream, TableStream
+from nextbuy.streaming.shortlists import SHORTLISTS, merge_shortlists
+from nextbuy.streaming.state import KeyedState
 
 _CANDIDATES = columns(cuscode=ID, run_day=DAY, createdate=TIME, nextproductid=ID, weight=SCORE)
 
@@ -63,7 +64,7 @@ class _CandidateStream(TableStream):
 
     def bought(self, orders: DataFrame) -> DataFrame:
         """The distinct products of each visit among `orders`."""
-        return materialize(self.shop.purchases(orders).select(*VISIT, "wareskucode").distinct())
+        return materialize(self.shop.purchases_of(orders).select(*VISIT, "wareskucode").distinct())
 
     def candidates(self, bought: DataFrame) -> DataFrame:
         """Weighted candidates. A product without any leaves an empty row, so its visit counts."""
@@ -76,27 +77,18 @@ class _CandidateStream(TableStream):
 class OrdersToLists(_CandidateStream):
     """Keeps every buyer's list in step with their latest order."""
 
-    def __init__(
-        self,
-        shop: Shop,
-        location: str,
-        ranking: Ranking = Ranking(),
-        buckets: int = DEFAULT_BUCKETS,
-    ):
-        super().__init__(shop, location, ranking)
-        self.by_user = by_hash(["user_id"], buckets)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         bought, names = self.bought(batch), {"cuscode": "user_id", "createdate": "as_of"}
         scored = self.candidates(newest_rows(bought, ["cuscode"], "createdate"))
-        scored, users = scored.withColumnsRenamed(names), bought.withColumnsRenamed(names)
-        update_shortlists(self._lists(), scored, users, self.ranking.list_size)
+        scored, buyers = scored.withColumnsRenamed(names), bought.withColumnsRenamed(names)
+        lists = self._lists()
+        lists.upsert(merge_shortlists(lists.read(buyers), scored, self.ranking.list_size))
 
     def result(self) -> DataFrame:
         return self._lists().read().selectExpr("user_id", "recommends", "as_of as last_purchase")
 
-    def _lists(self) -> StoredTable:
-        return self.open("lists", SHORTLISTS, self.by_user)
+    def _lists(self) -> KeyedState:
+        return KeyedState(self.spark, f"{self.location}/lists", SHORTLISTS, ["user_id"])
 
 
 class OrdersToDailyCandidates(_CandidateStream):

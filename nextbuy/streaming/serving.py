@@ -1,25 +1,30 @@
-"""Streams that upsert into the serving table."""
+"""Streams that upsert into the serving table.
+
+Each micro-batch ranks only its own customers, but writes a whole new version of the serving table
+so that readers need no merging. That suits these sources, which deliver a few times a day.
+"""
 
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from nextbuy.functions.times import Moment
 from nextbuy.jobs.publishing import open_serving, upsert
 from nextbuy.operators.list_lines import last_line_per_user, rejected_lines, valid_lines
 from nextbuy.operators.ranking import weighted
-from nextbuy.operators.skew import matching, not_matching
+from nextbuy.operators.skew import matching
 from nextbuy.rules import Ranking
-from nextbuy.schemas import ID, TEXT, columns
+from nextbuy.schemas import ID, REJECTED_LINES, TEXT, columns
 from nextbuy.sources.list_files import number_lines
 from nextbuy.sources.scratch import materialize
-from nextbuy.sources.stored import StoredTable, by_hash
-from nextbuy.streaming.base import DEFAULT_BUCKETS, TableStream, append_once
-from nextbuy.streaming.shortlists import SHORTLISTS, update_shortlists
+from nextbuy.sources.stored import StoredTable
+from nextbuy.streaming.base import TableStream
+from nextbuy.streaming.shortlists import SHORTLISTS, merge_shortlists
+from nextbuy.streaming.state import KeyedState, append_once
 
 _WINNING_LINES = columns(user_id=ID, recommends=TEXT, file_name=TEXT, line_id=ID)
-_REJECTED_LINES = columns(line_id=ID, file_name=TEXT, line_text=TEXT, reason=TEXT)
 
 
 class _ServingStream(TableStream):
@@ -32,17 +37,19 @@ class _ServingStream(TableStream):
         serving_location: str,
         clock: Callable[[], Moment] = datetime.now,
         ranking: Ranking = Ranking(),
-        buckets: int = DEFAULT_BUCKETS,
     ):
         super().__init__(spark, location)
         self.serving_location = serving_location
         self.clock = clock
         self.ranking = ranking
-        self.by_user = by_hash(["user_id"], buckets)
 
     def result(self) -> DataFrame:
         return open_serving(self.spark, self.serving_location).read()
 
+    def per_user(self, schema: StructType) -> KeyedState:
+        """What the stream remembers about each user."""
+        return KeyedState(self.spark, f"{self.location}/users", schema, ["user_id"])
+
     def publish(self, lists: DataFrame) -> None:
         """Upsert one list per user."""
         upsert(open_serving(self.spark, self.serving_location), lists, self.clock())
@@ -61,9 +68,11 @@ class LogToServing(_ServingStream):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        shortlists = self.open("shortlists", SHORTLISTS, self.by_user)
-        updated = update_shortlists(shortlists, batch, batch, self.ranking.list_size)
-        self.publish(matching(updated, batch, ["user_id", "as_of"]))
+        state = self.per_user(SHORTLISTS)
+        merged = merge_shortlists(state.read(batch), batch, self.ranking.list_size)
+        news = materialize(matching(merged, batch, ["user_id", "as_of"]))
+        state.upsert(news)
+        self.publish(news)
 
 
 class ListFilesToServing(_ServingStream):
@@ -81,16 +90,13 @@ class ListFilesToServing(_ServingStream):
 
     def quarantine(self) -> StoredTable:
         """Every rejected line, once, with its file and the reason."""
-        return self.open("quarantine", _REJECTED_LINES)
+        return self.open("quarantine", REJECTED_LINES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         append_once(self.quarantine(), rejected_lines(batch), batch_id)
 
-        arrived = valid_lines(batch)
-        table = self.open("winning_lines", _WINNING_LINES, self.by_user)
-        buckets = table.partitions_of(arrived)
-        stored = table.read(buckets)
-        winners = last_line_per_user(arrived.unionByName(matching(stored, arrived, ["user_id"])))
+        arrived, state = valid_lines(batch), self.per_user(_WINNING_LINES)
+        winners = last_line_per_user(arrived.unionByName(state.read(arrived)))
         news = materialize(matching(winners, arrived, ["user_id", "file_name", "line_id"]))
-        table.replace(not_matching(stored, news, ["user_id"]).unionByName(news), buckets)
+        state.upsert(news)
         self.publish(news)

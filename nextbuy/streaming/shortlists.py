@@ -10,32 +10,22 @@ from pyspark.sql.types import ArrayType
 
 from nextbuy.functions.id_lists import list_text
 from nextbuy.operators.ranking import best_weights, newest_shortlist
-from nextbuy.operators.skew import matching, not_matching
 from nextbuy.schemas import CODE, ID, SCORE, TEXT, TIME, columns
-from nextbuy.sources.scratch import materialize
-from nextbuy.sources.stored import StoredTable
 
 _ENTRY = columns(list_position=CODE, nextproductid=ID, weight=SCORE)
 SHORTLISTS = columns(user_id=ID, recommends=TEXT, as_of=TIME, entries=ArrayType(_ENTRY))
 
 
-def update_shortlists(
-    table: StoredTable, scored: DataFrame, users: DataFrame, size: int
-) -> DataFrame:
-    """Merge `(user_id, as_of, nextproductid, weight)` rows into `table`; return the new state rows.
+def merge_shortlists(shortlists: DataFrame, scored: DataFrame, size: int) -> DataFrame:
+    """The `SHORTLISTS` rows after taking in `(user_id, as_of, nextproductid, weight)` rows.
 
-    `users` holds the `user_id` values of `scored`. Merging the same rows twice changes nothing.
+    Taking in the same rows twice changes nothing.
     """
-    buckets = table.partitions_of(users)
-    stored = table.read(buckets)
-    known = matching(stored, users, ["user_id"]).select("user_id", "as_of", F.inline("entries"))
-    known = known.drop("list_position")
+    known = shortlists.select("user_id", "as_of", F.inline("entries")).drop("list_position")
     best = best_weights(scored.select(known.columns).union(known), ["user_id", "as_of"])
-    updated = materialize(
+    return (
         newest_shortlist(best, ["user_id"], "as_of", size)
         .groupBy("user_id", "as_of")
         .agg(F.sort_array(F.collect_list(F.struct(*_ENTRY.names))).alias("entries"))
         .withColumn("recommends", list_text(F.col("entries.nextproductid")))
     )
-    table.replace(not_matching(stored, users, ["user_id"]).unionByName(updated), buckets)
-    return updated

@@ -14,18 +14,12 @@ from nextbuy.operators.baskets import (
 )
 from nextbuy.operators.ordered import preceding_max
 from nextbuy.operators.purchases import identified
-from nextbuy.operators.skew import matching, not_matching, skew_join
+from nextbuy.operators.skew import skew_join
 from nextbuy.schemas import BASKET_ITEMS, COUNT, ID, columns
 from nextbuy.sources.scratch import materialize
 from nextbuy.sources.shop import Shop
-from nextbuy.sources.stored import StoredTable, by_hash
-from nextbuy.streaming.base import (
-    DEFAULT_BUCKETS,
-    TableStream,
-    append_once,
-    batch_note,
-    holds_batch,
-)
+from nextbuy.streaming.base import TableStream
+from nextbuy.streaming.state import KeyedState, append_once, batch_note, holds_batch
 
 _COUNTS = columns(wareskucode=ID, nextproductid=ID, frequency=COUNT)
 
@@ -33,31 +27,28 @@ _COUNTS = columns(wareskucode=ID, nextproductid=ID, frequency=COUNT)
 class OrdersToTransitionCounts(TableStream):
     """Adds the steps that new baskets create and retracts those that late baskets split."""
 
-    def __init__(self, shop: Shop, location: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, shop: Shop, location: str):
         super().__init__(shop.spark, location)
         self.shop = shop
-        self.buckets = buckets
 
     def changes(self, orders: DataFrame) -> DataFrame:
         return identified(orders)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(basket_items(self.shop.purchases(batch)))
-        baskets = self.open("baskets", BASKET_ITEMS, by_hash(["cuscode"], self.buckets))
-        counts = self._counts()
+        arrived = materialize(basket_items(self.shop.purchases_of(batch)))
+        baskets, counts = self.open("baskets", BASKET_ITEMS), self._counts()
         # The counts commit first: their change is computed against the baskets before this batch.
-        if not holds_batch(counts, batch_id):
-            stored = baskets.read(baskets.partitions_of(arrived))
-            changes = materialize(count_changes(stored, arrived))
-            buckets = counts.partitions_of(changes)
-            counts.replace(_add(counts.read(buckets), changes), buckets, batch_note(batch_id))
+        if not holds_batch(counts.table, batch_id):
+            changes = materialize(count_changes(baskets.read(), arrived))
+            pairs = counts.read(changes).unionByName(changes).groupBy(*PAIR)
+            counts.upsert(pairs.agg(F.sum("frequency").alias("frequency")), batch_note(batch_id))
         append_once(baskets, arrived, batch_id)
 
     def result(self) -> DataFrame:
-        return self._counts().read()
+        return self._counts().read().where("frequency > 0")
 
-    def _counts(self) -> StoredTable:
-        return self.open("counts", _COUNTS, by_hash(PAIR, self.buckets))
+    def _counts(self) -> KeyedState:
+        return KeyedState(self.spark, f"{self.location}/counts", _COUNTS, PAIR)
 
 
 def count_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -95,9 +86,3 @@ def _nearby(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     start = F.coalesce(last_before, F.min("earliest"))
     starts = theirs.groupBy("cuscode").agg(start.alias("start"))
     return skew_join(stored, starts, ["cuscode"]).where("createdate >= start").drop("start")
-
-
-def _add(counts: DataFrame, changes: DataFrame) -> DataFrame:
-    changed = matching(counts, changes, PAIR).unionByName(changes)
-    changed = changed.groupBy(*PAIR).agg(F.sum("frequency").alias("frequency"))
-    return not_matching(counts, changes, PAIR).unionByName(changed.where("frequency > 0"))

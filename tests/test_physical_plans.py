@@ -5,7 +5,7 @@ import re
 import pytest
 
 from nextbuy.functions.times import day_range
-from nextbuy.operators.candidates import daily_candidates
+from nextbuy.jobs.candidate_log import batch_for
 from nextbuy.operators.list_variants import lists_from_last_visit
 from nextbuy.operators.ranking import recommend
 from tests.plans import executed_plan
@@ -30,15 +30,20 @@ def test_ranking_is_one_pruned_scan_and_two_shuffles(odd_shop):
 
 
 def test_generation_pushes_its_filters_down_and_forces_no_broadcast(odd_shop):
-    model = odd_shop.table("item_model")
-    plan = executed_plan(daily_candidates(odd_shop.purchases(), model, "2024-07-01 02:00:00"))
-    for scan in re.findall(r"FileScan .*shop_orders.*", plan):
-        assert "GreaterThanOrEqual(createdate" in scan and "In(ordersource" in scan
+    purchases = executed_plan(odd_shop.purchases("2024-06-30", "2024-07-01"))
+    plan = purchases + executed_plan(batch_for(odd_shop, "2024-07-01 02:00:00"))
+    (scan,) = re.findall(r"FileScan .*shop_orders.*", plan)
+    assert "GreaterThanOrEqual(createdate" in scan and "In(ordersource" in scan
     assert "GreaterThan(amt" in plan
     assert re.search(r"WindowGroupLimit .*, 20, Partial", plan)
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
 
 
+def test_one_days_purchases_bound_the_scan_of_the_lines(odd_shop):
+    plan = executed_plan(odd_shop.purchases("2024-06-30", "2024-07-01"))
+    assert re.search(r"FileScan .*order_lines.*GreaterThanOrEqual\(ordercode", plan)
+
+
 def test_lists_from_orders_never_read_product_names(odd_shop):
     plan = executed_plan(lists_from_last_visit(odd_shop.purchases(), odd_shop.table("item_model")))
     assert "warename" not in plan and "nextproductname" not in plan

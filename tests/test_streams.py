@@ -8,12 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from nextbuy.jobs.candidate_log import generate
 from nextbuy.jobs.maintenance import copy_table
 from nextbuy.plans import streams
 from nextbuy.plans.scenario import PUBLISH_TIME
-from nextbuy.schemas import TABLES
+from nextbuy.schemas import ID, TABLES, TEXT, columns
 from nextbuy.sources.list_files import stream_list_files
 from nextbuy.sources.shop import Shop
+from nextbuy.sources.stored import StoredTable
+from nextbuy.streaming import base, state
 from nextbuy.streaming.conversions import LogAndOrdersToConversions
 from nextbuy.streaming.orders import (
     OrdersAndLinesToPurchases,
@@ -23,7 +26,8 @@ from nextbuy.streaming.orders import (
 from nextbuy.streaming.serving import ListFilesToServing, LogToServing
 from nextbuy.streaming.transitions import OrdersToTransitionCounts
 from nextbuy.streaming.trending import OrdersToTrending
-from tests.builders import arrow_table, log_row
+from tests import worked_example as example
+from tests.builders import arrow_table, frame, log_row
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stopping_at_commit
 from tests.odd_shop import odd_tables
@@ -145,3 +149,39 @@ def test_a_late_basket_replaces_the_pairing_that_it_splits(make_shop, inbox, tmp
     for codes, expected in [((1, 3), [(1, 3, 1)]), ((2, 3), [(1, 2, 1), (2, 3, 1)])]:
         inbox.deliver(ORDERS, [(code, 7, f"2024-06-0{code}", 1, 1, 5) for code in codes])
         assert_same_rows(stream.catch_up(inbox.shop.stream(ORDERS)), expected)
+
+
+def test_the_stored_log_of_the_daily_job_can_be_followed(spark, make_shop, tmp_path):
+    shop, log, serving = make_shop(**example.TABLES), tmp_path / "log", str(tmp_path / "serving")
+    copy_table(shop, "user_recs", serving)
+    generate(shop, str(log), example.RUN_TIME, example.RANKING)
+    settings = (serving, lambda: example.PUBLISHED_AT, example.RANKING)
+    source = Shop(spark, locations={LOG: log}).stream(LOG)
+    served = LogToServing(spark, str(tmp_path / "stream"), *settings).catch_up(source)
+    assert_same_rows(served, example.SERVING_AFTERWARDS)
+
+
+def test_on_a_cluster_join_state_is_kept_on_disk(odd_shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(base, "runs_in_one_process", lambda spark: False)
+    shop = Shop(odd_shop.spark.newSession(), odd_shop.folder)
+    stream = OrdersAndLinesToPurchases(shop, str(tmp_path))
+    purchases = stream.catch_up(shop.stream(ORDERS), shop.stream(LINES))
+    assert_matches_sql(purchases, streams.STREAM_JOIN_ORDERS_AND_LINES_SQL, shop.folder)
+    assert "RocksDB" in (tmp_path / "progress" / "offsets" / "0").read_text()
+
+
+def test_state_appends_changes_and_merges_them_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "APPENDS_BEFORE_MERGING", 2)
+    schema, expected, revisions = columns(id=ID, value=TEXT), {}, []
+    keyed = state.KeyedState(spark, str(tmp_path / "keyed"), schema, ["id"])
+    journal = StoredTable(spark, str(tmp_path / "journal"), schema)
+    for batch_id, changes in enumerate([{1: "a", 2: "a"}, {2: "b", 3: "b"}, {3: "c"}, {1: "d"}]):
+        rows = frame(spark, schema, changes.items())
+        keyed.upsert(rows)
+        state.append_once(journal, rows, batch_id)
+        expected |= changes
+        revisions.append(len(keyed.table.partitions))
+        assert_same_rows(keyed.read(), expected.items())
+        assert_same_rows(keyed.read(rows), changes.items())
+    assert revisions == [1, 2, 3, 1]
+    assert journal.read().count() == 6 and not journal.partitions_written_more_than(2)
