@@ -42,7 +42,7 @@ def generate(
     A second run adds a second batch. That doubles no list, as ranking reads only the newest.
     """
     log, order = open_log(shop.spark, log_location), _CUSTOMER_ORDER if in_customer_order else ()
-    return log.append(batch_for(shop, run_time, ranking), order_by=order)
+    return log.append(batch_for(shop, run_time, ranking), order_by=order, regroup=False)
 
 
 def backfill(
@@ -62,7 +62,8 @@ def backfill(
     log = open_log(shop.spark, log_location)
     purchases = shop.purchases(begin and begin - ONE_DAY, end and end - ONE_DAY)
     batches = candidates_of_every_day(purchases, shop.table("item_model"), ranking, run_at)
-    log.replace(batches, log.days("updatedate", begin, end))
+    several_days = begin is None or end != begin + ONE_DAY
+    log.replace(batches, log.days("updatedate", begin, end), regroup=several_days)
     return log.read()
 
 

@@ -16,13 +16,14 @@ from nextbuy.operators.ranking import (
 )
 from nextbuy.operators.skew import newest_rows, not_matching, skew_join, spread, top_rows
 from nextbuy.rules import Ranking
+from nextbuy.sources.scratch import materialize
 
 
 def last_bought_products(purchases: DataFrame) -> DataFrame:
     """The distinct `(cuscode, createdate, wareskucode)` of each customer's last visit."""
     bought = identified(purchases).select(*VISIT, "wareskucode")
-    latest = newest_rows(bought, ["cuscode"], "createdate")
-    return spread(latest, "cuscode", "wareskucode").distinct()
+    latest = newest_rows(materialize(bought.distinct()), ["cuscode"], "createdate")
+    return spread(latest, "cuscode", "wareskucode")
 
 
 def lists_from_last_visit(

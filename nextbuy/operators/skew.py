@@ -120,7 +120,7 @@ def tiled_join(
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle over all tasks ahead of a step that multiplies rows.
+    """Shuffle over all tasks, by `keys` or else evenly, ahead of a step that multiplies rows.
 
     Left alone, Spark would size the tasks for the small input rather than for the work.
     """

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nextbuy.functions.times import instant_in_zone, wall_clock_in_zone
+from nextbuy.schemas import SchemaError
 from nextbuy.session import runs_in_one_process
 from nextbuy.sources.scratch import materialize_and_measure
 
@@ -94,6 +95,8 @@ class Database:
             self._load(rows, table)
             return
         columns = self.quoted_columns(table)
+        if missing := [name for name in rows.columns if name.lower() not in columns]:
+            raise SchemaError(f"{table} has no column {', '.join(missing)}")
         into = ", ".join(columns[name.lower()] for name in rows.columns)
         clear = [f"DELETE FROM {table}"] if mode == "replace" else []
         with self.staged(rows) as staging:

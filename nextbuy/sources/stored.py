@@ -12,6 +12,7 @@ readers that still use them; `superseded_folders` lists them for a retention pol
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
@@ -28,6 +29,8 @@ _PARTITION = "part"
 _UNPARTITIONED = "all"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+logger = logging.getLogger(__name__)
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another job changed the table after this one opened it."""
@@ -102,15 +105,27 @@ class StoredTable:
         return self._scan(folder for name in names for folder in self._folders.get(name, ()))
 
     def append(
-        self, rows: DataFrame, notes: Mapping | None = None, order_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        notes: Mapping | None = None,
+        order_by: Sequence[str] = (),
+        regroup: bool = True,
     ) -> DataFrame:
-        """Add `rows`, sorted across files if `order_by` is given, and return them as stored."""
-        written = self._write(rows, order_by)
+        """Add `rows`, sorted across files if `order_by` is given, and return them as stored.
+
+        `regroup` first shuffles each partition's rows together, to avoid small files. Turn it off
+        when they all fall in one partition anyway.
+        """
+        written = self._write(rows, order_by, regroup)
         self._commit(self._folders, written, notes)
         return self._scan(written.values())
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[str] | None = None, notes: Mapping | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[str] | None = None,
+        notes: Mapping | None = None,
+        regroup: bool = True,
     ) -> None:
         """Put `rows` in place of the whole table or of some partitions, even if `rows` is empty.
 
@@ -119,7 +134,7 @@ class StoredTable:
         """
         dropped = set(self._folders if partitions is None else partitions)
         kept = {name: folders for name, folders in self._folders.items() if name not in dropped}
-        self._commit(kept, self._write(rows), notes)
+        self._commit(kept, self._write(rows, (), regroup), notes)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that this version does not use: replaced rows and unfinished writes."""
@@ -132,7 +147,7 @@ class StoredTable:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*paths) if paths else _no_rows(self.spark, self.schema)
 
-    def _write(self, rows: DataFrame, order_by: Sequence[str] = ()) -> dict[str, str]:
+    def _write(self, rows: DataFrame, order_by: Sequence[str], regroup: bool) -> dict[str, str]:
         """Write into a new folder and return the folder of each partition written."""
         if not self.exists and set(self.root.children()) - {"data"}:
             raise FileExistsError(f"{self.root} holds files that are not a stored table")
@@ -145,7 +160,7 @@ class StoredTable:
         if order_by:
             order = [*partition_by, *order_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif partition_by:
+        elif partition_by and regroup:
             # Rebalancing gathers small partitions into few files and splits large ones.
             rows = rows.hint("rebalance", _PARTITION)
 
@@ -174,6 +189,7 @@ class StoredTable:
         except FileExistsError as taken:
             raise ConcurrentChangeError(f"{self.root} changed while this job ran") from taken
         self._adopt(record)
+        logger.info("%s: version %d wrote %d partition(s)", self.root, self.version, len(written))
 
     def _adopt(self, record: Mapping) -> None:
         self.version = record["version"]

@@ -62,10 +62,10 @@ class KeyedState:
         """Make `rows`, which hold each key once, the current rows of their keys."""
         revision = F.lit(self.table.version).cast(COUNT)
         if len(self.table.partitions) <= APPENDS_BEFORE_MERGING:
-            self.table.append(rows.withColumn(_REVISION, revision), notes)
+            self.table.append(rows.withColumn(_REVISION, revision), notes, regroup=False)
         else:
             merged = self._override(self.read(), rows)
-            self.table.replace(merged.withColumn(_REVISION, revision), notes=notes)
+            self.table.replace(merged.withColumn(_REVISION, revision), notes=notes, regroup=False)
 
     def _override(self, old: DataFrame, new: DataFrame) -> DataFrame:
         kept = old.join(new, self.keys, "left_anti")

@@ -27,7 +27,7 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[4]", TEST_SETTINGS)
+    session = build_session("local[8]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,5 +1,7 @@
 """Every named query that has SQL returns what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from nextbuy.plans.catalog import named_queries, sql_of
@@ -15,10 +17,23 @@ DAILY_JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def odd_shop_comparisons(request, odd_shop):
+    """The outcome for each selected query. They run side by side to use the idle cores."""
+
+    def compare(query):
+        result = query(odd_shop.spark, odd_shop.folder)
+        return assert_matches_sql(result, sql_of(query), odd_shop.folder)
+
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, WITH_SQL[name]) for name in names}
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_the_odd_shop(odd_shop, name):
-    result = WITH_SQL[name](odd_shop.spark, odd_shop.folder)
-    assert assert_matches_sql(result, sql_of(WITH_SQL[name]), odd_shop.folder) > 0
+def test_matches_sql_on_the_odd_shop(odd_shop_comparisons, name):
+    assert odd_shop_comparisons[name].result() > 0
 
 
 @pytest.mark.parametrize("name", DAILY_JOBS)
