@@ -64,12 +64,16 @@ def batch_profiles(log: DataFrame, ranking: Ranking = Ranking()) -> DataFrame:
         F.sum("pair_count").alias("pair_count"),
         F.max(own_rows).alias("largest_customer_rows"),
     )
-    # These windows see one row per run, so they grow with the calendar and not with the log.
-    run_day, in_order = day_of("updatedate"), Window.orderBy("updatedate")
+    run_day = day_of("updatedate")
+    run_no = F.row_number().over(Window.partitionBy(run_day).orderBy("updatedate"))
+    # This array holds one entry per day, so it grows with the calendar and not with the log.
+    run_days = log.select(run_day.alias("day")).distinct().agg(F.collect_list("day"))
+    runs = runs.withColumn("run_no", run_no).withColumn("run_days", run_days.scalar())
+    gap = F.datediff(run_day, F.array_max(F.filter("run_days", lambda day: day < run_day)))
     return runs.select(
         "updatedate",
-        F.row_number().over(in_order.partitionBy(run_day)).alias("run_no"),
-        F.datediff(run_day, F.lag(run_day).over(in_order)).alias("days_since_previous"),
+        "run_no",
+        F.when(F.col("run_no") == 1, gap).otherwise(0).alias("days_since_previous"),
         "row_count",
         "customers",
         "pair_count",

@@ -62,10 +62,17 @@ def _promising_transitions(history: History, min_customers: int, narrow_step: in
     widest = top_rows(widths, ["wareskucode"], [F.desc("pairs"), "cuscode"], min_customers - 1)
     skipped = materialize(matching(wide, widest, buyer))
 
-    expanded = not_matching(departures, skipped, departures.columns)
-    seen = tiled_join(expanded, arrivals, step, ("size", "next_size"))
-    guesses = tiled_join(skipped, materialize(seen.select(*PAIR).distinct()), ["wareskucode"])
-    return seen.unionByName(skew_join(guesses, arrivals, arrivals.columns, "left_semi"))
+    def expand(some_departures: DataFrame) -> DataFrame:
+        return tiled_join(some_departures, arrivals, step, ("size", "next_size"))
+
+    seen = expand(not_matching(departures, skipped, departures.columns))
+    pairs = materialize(seen.select(*PAIR).distinct())
+    # If a product has more known partners than the next basket has products, expanding is cheaper.
+    skipped = skew_join(skipped, pairs.groupBy("wareskucode").count(), ["wareskucode"])
+    few_partners = F.col("count") < F.col("next_size")
+    guesses = tiled_join(skipped.where(few_partners), pairs, ["wareskucode"])
+    found = skew_join(guesses, arrivals, arrivals.columns, "left_semi")
+    return seen.unionByName(found.unionByName(expand(skipped.where(~few_partners))).drop("count"))
 
 
 def _basket(time: str, order: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.functions.id_lists import ids_in_order, list_text
-from nextbuy.operators.skew import flag_presence, skew_join, tiled_join, top_rows
+from nextbuy.operators.skew import flag_presence, matching, skew_join, tiled_join, top_rows
 from nextbuy.rules import ACTIVE, MAIN_SITE
 from nextbuy.sources.scratch import materialize, materialize_and_measure
 
@@ -146,9 +146,28 @@ def _shared_orders(members: DataFrame, stem: Sequence[str], pairing: Column) ->
 
     partners = members.select(*group, F.col("product").alias("partner"), "withheld")
     met = tiled_join(holders, partners.where("not withheld"), group).where(pairing)
-    known_pairs = materialize(met.select(*stem, "product", "partner").distinct())
-    guesses = tiled_join(known_pairs, partners.where("withheld"), [*stem, "partner"])
-    return met.unionByName(skew_join(guesses, holders, [*group, "product"], "left_semi"))
+    pairs = met.select(*stem, "product", "partner").distinct()
+    return met.unionByName(_look_up(pairs, holders, partners.where("withheld"), stem))
+
+
+def _look_up(
+    pairs: DataFrame, holders: DataFrame, withheld: DataFrame, stem: Sequence[str]
+) -> DataFrame:
+    """The occurrences of `pairs` in the orders where their partner is withheld.
+
+    A pair is tried in the orders of its rarer product. Always starting from the partner would
+    multiply a best seller's many partners by its many orders.
+    """
+    group = ["ordercode", *stem]
+    places = materialize(matching(holders, withheld, group))
+    counts = places.groupBy(*stem, "product").count()
+    for end in ("product", "partner"):
+        pairs = skew_join(pairs, counts.toDF(*stem, end, f"{end}_orders"), [*stem, end])
+    rarer = F.expr("if(product_orders < partner_orders, product, partner)").alias("rarer")
+    pairs = materialize(pairs.select(*stem, "product", "partner", rarer))
+    guesses = tiled_join(pairs, places.toDF(*group, "rarer"), [*stem, "rarer"]).drop("rarer")
+    with_product = skew_join(guesses, places, [*group, "product"], "left_semi")
+    return skew_join(with_product, withheld, [*group, "partner"])
 
 
 def _frequent(occurrences: DataFrame, items: Sequence[str], min_orders: int) -> DataFrame:

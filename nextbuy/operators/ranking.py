@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.functions.id_lists import ids_in_order, list_text
 from nextbuy.functions.scores import damped_weight, highest_weight
-from nextbuy.functions.times import day_of
+from nextbuy.functions.times import day_of, within
 from nextbuy.operators.skew import matching, newest_rows, top_rows
 from nextbuy.rules import Ranking
 
@@ -101,11 +101,10 @@ def recommend_for(
 
 def preview(log: DataFrame, row_cap: int = 10_000, ranking: Ranking = Ranking()) -> DataFrame:
     """`recommend` over the newest `row_cap` log rows, chosen the same way on every trial run."""
-    # One row per run tells how far back the cap reaches, so older runs are never sorted.
-    runs = log.groupBy("updatedate").count()
-    newer_rows = F.sum("count").over(Window.orderBy(F.desc("updatedate"))) - F.col("count")
-    reached = runs.withColumn("newer_rows", newer_rows).where(F.col("newer_rows") < row_cap)
-    recent = log.where(F.col("updatedate") >= reached.agg(F.min("updatedate")).scalar())
+    # Nothing before the newest run that fills the cap alone can count, so it is never sorted.
+    full_runs = log.groupBy("updatedate").count().where(F.col("count") >= row_cap)
+    cutoff = full_runs.agg(F.max("updatedate")).first()[0]
+    recent = log.where(within("updatedate", cutoff))
 
     ties = ["cuscode", "nextproductid", "tgoods", "producttotalorder"]
     newest_first = recent.select("updatedate", *ties).orderBy(

@@ -22,7 +22,9 @@ def build_session(
     builder = SparkSession.builder.appName("nextbuy").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    spark.conf.set(_PARTITIONS_SETTING, shuffle_partitions(spark))
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -68,7 +68,8 @@ class _CandidateStream(TableStream):
 
     def candidates(self, bought: DataFrame) -> DataFrame:
         """Weighted candidates. A product without any leaves an empty row, so its visit counts."""
-        neighbours = ranking_neighbours(self.shop.table("item_model"), self.ranking.neighbours)
+        model = matching(self.shop.table("item_model"), bought, ["wareskucode"])
+        neighbours = ranking_neighbours(model, self.ranking.neighbours)
         neighbours = weighted(neighbours, self.ranking.full_support)
         bought = spread(bought, *VISIT, "wareskucode")
         return skew_join(bought, neighbours, ["wareskucode"], "left")

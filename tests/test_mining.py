@@ -47,3 +47,24 @@ def test_lists_count_huge_orders(two_huge_orders):
 def test_rules_count_huge_orders(two_huge_orders):
     expected = [("20000", 25_000, 5, 1.0, 1.0), ("25000", 20_000, 5, 1.0, 1.0)]
     assert_same_rows(basket_rules(two_huge_orders), expected)
+
+
+def test_a_best_seller_in_many_copies_of_a_large_order(spark):
+    """Trying each of its partners in each copy would take two hundred million lookups."""
+    best_seller, copies = 19, 10_000
+    large = spark.range(20 * copies).selectExpr("id div 20 as ordercode", "id % 20 as wareskucode")
+    small = spark.range(100, 20_100).selectExpr("-id", f"explode(array(id, {best_seller}))")
+    lists = bought_together_lists(large.union(small), size=2, small_order=10)
+    found = dict(lists.select("goodsid", "recommends").collect())
+    assert (found[0], found[best_seller], found[100]) == ("1,2", "0,1", "19")
+
+
+def test_chains_count_steps_between_huge_orders(spark):
+    """Each of three customers buys the whole catalogue, and one does so twice in a row."""
+    baskets = [(1, 1), (1, 2), (2, 3), (3, 5)]
+    everything = frame(spark, "cuscode long, ordercode long", baskets).selectExpr(
+        "*", f"explode(sequence(1L, {HUGE})) as wareskucode"
+    )
+    followed = everything.union(frame(spark, everything.schema, [(2, 4, 77), (3, 6, 77)]))
+    chains = purchase_chains(followed.selectExpr("*", "timestamp_ntz'2024-06-01' as createdate"))
+    assert_same_rows(chains, [(f"{first},77", 2, 3) for first in range(1, HUGE + 1)])

@@ -1,5 +1,6 @@
 """The ranking rules, on cases small enough to check by eye."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -50,6 +51,13 @@ def test_a_returning_list_starts_a_new_version(spark):
     assert_same_rows(versions, [(1, "5", 18), (2, "6", 19), (3, "5", None)])
 
 
+@pytest.mark.parametrize("row_cap, expected", [(1, [(2, "9")]), (2, [(1, "5"), (2, "9")])])
+def test_the_preview_cap_may_cut_through_a_batch(spark, row_cap, expected):
+    rows = [(2, TUESDAY, 9), (1, MONDAY_RERUN, 6), (1, MONDAY_RERUN, 5), (3, MONDAY, 7)]
+    log = frame(spark, CANDIDATE_LOG, [log_row(*row, 0.5) for row in rows])
+    assert_same_rows(ranking.preview(log, row_cap), expected)
+
+
 def test_customers_can_be_requested_by_id_or_by_table(spark):
     log = frame(spark, CANDIDATE_LOG, [log_row(user, MONDAY, user * 10, 0.5) for user in (1, 2, 3)])
     requested = frame(spark, "anything int", [(1,), (3,), (3,), (None,), (8,)])
