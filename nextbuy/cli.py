@@ -48,7 +48,7 @@ _ARGUMENTS = {
     "--at": {"type": as_time, "help": "the run's time, 'YYYY-MM-DD HH:MM:SS' (default: now)"},
     "--state": {"required": True, "help": "where the stream keeps its progress and tables"},
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: stop)"},
-    "--in-customer-order": {"action": "store_true", "help": "sort the batch by customer"},
+    "--in-customer-order": {"action": "store_true", "help": "sort the output by customer"},
     "--strict": {"action": "store_true", "help": "fail on a malformed line and change nothing"},
     "--mode": {"choices": ["replace", "append"], "default": "replace"},
     "--site": {"type": int, "default": MAIN_SITE},
@@ -102,10 +102,11 @@ def compact_log(shop: Shop, args: Namespace) -> None:
     candidate_log.compact(shop.spark, args.log)
 
 
-@_takes("begin", "end", "exports")
+@_takes("begin", "end", "exports", "--in-customer-order")
 def export(shop: Shop, args: Namespace) -> None:
     """Export the lists of a range of run days as text."""
-    publishing.export_lists(shop, args.begin, args.end, args.exports, args.ranking)
+    days = (args.begin, args.end)
+    publishing.export_lists(shop, *days, args.exports, args.ranking, args.in_customer_order)
 
 
 @_takes("begin", "end", "exports", "--serving", "--at")

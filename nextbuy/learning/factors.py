@@ -12,6 +12,8 @@ from nextbuy.sources.scratch import materialize, materialize_and_measure
 
 _NUMBERING_LANES = 1024
 _CELLS_PER_BLOCK = 50_000
+# Every ALS task keeps a buffer for each pair of blocks.
+_MOST_BLOCKS = 1000
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class Factorisation:
         cells = _with_shard_number(cells, rows, "row", "column", "user")
         cells = _with_shard_number(cells, columns, "column", "row", "item")
         tasks = shuffle_partitions(cells.sparkSession)
-        blocks = min(totals["cells"] // _CELLS_PER_BLOCK + 1, tasks)
+        blocks = min(totals["cells"] // _CELLS_PER_BLOCK + 1, tasks, _MOST_BLOCKS)
         model = ALS(
             rank=self.dimensions,
             maxIter=self.iterations,

@@ -14,6 +14,9 @@ from nextbuy.operators.skew import matching
 from nextbuy.rules import Eligibility
 from nextbuy.sources.stored import StoredTable, by_day
 
+# A stream works off a backlog in steps of this size, so a stop loses at most one step.
+BYTES_PER_BATCH = 64 * 2**30
+
 
 @dataclass(frozen=True)
 class Shop:
@@ -51,15 +54,14 @@ class Shop:
             schemas.require_columns(found, schema, name)
         return self.spark.read.schema(schema).parquet(location)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """Read a table as a stream of the files that arrive in it.
 
         Of stored tables only the log can be followed. Its stream delivers rewritten rows again and
         never takes any back, which the streams that read the log tolerate.
         """
         location, reader = self.location(name), self.spark.readStream.schema(schemas.TABLES[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         if StoredTable(self.spark, location).exists:
             if name != "candidate_log":
                 raise ValueError(f"{name} must be plain Parquet to be read as a stream")

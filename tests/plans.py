@@ -1,14 +1,22 @@
 """Looking at physical plans."""
 
 import io
+import math
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 
 
 def executed_plan(rows: DataFrame) -> str:
-    """Run `rows` and return the plan that adaptive execution ended up with."""
+    """Run `rows` and return its final adaptive plan, without the plans behind cached inputs."""
     rows.collect()
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    kept, skip_beyond = [], math.inf
+    for line in text.getvalue().splitlines():
+        depth = len(line) - len(line.lstrip(" :"))
+        if depth <= skip_beyond:
+            is_detail = "InMemoryRelation" in line or "== Initial Plan ==" in line
+            skip_beyond = depth if is_detail else math.inf
+            kept.append(line)
+    return "\n".join(kept)

@@ -12,6 +12,7 @@ from nextbuy.plans import graph as queries
 from nextbuy.schemas import ITEM_MODEL
 from tests.builders import frame
 from tests.compare import assert_same_rows
+from tests.plans import executed_plan
 
 
 @pytest.fixture(autouse=True)
@@ -54,6 +55,19 @@ def test_pagerank(odd_shop):
     assert_same_rows(result, scores.items())
 
 
+def test_an_iteration_shuffles_scores_and_sums_but_not_the_edges(odd_shop, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    materialize, plans = graph.materialize_and_measure, []
+
+    def record(rows, **totals):
+        plans.append(executed_plan(rows))
+        return materialize(rows, **totals)
+
+    monkeypatch.setattr(graph, "materialize_and_measure", record)
+    graph.pagerank(odd_shop.table("item_model"), iterations=2)
+    assert "InMemoryTableScan" in plans[-1] and plans[-1].count("Exchange") == 2
+
+
 def test_communities(make_shop):
     pick = random.Random(1)
 

@@ -125,6 +125,15 @@ def test_a_running_stream_publishes_news_and_ignores_a_late_older_batch(spark, i
     assert_same_rows(served, [(1, "5", 0), (2, "6,5", 1)])
 
 
+def test_a_backlog_is_worked_off_in_steps(spark, inbox, tmp_path):
+    for product in (5, 6):
+        inbox.deliver(LOG, [log_row(1, "2024-06-02", product, 0.5)])
+    stream = LogToServing(spark, str(tmp_path / "stream"), str(tmp_path / "serving"))
+    served = stream.catch_up(inbox.shop.stream(LOG, bytes_per_batch=1))
+    assert_same_rows(served.select("user_id", "recommends"), [(1, "5,6")])
+    assert StoredTable(spark, str(tmp_path / "serving")).version == 2
+
+
 def test_text_files_are_loaded_as_they_arrive_and_rejects_are_kept_once(spark, tmp_path):
     exports, location = tmp_path / "exports", tmp_path / "stream"
     exports.mkdir()
