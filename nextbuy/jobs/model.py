@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from nextbuy.functions.times import ONE_DAY, Moment, as_day, within
 from nextbuy.operators.cooccurrence import bought_together_lists
 from nextbuy.operators.model import add_counts, next_purchase_model, transitions_into_day
-from nextbuy.operators.model_checks import judge_model_rows, rule_report
+from nextbuy.operators.model_rules import judge_model_rows, rule_report
 from nextbuy.operators.skew import matching
 from nextbuy.sources.shop import Shop
 from nextbuy.sources.stored import StoredTable, store
