@@ -1,3 +1,10 @@
 """Next-purchase recommendations for an online shop, as Spark jobs."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run in tasks travel with their code, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

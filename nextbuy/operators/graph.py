@@ -1,7 +1,7 @@
 """Whole-graph measures of the product model: importance, groups and communities.
 
 Every iteration ends in a table on shared storage, so plans stay short and a lost executor costs
-only its own tasks.
+only its own tasks. Each table is released as soon as the next one is written.
 """
 
 from collections.abc import Iterator
@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.functions.scores import is_finite
+from nextbuy.operators.components import connected_components
 from nextbuy.operators.skew import every_part, hash_part, skew_join, spread
 from nextbuy.operators.walks import scored_edges
-from nextbuy.sources.scratch import materialize, materialize_and_measure
+from nextbuy.sources.scratch import materialize, materialize_and_measure, release
 
 EDGES_PER_SHARD = 1000
 
@@ -23,14 +24,16 @@ def pagerank(model: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     with _pinned_edges(scored_edges(model), own_strength=F.lit(0.0)) as (nodes, edges):
         node_count = max(nodes.count(), 1)
         share = F.zeroifnull(F.try_divide("strength", "total_strength"))
-        scores = nodes.withColumn("score", F.lit(1 / node_count))
+        scores = received = nodes.withColumn("score", F.lit(1 / node_count))
         for _ in range(iterations):
+            previous = received
             received, totals = materialize_and_measure(
                 _send(scores, edges)
                 .groupBy("product_id")
                 .agg(F.sum(F.col("score") * share).alias("mass"), F.max("shards").alias("shards")),
                 moved=F.zeroifnull(F.sum("mass")),
             )
+            release(previous)
             # Scores sum to 1. What did not move along an edge, dead ends included, is shared out.
             base = (1 - damping * totals["moved"]) / node_count
             scores = received.withColumn("score", base + damping * F.col("mass"))
@@ -56,6 +59,7 @@ def communities(model: DataFrame, iterations: int = 10) -> DataFrame:
         labels = nodes.withColumn("label", F.col("product_id"))
         winner = F.min_by("label", F.struct(-F.col("votes"), "label"))
         for _ in range(iterations):
+            previous = labels
             labels = materialize(
                 _send(labels, edges)
                 .groupBy("product_id", "label")
@@ -63,55 +67,16 @@ def communities(model: DataFrame, iterations: int = 10) -> DataFrame:
                 .groupBy("product_id")
                 .agg(winner.alias("label"), F.max("shards").alias("shards"))
             )
+            release(previous)
     return _with_sizes(labels).toDF("product_id", "community_id", "community_size")
 
 
 def components(model: DataFrame, min_score: float = 0.2) -> DataFrame:
-    """Groups of products joined by chains of links that score at least `min_score`.
-
-    Alternating large-star and small-star steps (Kiveris et al., 2014) fold each group into a star
-    around its smallest id. The number of steps grows with the logarithm of a chain's length, and
-    no step gathers a product's neighbours.
-    """
-    strong = model.where("wareskucode != nextproductid").where(
-        is_finite("tgoods") & (F.col("tgoods") >= min_score)
-    )
-    ends = ["wareskucode", "nextproductid"]
-    links = materialize(
-        strong.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).distinct()
-    )
-    while True:
-        lifted, first = materialize_and_measure(_large_star(links), moved=F.count_if("moved"))
-        links, second = materialize_and_measure(_small_star(lifted), moved=F.count_if("moved"))
-        if first["moved"] + second["moved"] == 0:
-            break
-    centres = links.select("low", F.col("low").alias("label")).distinct()
-    labels = links.select("high", "low").union(centres).toDF("product_id", "label")
-    return _with_sizes(labels).toDF("product_id", "group_id", "group_size")
-
-
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("smallest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the low end of every link to that end's own smallest neighbour."""
-    below = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    return skew_join(links, below, ["low"], "left").select(
-        "high", F.coalesce("smallest", "low").alias("low"), F.isnotnull("smallest").alias("moved")
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each product and its smaller neighbours to the smallest among them."""
-    moved = F.col("low") != F.col("smallest")
-    high = F.when(moved, F.col("low")).otherwise(F.col("high"))
-    return (
-        skew_join(links, _smallest_neighbours(links), ["high"])
-        .select(high.alias("high"), F.col("smallest").alias("low"), moved.alias("moved"))
-        .groupBy("high", "low")
-        .agg(F.bool_or("moved").alias("moved"))
-    )
+    """Groups of products joined by chains of links that score at least `min_score`."""
+    strong = model.where(is_finite("tgoods") & (F.col("tgoods") >= min_score))
+    labels = connected_components(strong.select("wareskucode", "nextproductid"))
+    sized = _with_sizes(labels.toDF("product_id", "label"))
+    return sized.toDF("product_id", "group_id", "group_size")
 
 
 def _with_sizes(labels: DataFrame) -> DataFrame:

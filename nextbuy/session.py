@@ -1,7 +1,8 @@
 """The Spark session that the command line uses. The library works with any session."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +38,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     if runs_in_one_process(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
         return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(_PARTITIONS_SETTING))
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting for the length of the block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -1,52 +1,58 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from nextbuy.session import runs_in_one_process
+from nextbuy.session import session_setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints.
-
-    A session that runs in one process may leave it unset and gets the temporary folder.
-    """
+    """The folder that the session names for checkpoints, or else one inside its warehouse."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not runs_in_one_process(spark):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return f"file:{tempfile.gettempdir()}"
+    return (folder or f"{spark.conf.get(_WAREHOUSE_SETTING).rstrip('/')}/checkpoints").rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused location under the shared folder, grouped by Spark application."""
+    """An unused location under the shared folder, which lasts until the application ends."""
     application = spark.conf.get("spark.app.id")
-    return f"{shared_folder(spark)}/nextbuy-{application}/{label}-{uuid.uuid4().hex}"
+    location = f"{shared_folder(spark)}/nextbuy-{application}/{label}-{uuid.uuid4().hex}"
+    files, own_folder = _open(spark, location)
+    files.mkdirs(own_folder)
+    files.deleteOnExit(own_folder)
+    return f"{location}/{label}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and continue from the written table.
 
     This cuts the lineage and freezes values that would differ on recomputation. Unlike a cache
-    it survives the loss of executors, and Spark plans later joins with the true size. Pass
-    `spark` to continue in another session than the one that `rows` belongs to.
+    it survives the loss of executors, and Spark plans later joins with the true size. The shuffle
+    files that led to the table are given up at once. Pass `spark` to continue in another session
+    than the one that `rows` belongs to.
     """
     spark = spark or rows.sparkSession
     location = new_folder(spark, "step")
-    rows.write.parquet(location)
+    own_folder = location.rpartition("/")[0]
     if (written := _written_in_scope.get()) is not None:
-        written.append(location)
-    return spark.read.schema(rows.schema).parquet(location)
+        written.append(own_folder)
+    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(location)
+    table = spark.read.schema(rows.schema).parquet(location)
+    _own_folders[table] = own_folder
+    return table
 
 
 def materialize_and_measure(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
@@ -56,6 +62,16 @@ def materialize_and_measure(rows: DataFrame, /, **totals: Column) -> tuple[DataF
     return materialize(observed), observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if own_folder := _own_folders.pop(table, None):
+            _remove(table.sparkSession, own_folder)
+
+
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
     """Remove the folders that `materialize` creates inside the block when the block ends.
@@ -68,5 +84,16 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _written_in_scope.reset(token)
-        for own_folder in map(spark._jvm.org.apache.hadoop.fs.Path, written):
-            own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+        for own_folder in written:
+            _remove(spark, own_folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    files, path = _open(spark, own_folder)
+    files.cancelDeleteOnExit(path)
+    files.delete(path, True)
+
+
+def _open(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
