@@ -40,6 +40,7 @@ STATE_WORDS = frozenset("category has no tag with without".split())
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_NUMERIC_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _SIBLING_SEARCH_DEPTH = 64
 
 
@@ -71,8 +72,9 @@ class _Open(NamedTuple):
 def read_blocks(html: str) -> tuple[list[Node], list[Block]]:
     """The nodes and blocks of a page. Unclosed and stray tags are tolerated, at any depth."""
     reader = _BlockReader()
-    # As in browsers, a marked section counts as a comment; the parser rejects unknown ones.
-    reader.feed(html.replace("<![", "<! ["))
+    # The parser raises on unknown marked sections, which browsers take for comments, and on
+    # numeric references of thousands of digits.
+    reader.feed(_NUMERIC_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
     reader.close()
     reader.end_block()
     return reader.nodes, reader.blocks

@@ -1,7 +1,7 @@
 """The main text of web pages, found by scoring the tree of containers.
 
 Each paragraph earns points for its length and its commas and passes them to its nearest
-ancestors, less with each level. A container's points are discounted by its share of link text.
+ancestors, less with each level. Link text discounts the points of both paragraphs and containers.
 The best container is kept, together with those of its siblings that read like more of it.
 """
 
@@ -107,6 +107,7 @@ def _score(nodes: list[Node], blocks: list[Block]) -> tuple[list[float], list[fl
     for block in blocks:
         earned = min(len(block.text) / FULL_PARAGRAPH_CHARS, 1) + len(_COMMA.findall(block.text))
         earned += min(len(block.text) / CHARS_PER_POINT, MAX_LENGTH_POINTS)
+        earned *= 1 - block.link_chars / len(block.text)
         ancestor = containers[block.node]
         for share in ANCESTOR_SHARES:
             points[ancestor] += share * earned
