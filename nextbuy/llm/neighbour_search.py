@@ -120,11 +120,11 @@ def _advance(beams: pa.Table, surroundings: pa.Table, beam: int, dimension: int)
     circles = dict(zip(nodes[has_circle].tolist(), np.split(rows, offsets[1:-1]), strict=True))
 
     states = beams.select(_BEAM.names).to_pylist()
-    for state in states:
+    for state, query in zip(states, as_matrix(beams["query"], dimension), strict=True):
         known = np.array(state["ids"], np.int64)
         met = np.sort(np.concatenate([circles[node] for node in state["frontier"]]))
         met = met[np.diff(met, prepend=-1) > 0]
-        gained = vectors[met] @ np.array(state["query"])
+        gained = vectors[met] @ query
         if len(known) == beam:
             near = gained >= state["scores"][-1]
             met, gained = met[near], gained[near]
