@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from nextbuy.session import build_session
+from nextbuy.sources.scratch import CHECKPOINT_SETTING
 from nextbuy.sources.shop import Shop
 from tests.builders import write_tables
 from tests.odd_shop import odd_tables
@@ -26,8 +27,9 @@ TEST_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("local[8]", TEST_SETTINGS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    scratch = {CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints"))}
+    session = build_session("local[8]", TEST_SETTINGS | scratch)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -64,7 +66,9 @@ def many_partitions(configure: Callable) -> None:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample shops `sf0.001`, `sf0.01` and `sf0.1`."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
