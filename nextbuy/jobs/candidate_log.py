@@ -62,8 +62,7 @@ def backfill(
     log = open_log(shop.spark, log_location)
     purchases = shop.purchases(begin and begin - ONE_DAY, end and end - ONE_DAY)
     batches = candidates_of_every_day(purchases, shop.table("item_model"), ranking, run_at)
-    several_days = begin is None or end != begin + ONE_DAY
-    log.replace(batches, log.days("updatedate", begin, end), regroup=several_days)
+    log.replace(batches, log.days("updatedate", begin, end), regroup=False)
     return log.read()
 
 

@@ -11,6 +11,7 @@ from nextbuy.operators.serving import SITE_USER, listed_products, set_changes
 from nextbuy.operators.skew import flag_presence, newest_rows, not_matching, skew_join
 from nextbuy.rules import ACTIVE, MAIN_SITE, Eligibility, Ranking
 from nextbuy.schemas import MONEY_TOTAL
+from nextbuy.sources.scratch import materialize_and_measure
 
 
 def eligibility_funnel(
@@ -88,13 +89,16 @@ def missed_buyers(purchases: DataFrame, log: DataFrame, model: DataFrame) -> Dat
     The reason is `no_run` that day, `no_model` for what they bought last, or else `not_seen`.
     Only days within the span of the log are considered.
     """
-    served = log.select("cuscode", day_of("updatedate").alias("run_day")).distinct()
-    run_days = served.select("run_day").distinct()
-    first_day, last_day = (run_days.agg(edge("run_day")).scalar() for edge in (F.min, F.max))
+    served, span = materialize_and_measure(
+        log.select("cuscode", day_of("updatedate").alias("run_day")).distinct(),
+        first=F.min("run_day"),
+        last=F.max("run_day"),
+    )
+    run_days = served.select("run_day")
     bought = (
         identified(purchases)
         .withColumn("run_day", day_after("createdate"))
-        .where(F.col("run_day").between(first_day, last_day))
+        .where(F.col("run_day").between(span["first"], span["last"]))
     )
     unserved = not_matching(bought, served, ["cuscode", "run_day"])
     unserved = flag_presence(unserved, model.select("wareskucode"), ["wareskucode"], "modelled")

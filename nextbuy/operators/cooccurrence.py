@@ -10,10 +10,11 @@ in the orders where their partner was withheld, so all counts are exact and no o
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.functions.id_lists import ids_in_order, list_text
+from nextbuy.operators.ordered import running_xor
 from nextbuy.operators.skew import flag_presence, matching, skew_join, tiled_join, top_rows
 from nextbuy.rules import ACTIVE, MAIN_SITE
 from nextbuy.sources.scratch import materialize, materialize_and_measure
@@ -114,11 +115,9 @@ def _withhold_interchangeable(members: DataFrame, large: DataFrame, keep: int) -
     as the partner shares at least as many orders with the first product. So a partner with `keep`
     such smaller ids ahead of it cannot be among the first `keep - 1`.
     """
-    # A product is a small part of every large order, so it cannot dominate this window.
-    so_far = Window.partitionBy("product").orderBy(*_largest_first())
-    halves = [F.bit_xor(F.xxhash64("ordercode", F.lit(seed))).over(so_far) for seed in (0, 1)]
-    signed = large.withColumn("signature", F.array(*halves))
-    offered = top_rows(signed, ["ordercode", "signature"], ["product"], keep)
+    halves = {name: F.xxhash64("ordercode", F.lit(name)) for name in ("high_half", "low_half")}
+    signed = running_xor(large, ["product"], _largest_first(), **halves)
+    offered = top_rows(signed, ["ordercode", *halves], ["product"], keep)
     return _withhold(members, large.join(offered, list(_MEMBER), "left_anti"))
 
 

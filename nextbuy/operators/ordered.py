@@ -31,6 +31,16 @@ def running_total(
     return before.withColumn(name, add(F.col(name), value))
 
 
+def running_xor(rows: DataFrame, keys: Sequence[str], order: Order, **values: Column) -> DataFrame:
+    """Add each value's exclusive-or over the group's rows up to and including each row."""
+
+    def xor(left: Column, right: Column) -> Column:
+        return F.zeroifnull(left).bitwiseXOR(F.zeroifnull(right))
+
+    before = _over_preceding_rows(rows, keys, order, values, F.bit_xor, xor)
+    return before.withColumns({name: xor(F.col(name), value) for name, value in values.items()})
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1. `order` must tell them apart."""
     return running_total(rows, keys, order, F.lit(1), name)

@@ -7,6 +7,7 @@ from nextbuy.operators.ordered import number_rows
 from nextbuy.operators.skew import skew_join
 from nextbuy.rules import Eligibility
 from nextbuy.schemas import PURCHASES
+from nextbuy.sources.scratch import materialize
 
 VISIT = ("cuscode", "createdate")
 
@@ -61,7 +62,7 @@ def order_contents(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def number_visits(purchases: DataFrame) -> DataFrame:
     """Add `visit_no`, which counts a customer's distinct purchase times from the oldest."""
-    purchases = identified(purchases)
+    purchases = materialize(identified(purchases))
     visits = purchases.select(*VISIT).distinct()
     return skew_join(purchases, number_rows(visits, ["cuscode"], ["createdate"], "visit_no"), VISIT)
 
@@ -80,7 +81,7 @@ def purchase_counts(purchases: DataFrame) -> DataFrame:
 
 def final_purchases(purchases: DataFrame) -> DataFrame:
     """The purchases of each customer's last visit, with that visit's number as `ordertotalnum`."""
-    purchases = identified(purchases)
+    purchases = materialize(identified(purchases))
     last_visits = (
         purchases.select(*VISIT)
         .distinct()

@@ -15,7 +15,7 @@ REQUESTING_SITE = 2
 
 
 def recommend_for_yesterdays_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from yesterday's orders straight to tonight's lists, writing nothing on the way."""
+    """Go from yesterday's orders straight to tonight's lists, touching no log or serving table."""
     shop = Shop(spark, data_dir)
     yesterday = shop.purchases(LAST_FULL_DAY, RUN_DAY)
     lists = list_variants.lists_from_last_visit(yesterday, shop.table("item_model"))
