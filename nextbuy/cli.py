@@ -8,18 +8,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from nextbuy.functions.times import as_day, as_time, day_range
-from nextbuy.jobs import candidate_log, database, maintenance, model, publishing
+from nextbuy.jobs import (
+    candidate_log,
+    corrections,
+    database,
+    erasure,
+    maintenance,
+    model,
+    publishing,
+)
 from nextbuy.operators.carts import lookup_lists
-from nextbuy.operators.ranking import recommend, recommend_for
+from nextbuy.operators.namesakes import borrowed_neighbours
+from nextbuy.operators.ranking import list_versions, recommend, recommend_for
 from nextbuy.plans.catalog import named_queries
 from nextbuy.rules import ACTIVE, MAIN_SITE, Ranking
 from nextbuy.schemas import TABLES
 from nextbuy.session import build_session
-from nextbuy.sources.database import Database
+from nextbuy.sources.database import WAREHOUSE_SETTING_PREFIX, Database
 from nextbuy.sources.list_files import stream_list_files
 from nextbuy.sources.scratch import temporary_results
 from nextbuy.sources.shop import Shop
-from nextbuy.sources.stored import StoredTable
+from nextbuy.sources.stored import StoredTable, store
+from nextbuy.sources.warehouse import Warehouse
 from nextbuy.streaming.orders import OrdersToLists
 from nextbuy.streaming.serving import ListFilesToServing, LogToServing
 
@@ -44,6 +54,10 @@ _ARGUMENTS = {
     "target": {"help": "name of the database table"},
     "--log": {"required": True, "help": "location of the stored candidate log"},
     "--serving": {"required": True, "help": "location of the stored serving table"},
+    "--history": {"required": True, "help": "location of the stored list history"},
+    "--originals": {"required": True, "help": "the serving rows from before the history began"},
+    "as_of": {"type": as_time, "help": "the time to go back to, 'YYYY-MM-DD HH:MM:SS'"},
+    "customers": {"help": "Parquet with one column of customer ids"},
     "--quarantine": {"required": True, "help": "location of the table for rejected rows"},
     "--at": {"type": as_time, "help": "the run's time, 'YYYY-MM-DD HH:MM:SS' (default: now)"},
     "--state": {"required": True, "help": "where the stream keeps its progress and tables"},
@@ -72,6 +86,12 @@ def copy_table(shop: Shop, args: Namespace) -> None:
     maintenance.copy_table(shop, args.input, args.location)
 
 
+@_takes("--serving")
+def create_serving(shop: Shop, args: Namespace) -> None:
+    """Start an empty serving table."""
+    publishing.create_serving(shop.spark, args.serving)
+
+
 @_takes("exports", "--log", "--serving", "--at")
 def nightly(shop: Shop, args: Namespace) -> None:
     """Generate, export and publish one night; repeat with the same --at after a stop."""
@@ -141,6 +161,32 @@ def deduplicate_serving(shop: Shop, args: Namespace) -> None:
     maintenance.deduplicate_serving(shop.spark, args.serving, args.quarantine)
 
 
+@_takes("--log", "--serving", "--at")
+def withdraw_rejected(shop: Shop, args: Namespace) -> None:
+    """Take back the candidates of rejected orders and republish their customers."""
+    corrections.withdraw_rejected(shop, args.log, args.serving, args.at, args.ranking)
+
+
+@_takes("--history")
+def build_history(shop: Shop, args: Namespace) -> None:
+    """Store every version of every customer's list."""
+    store(list_versions(shop.table("candidate_log"), args.ranking), args.history)
+
+
+@_takes("as_of", "--history", "--serving", "--originals", "--at")
+def restore_serving(shop: Shop, args: Namespace) -> None:
+    """Put back the lists that customers had at an earlier time."""
+    locations = (args.history, args.serving, args.originals)
+    corrections.restore_serving(shop.spark, args.as_of, args.at, *locations)
+
+
+@_takes("customers", "--output")
+def erase_customers(shop: Shop, args: Namespace) -> None:
+    """Erase customers from the stored orders, log, list lines and serving table given by --table."""
+    locations = {name: shop.location(name) for name in erasure.RECEIPT_COLUMNS}
+    _show(erasure.erase_customers(shop.spark.read.parquet(args.customers), locations), args.output)
+
+
 @_takes("location", "column", "start", "stop")
 def delete_range(shop: Shop, args: Namespace) -> None:
     """Delete the rows of a stored table that fall in a time range."""
@@ -159,6 +205,13 @@ def build_bought_together(shop: Shop, args: Namespace) -> None:
     model.build_bought_together(shop, args.location)
 
 
+@_takes("location")
+def borrow_neighbours(shop: Shop, args: Namespace) -> None:
+    """Give products that the model lacks the next products of the most similar name."""
+    tables = shop.table("products"), shop.table("item_model")
+    store(borrowed_neighbours(*tables, args.ranking.neighbours), args.location)
+
+
 @_takes("day", "location")
 def merge_day(shop: Shop, args: Namespace) -> None:
     """Add one order day's transitions to the stored pair counts."""
@@ -178,10 +231,24 @@ def publish_to_database(shop: Shop, args: Namespace) -> None:
     database.publish_lists(Database.from_settings(shop.spark), args.target, lists, args.at)
 
 
-@_takes("location")
+@_takes("files", "target", "--quarantine", "--at", "--strict")
+def replay_to_database(shop: Shop, args: Namespace) -> None:
+    """Replay saved list files into a database table under one commit."""
+    target = (Database.from_settings(shop.spark), args.target)
+    database.replay_lists(*target, args.files, args.quarantine, args.at, args.strict)
+
+
+@_takes("begin", "end", "exports", "target", "--at")
+def nightly_between_databases(shop: Shop, args: Namespace) -> None:
+    """Extend the warehouse's log by a night and publish a range of it to the serving database."""
+    warehouse, target = _warehouse(shop), (Database.from_settings(shop.spark), args.target)
+    database.run_night(warehouse, args.at, args.begin, args.end, args.exports, *target, args.ranking)
+
+
+@_takes("location", "--begin", "--end")
 def extract_purchases(shop: Shop, args: Namespace) -> None:
-    """Store the eligible purchase lines of the database's order tables."""
-    database.extract_purchases(Database.from_settings(shop.spark), args.location)
+    """Store the eligible purchase lines of the warehouse's orders."""
+    database.extract_purchases(_warehouse(shop), args.location, args.begin, args.end)
 
 
 @_takes("target", "--mode")
@@ -229,11 +296,7 @@ def lookup(shop: Shop, args: Namespace) -> None:
 @_takes("name", "--output")
 def query(shop: Shop, args: Namespace) -> None:
     """Run a named query on the tables in --data."""
-    result = named_queries()[args.name](shop.spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _show(named_queries()[args.name](shop.spark, args.data), args.output)
 
 
 @_takes("location")
@@ -250,6 +313,9 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--data", help="folder that holds the input tables as <name>.parquet")
     parser.add_argument("--table", help="location of an input table kept elsewhere", **pairs)
     parser.add_argument("--conf", help="a Spark setting", **pairs)
+    parser.add_argument(
+        "--from-warehouse", action="store_true", help="read inputs from the warehouse database"
+    )
     parser.add_argument("--master", help="Spark master, unless spark-submit supplies it")
     parser.add_argument("--neighbours", type=int, default=Ranking.neighbours)
     parser.add_argument("--full-support", type=int, default=Ranking.full_support)
@@ -274,8 +340,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("nextbuy").setLevel(logging.INFO)
     spark = build_session(args.master, dict(args.conf))
+    shop = Shop(spark, args.data, dict(args.table))
     with temporary_results(spark):
-        args.command(Shop(spark, args.data, dict(args.table)), args)
+        args.command(_warehouse(shop) if args.from_warehouse else shop, args)
+
+
+def _warehouse(shop: Shop) -> Warehouse:
+    source = Database.from_settings(shop.spark, WAREHOUSE_SETTING_PREFIX)
+    return Warehouse(shop.spark, locations=shop.locations, database=source)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -283,5 +355,8 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(truncate=False)
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=False)

@@ -1,5 +1,6 @@
 """Wall-clock times. Nothing here depends on the time zone of the session or the machine."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -44,6 +45,11 @@ def day_range(begin: Moment | None, end: Moment | None) -> tuple[date | None, da
     return begin, end
 
 
+def shifted_days(days: Iterable[str], offsets: range) -> set[str]:
+    """The days that lie one of the `offsets` away from one of `days`, all as `YYYY-MM-DD`."""
+    return {str(date.fromisoformat(day) + timedelta(offset)) for day in days for offset in offsets}
+
+
 def wall_clock(value: Moment) -> Column:
     """A zone-free timestamp literal; `F.lit(datetime)` would pass through the local zone."""
     return F.lit(as_time(value).isoformat(sep=" ")).cast("timestamp_ntz")
@@ -78,14 +84,3 @@ def on_day_at(day: str, clock: time) -> Column:
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds from one time to a later one, any fraction dropped."""
     return (later - earlier).cast("long")
-
-
-def instant_in_zone(local: Column, zone: str) -> Column:
-    """The instant at which clocks in `zone` show a wall-clock time."""
-    return F.concat(local.cast("string"), F.lit(f" {zone}")).cast("timestamp_ltz")
-
-
-def wall_clock_in_zone(instant: Column, zone: str) -> Column:
-    """What clocks in `zone` show at an instant."""
-    in_utc = wall_clock("1970-01-01") + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)

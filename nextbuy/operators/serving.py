@@ -30,20 +30,40 @@ def as_new_rows(lists: DataFrame, published_at: Column) -> DataFrame:
 
 
 def merge_lists(serving: DataFrame, lists: DataFrame, published_at: Column) -> DataFrame:
-    """The serving table after publishing `lists`, which holds one non-empty list per user.
+    """The serving table after publishing `lists`, which holds one list per user.
 
     The key is `user_id` alone: every row of a known user gets the list and keeps its site and
-    status, even if its stored list is newer. Unknown users are inserted. `published_at` may
-    refer to columns of `lists`.
+    status, even if its stored list is newer. Unknown users are inserted, unless their list is
+    empty. `published_at` may refer to columns of `lists`.
 
-    This is a left join plus an anti join because Spark cannot split a skewed full outer join.
+    This is a left join plus an anti join because Spark cannot split a skewed full outer join. The
+    lists are computed once for both.
     """
-    fresh = as_new_rows(lists, published_at)
-    changes = fresh.select("user_id", F.struct("recommends", "update_date").alias("new"))
-    existing = skew_join(serving, changes, ["user_id"], "left").withColumns(
-        {name: F.coalesce(f"new.{name}", name) for name in ("recommends", "update_date")}
-    )
-    return existing.select(USER_RECS.names).unionByName(new_users(fresh, serving))
+    fresh = materialize(as_new_rows(lists, published_at))
+    inserted = new_users(fresh.where("recommends != ''"), serving)
+    return _updated(serving, fresh, F.lit(True)).unionByName(inserted)
+
+
+def restore_lists(
+    serving: DataFrame, history: DataFrame, originals: DataFrame, as_of: Column, now: Column
+) -> DataFrame:
+    """The serving table with the list that each customer's `history` gives for the time `as_of`.
+
+    Only rows whose list changes are stamped `now`. Customers whose history begins later get their
+    `originals` back.
+    """
+    had_begun = F.col("valid_from") <= as_of
+    held = history.where(had_begun & F.coalesce(F.col("valid_to") > as_of, F.lit(True)))
+    differs = ~F.col("recommends").eqNullSafe(F.col("new.recommends"))
+    restored = _updated(serving, as_new_rows(held, now), differs)
+    newcomers = history.where((F.col("version_no") == 1) & ~had_begun)
+    return put_back(restored, originals, newcomers)
+
+
+def put_back(serving: DataFrame, originals: DataFrame, users: DataFrame) -> DataFrame:
+    """The serving table in which `users` have their `originals` again, which may be no rows."""
+    others = not_matching(serving, users, ["user_id"])
+    return others.unionByName(matching(originals, users, ["user_id"]))
 
 
 def change_statements(serving: DataFrame, lists: DataFrame) -> DataFrame:
@@ -133,3 +153,14 @@ def split_duplicates(serving: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = F.when(has_key, "duplicate").otherwise("null_key")
     discarded = rows.join(survivors, "row_id", "left_anti").withColumn("reason", reason)
     return survivors.drop("row_id"), discarded.drop("row_id")
+
+
+def _updated(serving: DataFrame, fresh: DataFrame, condition: Column) -> DataFrame:
+    """Give each row that meets `condition` the list and time of its user's `new` row, if any."""
+    names = ("recommends", "update_date")
+    changes = fresh.select("user_id", F.struct(*names).alias("new"))
+    new = F.when(condition, F.col("new"))
+    updated = skew_join(serving, changes, ["user_id"], "left").withColumns(
+        {name: F.coalesce(new[name], name) for name in names}
+    )
+    return updated.select(USER_RECS.names)

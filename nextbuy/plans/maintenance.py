@@ -1,14 +1,19 @@
 """Named queries that trim and repair stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nextbuy.jobs import maintenance
+from nextbuy.jobs import corrections, erasure, maintenance, publishing
+from nextbuy.operators.ranking import list_versions
 from nextbuy.plans import sql
-from nextbuy.plans.scenario import working_copy
+from nextbuy.plans.scenario import PUBLISH_TIME, working_copy
 from nextbuy.sources.scratch import new_folder
 from nextbuy.sources.shop import Shop
+from nextbuy.sources.stored import store
 
 DELETED_RANGE = ("2024-06-15 23:30:00", "2024-06-29 23:59:59")
+LAST_GOOD_TIME = "2024-06-26 02:00:06"
+RESTORE_TIME = "2024-07-01 04:00:00"
 
 
 def delete_orders_in_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +61,69 @@ QUALIFY row_number() OVER (
     ORDER BY update_date DESC NULLS LAST, status DESC NULLS LAST, recommends NULLS LAST
 ) = 1
 """
+
+
+def withdraw_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take back the candidates of rejected orders and republish the customers concerned."""
+    log, serving = (working_copy(spark, data_dir, name) for name in ("candidate_log", "user_recs"))
+    return corrections.withdraw_rejected(Shop(spark, data_dir), log, serving, PUBLISH_TIME)
+
+
+WITHDRAW_REJECTED_ORDERS_SQL = f"""
+WITH judged AS (
+    SELECT *, ordercode IN (SELECT ordercode FROM shop_orders WHERE orderstatus IN (0, 10)) AS lost
+    FROM candidate_log
+), affected AS (
+    SELECT DISTINCT cuscode AS user_id FROM judged WHERE cuscode IS NOT NULL
+    QUALIFY lost AND updatedate = max(updatedate) OVER (PARTITION BY cuscode)
+), {sql.newest("NOT lost", "judged")}, {sql.lists()}, republished AS (
+    SELECT user_id, coalesce(recommends, '') AS recommends
+    FROM affected LEFT JOIN lists USING (user_id)
+    WHERE lists.recommends IS NOT NULL OR user_id IN (SELECT user_id FROM user_recs)
+) {sql.published(f"TIMESTAMP '{PUBLISH_TIME}'", "republished")}
+"""
+
+
+def restore_serving_lists_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish everyone's newest list, then go back to the lists of an earlier time."""
+    shop, history = Shop(spark, data_dir), new_folder(spark, "list_history")
+    newest = store(list_versions(shop.table("candidate_log")), history).where("valid_to is null")
+    serving = working_copy(spark, data_dir, "user_recs")
+    publishing.upsert(publishing.open_serving(spark, serving), newest, PUBLISH_TIME)
+    locations = history, serving, shop.location("user_recs")
+    return corrections.restore_serving(spark, LAST_GOOD_TIME, RESTORE_TIME, *locations)
+
+
+RESTORE_SERVING_LISTS_AS_OF_SQL = f"""
+WITH {sql.lists("candidate_log", "cuscode, updatedate")}, restored AS (
+    SELECT user_id, arg_max(recommends, updatedate) AS newest,
+           arg_max(recommends, updatedate) FILTER (updatedate <= '{LAST_GOOD_TIME}') AS earlier
+    FROM lists GROUP BY user_id HAVING earlier IS NOT NULL
+), stamped AS (
+    SELECT user_id, earlier AS recommends,
+           if(earlier = newest, TIMESTAMP '{PUBLISH_TIME}', TIMESTAMP '{RESTORE_TIME}') AS changed
+    FROM restored
+) {sql.published("changed", "stamped")}
+"""
+
+
+def erase_customer_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the users who are inactive on every site, and return a receipt for each."""
+    users = Shop(spark, data_dir).table("user_recs").groupBy("user_id")
+    inactive = users.agg(F.bool_and(F.col("status").eqNullSafe(0)).alias("gone")).where("gone")
+    copies = {name: working_copy(spark, data_dir, name) for name in erasure.RECEIPT_COLUMNS}
+    return erasure.erase_customers(inactive.select("user_id"), copies)
+
+
+ERASE_CUSTOMER_DATA_SQL = """
+WITH owners AS (
+    SELECT try_cast(regexp_extract(split_part(line_text, chr(9), 1), '-?[0-9]+') AS BIGINT) AS owner
+    FROM list_file_lines
+)
+SELECT user_id, count(*) AS serving_rows,
+       (SELECT count(*) FROM candidate_log WHERE cuscode = user_id) AS log_rows,
+       (SELECT count(*) FROM owners WHERE owner = user_id) AS file_lines,
+       (SELECT count(*) FROM shop_orders WHERE cuscode = user_id) AS order_rows
+FROM user_recs WHERE user_id IS NOT NULL
+GROUP BY user_id HAVING bool_and(status IS NOT DISTINCT FROM 0)
+"""

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextbuy.jobs.model import build_model, check_model, merge_day
 from nextbuy.operators.chains import purchase_chains
+from nextbuy.operators.namesakes import borrowed_neighbours
 from nextbuy.plans import sql
 from nextbuy.plans.scenario import LAST_FULL_DAY
 from nextbuy.sources.scratch import new_folder
 from nextbuy.sources.shop import Shop
+from nextbuy.sources.stored import store
 
 
 def build_next_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +90,40 @@ SELECT array_to_string(ids, ',') AS product_chain, len(ids)::INT AS chain_length
        count(DISTINCT cuscode) AS customer_count
 FROM chains WHERE len(ids) > 1 GROUP BY ids HAVING customer_count >= 3
 """
+
+
+def borrow_neighbours_for_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store, for products that the model lacks, the next products of the most similar name."""
+    shop = Shop(spark, data_dir)
+    borrowed = borrowed_neighbours(shop.table("products"), shop.table("item_model"))
+    return store(borrowed, new_folder(spark, "borrowed_neighbours"))
+
+
+BORROW_NEIGHBOURS_FOR_NEW_PRODUCTS_SQL = r"""
+WITH usable AS (
+    SELECT wareskucode AS donor_id, nextproductid,
+           if(bool_or(frequency IS NULL), NULL, max(frequency)) AS frequency
+    FROM item_model WHERE wareskucode IN (SELECT wareskucode FROM products)
+                      AND nextproductid IN (SELECT wareskucode FROM products) GROUP BY ALL
+), named AS (
+    SELECT wareskucode, wareskucode IN (SELECT donor_id FROM usable) AS modelled,
+           list_distinct(regexp_extract_all(
+               translate(warename, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[\p{L}\p{Nd}]+'
+           )) AS words
+    FROM products
+), uses AS (
+    SELECT wareskucode, modelled, len(words) AS size, unnest(words) AS word FROM named
+), donors AS (
+    SELECT n.wareskucode, d.wareskucode AS donor_id,
+           count(*) / (n.size + d.size - count(*)) AS similarity
+    FROM uses n JOIN uses d USING (word) WHERE d.modelled AND NOT n.modelled
+    GROUP BY n.wareskucode, d.wareskucode, n.size, d.size
+    QUALIFY row_number() OVER (PARTITION BY n.wareskucode ORDER BY similarity DESC, donor_id) = 1
+)
+SELECT wareskucode, row_number() OVER (
+           PARTITION BY wareskucode ORDER BY frequency DESC NULLS FIRST, nextproductid
+       )::INT AS list_position, nextproductid, donor_id, similarity
+FROM donors JOIN usable USING (donor_id) WHERE nextproductid <> wareskucode
+QUALIFY list_position <= 20
+"""

@@ -9,24 +9,31 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nextbuy.functions.times import instant_in_zone, wall_clock_in_zone
-from nextbuy.schemas import SchemaError
+from nextbuy.functions.times import Moment, as_time
+from nextbuy.schemas import TIME, SchemaError
 from nextbuy.session import runs_in_one_process
-from nextbuy.sources.scratch import materialize_and_measure
+from nextbuy.sources.dialects import dialect_of
+from nextbuy.sources.scratch import materialize_and_measure, release
 
 SETTING_PREFIX = "spark.nextbuy.jdbc."
+WAREHOUSE_SETTING_PREFIX = "spark.nextbuy.warehouse.jdbc."
 LOAD_ATTEMPTS = 3
 
+# A time column with the begin and end of a half-open range; None leaves that side open.
+Period = tuple[str, Moment | None, Moment | None]
+
 _NAME = r"[A-Za-z][A-Za-z0-9_]*"
+# Keys are first reduced by a prime, so that ids in regular steps still spread evenly.
+_SPLIT_PRIME = 1009
 _UNKNOWN_OBJECT_STATES = "42"
 _DATABASE_DROPPED_STATE = "08006"
 
@@ -63,56 +70,82 @@ class Database:
     ):
         self.spark = spark
         self.connections = connections
+        self.dialect = dialect_of(url)
         self._url = url
         self._options = dict(options or {})
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """The database named by the session's `spark.nextbuy.jdbc.*` settings."""
+    def from_settings(cls, spark: SparkSession, prefix: str = SETTING_PREFIX) -> Database:
+        """The database named by the session's settings that begin with `prefix`."""
         options = {
-            key.removeprefix(SETTING_PREFIX): value
+            key.removeprefix(prefix): value
             for key, value in spark.conf.getAll.items()
-            if key.startswith(SETTING_PREFIX)
+            if key.startswith(prefix)
         }
         if "url" not in options:
-            raise ValueError(f"set {SETTING_PREFIX}url to a database that every executor can reach")
+            raise ValueError(f"set {prefix}url to a database that every executor can reach")
         url, connections = options.pop("url"), int(options.pop("connections", 8))
         return cls(spark, url, options, connections)
 
-    def read(self, table: str, schema: StructType, split_on: str | None = None) -> DataFrame:
-        """Read a table; in parallel if `split_on` names an integer column."""
-        return self._read(table_name(table), schema, split_on)
+    def read(
+        self,
+        table: str,
+        schema: StructType,
+        split_on: str | Sequence[str] = (),
+        during: Period | None = None,
+    ) -> DataFrame:
+        """Read a table, or have the database send only the rows `during` a period.
+
+        The read is parallel if `split_on` names integer columns. Rows are dealt to the connections
+        by the remainders of those, so that no outlying id unbalances them, and with two columns
+        no single hot id either.
+        """
+        return self._read(table_name(table), schema, split_on, during)
 
-    def read_query(self, query: str, schema: StructType, split_on: str | None = None) -> DataFrame:
-        """Read the result of a SELECT; in parallel if `split_on` names an integer column."""
-        return self._read(f"({query}) selected", schema, split_on)
+    def read_query(
+        self, query: str, schema: StructType, split_on: str | Sequence[str] = ()
+    ) -> DataFrame:
+        """Read the result of a SELECT, in parallel as described for `read`."""
+        return self._read(f"({query}) selected", schema, split_on, None)
 
     def write(self, rows: DataFrame, table: str, mode: str = "append") -> None:
         """Create `table` from `rows`, or `append` to or `replace` its rows under one commit."""
+        self.write_together({table: rows}, mode)
+
+    def write_together(self, tables: Mapping[str, DataFrame], mode: str = "append") -> None:
+        """`write` several tables under the same commit."""
         if mode not in ("append", "replace"):
             raise ValueError(f"mode must be 'append' or 'replace', got {mode!r}")
-        if not self.exists(table):
-            self._load(rows, table)
-            return
-        columns = self.quoted_columns(table)
-        if missing := [name for name in rows.columns if name.lower() not in columns]:
-            raise SchemaError(f"{table} has no column {', '.join(missing)}")
-        into = ", ".join(columns[name.lower()] for name in rows.columns)
-        clear = [f"DELETE FROM {table}"] if mode == "replace" else []
-        with self.staged(rows) as staging:
-            self.execute(*clear, f"INSERT INTO {table} ({into}) SELECT * FROM {staging}")
+        with ExitStack() as stagings, ExitStack() as on_failure:
+            statements = []
+            for table, rows in tables.items():
+                if not self.exists(table):
+                    self._create(table, rows.schema)
+                    on_failure.callback(self.execute, f"DROP TABLE {table}")
+                columns = self.quoted_columns(table)
+                if missing := [name for name in rows.columns if name.lower() not in columns]:
+                    raise SchemaError(f"{table} has no column {', '.join(missing)}")
+                staging, values = stagings.enter_context(self.staged(rows))
+                into, selected = ", ".join(map(columns.get, values)), ", ".join(values.values())
+                if mode == "replace":
+                    statements.append(f"DELETE FROM {table}")
+                statements.append(f"INSERT INTO {table} ({into}) SELECT {selected} FROM {staging} s")
+            self.execute(*statements)
+            on_failure.pop_all()
 
     @contextmanager
-    def staged(self, rows: DataFrame) -> Iterator[str]:
+    def staged(self, rows: DataFrame) -> Iterator[tuple[str, dict[str, str]]]:
         """Hold `rows` in a table of their own for the duration of the block.
 
         Spark commits each partition separately. Staging turns a parallel write into something
-        that one transaction can apply.
+        that one transaction can apply. Yields the table's name and, for statements that call it
+        `s`, the SQL for each column's value.
         """
-        staging = unique_name("staging")
-        self._load(rows, staging)
+        staging, times = unique_name("staging"), _time_columns(rows.schema)
+        self._load(rows.withColumns({name: F.col(name).cast("string") for name in times}), staging)
         try:
-            yield staging
+            values = {name: f"s.{quoted}" for name, quoted in self.quoted_columns(staging).items()}
+            yield staging, values | {t: self.dialect.text_as_time.format(values[t]) for t in times}
         finally:
             self.execute(f"DROP TABLE {staging}")
 
@@ -153,46 +186,53 @@ class Database:
             quote = connection.getMetaData().getIdentifierQuoteString()
             header = cursor.executeQuery(f"SELECT * FROM {source} WHERE 1 = 0").getMetaData()
             names = [header.getColumnLabel(index + 1) for index in range(header.getColumnCount())]
-        return {name.lower(): quote + name.replace(quote, quote * 2) + quote for name in names}
+        return {name.lower(): _quoted(name, quote) for name in names}
 
     def _connect(self) -> closing[JavaObject]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
+        jvm = self.spark._jvm
+        if driver_class := self._options.get("driver"):
+            # A driver from --jars is hidden from `DriverManager` until Spark registers it.
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(driver_class)
+        properties = jvm.java.util.Properties()
         for key, value in self._options.items():
             properties.setProperty(key, value)
-        return closing(java.sql.DriverManager.getConnection(self._url, properties))
-
-    def _reader(self, source: str) -> DataFrameReader:
-        options = {"fetchsize": "10000", **self._options, "preferTimestampNTZ": "false"}
-        return self.spark.read.format("jdbc").options(url=self._url, dbtable=source, **options)
-
-    def _read(self, source: str, schema: StructType, split_on: str | None) -> DataFrame:
-        reader = self._reader(source)
-        if split_on:
-            column = self._describe(source)[split_on]
-            span = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {source}) span"
-            lowest, highest = self._reader(span).load().first()
-            if lowest is not None:
-                # The outer ranges are open and the first takes the nulls, so no row is missed.
-                reader = reader.options(
-                    partitionColumn=split_on,
-                    lowerBound=int(lowest),
-                    upperBound=int(highest),
-                    numPartitions=self.connections,
-                )
-        declared = [F.col(field.name).cast(field.dataType).alias(field.name) for field in schema]
-        return self._convert(reader.load(), "timestamp", wall_clock_in_zone).select(declared)
+        return closing(jvm.java.sql.DriverManager.getConnection(self._url, properties))
 
-    def _convert(
-        self, rows: DataFrame, time_type: str, convert: Callable[[Column, str], Column]
+    def _select(self, query: str, shares: list[str] | None = None) -> DataFrame:
+        options = {"fetchsize": "10000", **self._options}
+        return self.spark.read.jdbc(self._url, f"({query}) q", predicates=shares, properties=options)
+
+    def _read(
+        self, source: str, schema: StructType, split_on: str | Sequence[str], during: Period | None
     ) -> DataFrame:
-        """Translate times for JDBC, which passes them as instants in the zone of the JVM.
+        quoted, times = self._describe(source), _time_columns(schema)
+        if missing := [name for name in schema.names if name.lower() not in quoted]:
+            raise SchemaError(f"{source} has no column {', '.join(missing)}")
+        as_text = f"{self.dialect.time_as_text} AS {{0}}"
+        sent = quoted | {name: as_text.format(quoted[name]) for name in times}
+        query = f"SELECT {', '.join(sent[name.lower()] for name in schema.names)} FROM {source}"
+        if during:
+            query += f" WHERE {self._within(quoted[during[0]], *during[1:])}"
+
+        keys = [split_on] if isinstance(split_on, str) else split_on
+        mixed = " + ".join(f"ABS(MOD(COALESCE({quoted[key]}, 0), {_SPLIT_PRIME}))" for key in keys)
+        shares = [f"MOD({mixed}, {self.connections}) = {n}" for n in range(self.connections)]
+        declared = [F.col(field.name).cast(field.dataType).alias(field.name) for field in schema]
+        return self._select(query, shares if keys else None).select(declared)
 
-        Spark takes that zone to be UTC, which anywhere else would shift the stored times.
-        """
-        zone = self.spark._jvm.java.time.ZoneId.systemDefault().toString()
-        times = [name for name, data_type in rows.dtypes if data_type == time_type]
-        return rows.withColumns({name: convert(F.col(name), zone) for name in times})
+    def _within(self, column: str, begin: Moment | None, end: Moment | None) -> str:
+        bounds = [
+            f"{column} {comparison} " + self.dialect.text_as_time.format(f"'{as_time(bound)}'")
+            for comparison, bound in ((">=", begin), ("<", end))
+            if bound is not None
+        ]
+        return " AND ".join([f"{column} IS NOT NULL", *bounds])
+
+    def _create(self, table: str, schema: StructType) -> None:
+        with self._connect() as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+        columns = [f"{_quoted(f.name, quote)} {self.dialect.column_type(f.dataType)}" for f in schema]
+        self.execute(f"CREATE TABLE {table_name(table)} ({', '.join(columns)})")
 
     def _load(self, rows: DataFrame, new_table: str) -> None:
         """Create a table holding each row exactly once, or leave no table behind.
@@ -203,8 +243,7 @@ class Database:
         rows, expected = materialize_and_measure(
             rows.repartition(self.connections), rows=F.count("*")
         )
-        self._insert(rows.limit(0), new_table, "errorifexists")
-        rows = self._convert(rows, "timestamp_ntz", instant_in_zone)
+        self._create(new_table, rows.schema)
         try:
             for _ in range(LOAD_ATTEMPTS):
                 self._insert(rows, new_table, "append")
@@ -216,14 +255,15 @@ class Database:
         except BaseException:
             self.execute(f"DROP TABLE {new_table}")
             raise
+        finally:
+            release(rows)
 
     def _insert(self, rows: DataFrame, table: str, mode: str) -> None:
         options = {"batchsize": "10000", **self._options, "numPartitions": str(self.connections)}
         rows.write.jdbc(self._url, table, mode, options)
 
     def _count(self, table: str) -> int:
-        query = f"(SELECT COUNT(*) AS total FROM {table}) counted"
-        return int(self._reader(query).load().first()[0])
+        return int(self._select(f"SELECT COUNT(*) AS total FROM {table}").first()[0])
 
 
 @contextmanager
@@ -256,18 +296,18 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
 @contextmanager
 def trial_tables(
-    spark: SparkSession, stems: Sequence[str]
+    spark: SparkSession, stems: Sequence[str], prefix: str = SETTING_PREFIX
 ) -> Iterator[tuple[Database, dict[str, str]]]:
     """A database, and for each stem a new table name whose table is dropped after the block.
 
     The database is the one in the session's settings, or an embedded one if they name none.
     """
     names = {stem: unique_name(stem) for stem in stems}
-    if spark.conf.get(f"{SETTING_PREFIX}url", None) is None:
+    if spark.conf.get(f"{prefix}url", None) is None:
         with embedded_database(spark) as database:
             yield database, names
         return
-    database = Database.from_settings(spark)
+    database = Database.from_settings(spark, prefix)
     try:
         yield database, names
     finally:
@@ -275,6 +315,14 @@ def trial_tables(
             database.execute(f"DROP TABLE {name}")
 
 
+def _quoted(name: str, quote: str) -> str:
+    return quote + name.replace(quote, quote * 2) + quote
+
+
+def _time_columns(schema: StructType) -> list[str]:
+    return [field.name.lower() for field in schema if field.dataType == TIME]
+
+
 def _sql_state(error: Py4JJavaError) -> str:
     cause = error.java_exception
     return (cause.getSQLState() or "") if "getSQLState" in dir(cause) else ""

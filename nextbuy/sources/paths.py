@@ -45,6 +45,14 @@ class SharedPath:
         finally:
             stream.close()
 
+    def starts_with(self, prefix: bytes) -> bool:
+        """Whether a file of any size begins with these bytes."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readNBytes(len(prefix))) == prefix
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file; an existing one is an error."""
         stream = self._files.create(self._path, False)
@@ -60,3 +68,15 @@ class SharedPath:
         self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
+
+    def make_temporary_folder(self) -> None:
+        """Create a new folder that is removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove a folder. Callers pass only folders that they created in this run."""
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)

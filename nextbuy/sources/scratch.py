@@ -9,6 +9,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from nextbuy.session import session_setting
+from nextbuy.sources.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,9 +30,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     """An unused location under the shared folder, which lasts until the application ends."""
     application = spark.conf.get("spark.app.id")
     location = f"{shared_folder(spark)}/nextbuy-{application}/{label}-{uuid.uuid4().hex}"
-    files, own_folder = _open(spark, location)
-    files.mkdirs(own_folder)
-    files.deleteOnExit(own_folder)
+    SharedPath(spark, location).make_temporary_folder()
     return f"{location}/{label}"
 
 
@@ -69,7 +68,7 @@ def release(*tables: DataFrame) -> None:
     """
     for table in tables:
         if own_folder := _own_folders.pop(table, None):
-            _remove(table.sparkSession, own_folder)
+            SharedPath(table.sparkSession, own_folder).remove()
 
 
 @contextmanager
@@ -85,15 +84,4 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
     finally:
         _written_in_scope.reset(token)
         for own_folder in written:
-            _remove(spark, own_folder)
-
-
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    files, path = _open(spark, own_folder)
-    files.cancelDeleteOnExit(path)
-    files.delete(path, True)
-
-
-def _open(spark: SparkSession, location: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+            SharedPath(spark, own_folder).remove()

@@ -57,15 +57,15 @@ class Shop:
     def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """Read a table as a stream of the files that arrive in it.
 
-        Of stored tables only the log can be followed. Its stream delivers rewritten rows again and
-        never takes any back, which the streams that read the log tolerate.
+        Of stored tables only the log can be followed. Its files include unfinished and replaced
+        runs, so its stream announces commits instead of rows; see `streaming.log_news`.
         """
         location, reader = self.location(name), self.spark.readStream.schema(schemas.TABLES[name])
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-        if StoredTable(self.spark, location).exists:
+        if (stored := StoredTable(self.spark, location)).exists:
             if name != "candidate_log":
                 raise ValueError(f"{name} must be plain Parquet to be read as a stream")
-            return reader.option("recursiveFileLookup", True).parquet(location)
+            return stored.commits()
         # A file stream takes a single file only in the form of a pattern; folders match it too.
         parent, slash, leaf = location.rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{leaf}}}")
@@ -79,10 +79,13 @@ class Shop:
 
     def purchases(self, begin: Moment | None = None, end: Moment | None = None) -> DataFrame:
         """The eligible purchase lines: all of them, or those of orders placed in `[begin, end)`."""
-        orders = self.table("shop_orders")
         if begin is None and end is None:
-            return self._purchases(orders, self.table("order_lines"))
-        return self.purchases_of(orders.where(within("createdate", begin, end)))
+            return self._purchases(self.table("shop_orders"), self.table("order_lines"))
+        return self.purchases_of(self.orders_placed(begin, end))
+
+    def orders_placed(self, begin: Moment | None, end: Moment | None) -> DataFrame:
+        """The order headers with a time in `[begin, end)`."""
+        return self.table("shop_orders").where(within("createdate", begin, end))
 
     def purchases_of(self, orders: DataFrame) -> DataFrame:
         """The eligible purchase lines of some order headers, such as one day's.

@@ -9,6 +9,9 @@ which now make up the table:
 
 A job that stops before that file appears has changed nothing. Old folders are left in place for
 readers that still use them; `superseded_folders` lists them for a retention policy.
+
+A job that changes few keys of a large table `amend`s it: only those keys' rows are written, and
+they hide the older ones until the table is next rewritten.
 """
 
 import json
@@ -16,19 +19,28 @@ import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nextbuy.operators.skew import matching, newest_rows, not_matching
 from nextbuy.schemas import require_columns
 from nextbuy.sources.paths import SharedPath
+from nextbuy.sources.pruning import near_values
+
+# After this many small writes, they are merged so that reading stays quick.
+WRITES_BEFORE_MERGING = 24
+COMMITTED_TO = "committed_to"
 
 _VERSIONS = "_versions"
 _PARTITION = "part"
 _UNPARTITIONED = "all"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+_written_by_this_run: set[str] = set()
+
 logger = logging.getLogger(__name__)
 
 
@@ -63,6 +75,8 @@ class StoredTable:
         self.version = 0
         self.notes: dict = {}
         self._folders: dict[str, list[str]] = {}
+        self._keys: list[str] = []
+        self._amendments: list[str] = []
         if self.root.is_folder() and (versions := (self.root / _VERSIONS).children()):
             self._adopt(json.loads((self.root / f"{_VERSIONS}/{versions[-1]}").read_text()))
             if schema is not None:
@@ -78,6 +92,11 @@ class StoredTable:
         """The names of the stored partitions."""
         return sorted(self._folders)
 
+    @property
+    def folders(self) -> list[str]:
+        """The data folders that make up this version; `read_folders` reads some of them."""
+        return [*(folder for own in self._folders.values() for folder in own), *self._amendments]
+
     def partitions_written_more_than(self, times: int) -> list[str]:
         """The partitions whose rows are scattered over more than `times` separate writes."""
         return [name for name, folders in self._folders.items() if len(folders) > times]
@@ -102,7 +121,27 @@ class StoredTable:
         if self.schema is None:
             raise FileNotFoundError(f"no stored table at {self.root}")
         names = self._folders if partitions is None else set(partitions)
-        return self._scan(folder for name in names for folder in self._folders.get(name, ()))
+        rows = self.read_folders(folder for name in names for folder in self._folders.get(name, ()))
+        return self._amended(rows, F.lit(True)) if names else rows
+
+    def look_up(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose `keys` occur in `wanted`. A few keys read little of a sorted table."""
+        if not self.exists:
+            return self.read()
+        near = near_values(wanted, keys[0])
+        base = self.read_folders(set(self.folders) - set(self._amendments)).where(near)
+        return matching(self._amended(base, near), wanted, keys)
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some data folders, whether or not they are current."""
+        paths = [f"{self.root}/data/{folder}" for folder in sorted(folders)]
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else _no_rows(self.spark, self.schema)
+
+    def commits(self) -> DataFrame:
+        """A stream with a row for each commit, whose `COMMITTED_TO` holds the table's location."""
+        versions = self.spark.readStream.text(f"{self.root}/{_VERSIONS}/[0-9]*.json")
+        return versions.select(F.lit(str(self.root)).alias(COMMITTED_TO))
 
     def append(
         self,
@@ -116,9 +155,11 @@ class StoredTable:
         `regroup` first shuffles each partition's rows together, to avoid small files. Turn it off
         when they all fall in one partition anyway.
         """
+        if self._amendments:
+            self.replace(self.read())
         written = self._write(rows, order_by, regroup)
         self._commit(self._folders, written, notes)
-        return self._scan(written.values())
+        return self.read_folders(written.values())
 
     def replace(
         self,
@@ -126,6 +167,7 @@ class StoredTable:
         partitions: Iterable[str] | None = None,
         notes: Mapping | None = None,
         regroup: bool = True,
+        order_by: Sequence[str] = (),
     ) -> None:
         """Put `rows` in place of the whole table or of some partitions, even if `rows` is empty.
 
@@ -134,18 +176,56 @@ class StoredTable:
         """
         dropped = set(self._folders if partitions is None else partitions)
         kept = {name: folders for name, folders in self._folders.items() if name not in dropped}
-        self._commit(kept, self._write(rows, (), regroup), notes)
+        if kept and self._amendments:
+            self.append(rows, notes, order_by, regroup)
+        else:
+            self._commit(kept, self._write(rows, order_by, regroup), notes)
+
+    def amend(self, rows: DataFrame, keys: Sequence[str], notes: Mapping | None = None) -> None:
+        """Make `rows` all the rows of their keys, in a table without a layout.
+
+        Customers and products have no locality, so replacing partitions would touch them all.
+        The first amendment, and one in many after it, rewrites the table in key order instead.
+        """
+        if self.layout:
+            raise ValueError(f"{self.root} is partitioned; replace its partitions instead")
+        if self._keys == list(keys) and len(self._amendments) < WRITES_BEFORE_MERGING:
+            (folder,) = self._write(rows.sortWithinPartitions(*keys), (), False).values()
+            self._commit(self._folders, {}, notes, keys, [*self._amendments, folder])
+            return
+        if self.exists:
+            rows = not_matching(self.read(), rows, keys).union(rows.select(self.schema.names))
+        self._commit({}, self._write(rows, keys, False), notes, keys, [])
 
     def superseded_folders(self) -> list[str]:
         """Data folders that this version does not use: replaced rows and unfinished writes."""
-        used = {path.split("/")[0] for folders in self._folders.values() for path in folders}
-        data = self.root / "data"
-        return [f"{data}/{name}" for name in data.children() if name not in used]
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.root}/data/{folder}" for folder in sorted(folders)]
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*paths) if paths else _no_rows(self.spark, self.schema)
+        used, data, superseded = set(self.folders), self.root / "data", []
+        partly_used = {path.split("/")[0] for path in used}
+        for write in sorted(set(data.children()) - used):
+            if write in partly_used:
+                parts = {f"{write}/{part}" for part in (data / write).children()}
+                superseded += sorted(parts - used)
+            else:
+                superseded.append(write)
+        return [f"{data}/{folder}" for folder in superseded]
+
+    def remove_own_superseded(self) -> None:
+        """Remove those of the `superseded_folders` that this very process wrote, and no others."""
+        for folder in self.superseded_folders():
+            if not _written_by_this_run.isdisjoint([folder, folder.rpartition("/")[0]]):
+                SharedPath(self.spark, folder).remove()
+
+    def _amended(self, rows: DataFrame, condition: Column) -> DataFrame:
+        if not self._amendments:
+            return rows
+        revisions = [
+            self.read_folders([folder]).where(condition).withColumn("_revision", F.lit(number))
+            for number, folder in enumerate(self._amendments)
+        ]
+        changes = newest = reduce(DataFrame.union, revisions)
+        if len(revisions) > 1:
+            newest = newest_rows(changes, self._keys, "_revision")
+        return not_matching(rows, changes, self._keys).union(newest.drop("_revision"))
 
     def _write(self, rows: DataFrame, order_by: Sequence[str], regroup: bool) -> dict[str, str]:
         """Write into a new folder and return the folder of each partition written."""
@@ -159,20 +239,28 @@ class StoredTable:
             rows = rows.withColumn(_PARTITION, F.expr(self.layout))
         if order_by:
             order = [*partition_by, *order_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            # The hash lets a hot key span several files.
+            rows = rows.repartitionByRange(*order, F.xxhash64(*rows.columns))
+            rows = rows.sortWithinPartitions(*order)
         elif partition_by and regroup:
             # Rebalancing gathers small partitions into few files and splits large ones.
             rows = rows.hint("rebalance", _PARTITION)
 
         name = uuid.uuid4().hex
         folder = self.root / f"data/{name}"
+        _written_by_this_run.add(str(folder))
         rows.write.partitionBy(*partition_by).parquet(str(folder))
         if not partition_by:
             return {_UNPARTITIONED: name}
         return {child.split("=", 1)[1]: f"{name}/{child}" for child in folder.children()}
 
     def _commit(
-        self, kept: Mapping[str, list[str]], written: Mapping[str, str], notes: Mapping | None
+        self,
+        kept: Mapping[str, list[str]],
+        written: Mapping[str, str],
+        notes: Mapping | None,
+        keys: Sequence[str] = (),
+        amendments: Sequence[str] = (),
     ) -> None:
         grown = {name: [*kept.get(name, ()), folder] for name, folder in written.items()}
         record = {
@@ -181,6 +269,8 @@ class StoredTable:
             "layout": self.layout,
             "notes": {**self.notes, **(notes or {})},
             "folders": {**kept, **grown},
+            "keys": list(keys),
+            "amendments": list(amendments),
         }
         draft = self.root / f"{_VERSIONS}/_{uuid.uuid4().hex}"
         draft.write_text(json.dumps(record))
@@ -197,6 +287,17 @@ class StoredTable:
         self.layout = record["layout"]
         self.notes = record["notes"]
         self._folders = record["folders"]
+        self._keys, self._amendments = record.get("keys", []), record.get("amendments", [])
+
+
+def open_existing(
+    spark: SparkSession, location: str, schema: StructType | None = None
+) -> StoredTable:
+    """The stored table at `location`. Unlike `StoredTable`, it fails on a mistyped location."""
+    table = StoredTable(spark, location, schema)
+    if not table.exists:
+        raise FileNotFoundError(f"no stored table at {location}; create it first")
+    return table
 
 
 def store(rows: DataFrame, location: str, layout: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from nextbuy.session import runs_in_one_process
@@ -14,10 +14,12 @@ _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class Stream(ABC):
-    """A stream whose saved progress, state and result all lie under one `location`.
+class TableStream(ABC):
+    """A stream that applies each micro-batch to stored tables.
 
-    Creating the same stream on the same location again resumes it.
+    Its progress, state and result all lie under one `location`, and creating the same stream there
+    again resumes it. After a stop Spark replays the unfinished micro-batch. Each step of `apply`
+    therefore either gives the same result twice or is guarded by `holds_batch`.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -33,39 +35,14 @@ class Stream(ABC):
         if not (runs_in_one_process(self.spark) or self.spark.conf.get(_STATE_STORE_SETTING, None)):
             self.spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(*sources).option("checkpointLocation", f"{self.location}/progress")
-        return writer.trigger(**trigger).start()
+        writer = self.changes(*sources).writeStream.foreachBatch(self._process).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.location}/progress").start()
 
     def catch_up(self, *sources: DataFrame) -> DataFrame:
         """Process everything that has arrived, then stop and return the result."""
         self.start(*sources).awaitTermination()
         return self.result()
 
-    @abstractmethod
-    def writer(self, *sources: DataFrame) -> DataStreamWriter:
-        """The streaming plan and its sink."""
-
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The maintained table as it is now."""
-
-
-class TableStream(Stream):
-    """A stream that applies each micro-batch to stored tables.
-
-    After a stop Spark replays the unfinished micro-batch. Each step of `apply` therefore either
-    gives the same result twice or is guarded by `holds_batch`.
-    """
-
-    output_mode = "append"
-
-    def writer(self, *sources: DataFrame) -> DataStreamWriter:
-        def process(batch: DataFrame, batch_id: int) -> None:
-            with temporary_results(self.spark):
-                self.apply(self.land(batch), batch_id)
-
-        return self.changes(*sources).writeStream.outputMode(self.output_mode).foreachBatch(process)
-
     def land(self, batch: DataFrame) -> DataFrame:
         """Evaluate a micro-batch once and hand it to the main session, which plans adaptively."""
         return materialize(batch, self.spark)
@@ -81,3 +58,11 @@ class TableStream(Stream):
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one micro-batch."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The maintained table as it is now."""
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_results(self.spark):
+            self.apply(self.land(batch), batch_id)

@@ -1,10 +1,8 @@
 """Detects, from the log and order streams, when a suggested product is bought."""
 
-from collections.abc import Iterable
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 
+from nextbuy.functions.times import shifted_days
 from nextbuy.operators.baskets import basket_items
 from nextbuy.operators.conversions import SUGGESTION, conversions, suggestions
 from nextbuy.operators.purchases import identified
@@ -14,6 +12,7 @@ from nextbuy.sources.scratch import materialize
 from nextbuy.sources.shop import Shop
 from nextbuy.sources.stored import StoredTable, by_day
 from nextbuy.streaming.base import TableStream
+from nextbuy.streaming.log_news import announces_commits, log_news
 from nextbuy.streaming.state import append_once
 
 _SUGGESTIONS = columns(cuscode=ID, updatedate=TIME, nextproductid=ID)
@@ -27,7 +26,8 @@ class LogAndOrdersToConversions(TableStream):
 
     No row is ever too late, so a join in the state store would have to hold the whole log. Both
     sides are kept as tables by day instead. A micro-batch opens only the days within reach of its
-    rows, and recomputes only its own customer and product pairs.
+    rows, and recomputes only its own customer and product pairs. Only when a stored log loses rows
+    is everything recomputed.
     """
 
     def __init__(self, shop: Shop, location: str, days: int = 7):
@@ -36,36 +36,47 @@ class LogAndOrdersToConversions(TableStream):
         self.days = days
 
     def changes(self, log: DataFrame, orders: DataFrame) -> DataFrame:
-        suggested = log.select(*SUGGESTION).dropna()
+        suggested = log if announces_commits(log) else log.select(*SUGGESTION).dropna()
         return suggested.unionByName(identified(orders), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         suggested = self.open("suggestions", _SUGGESTIONS, by_day("updatedate"))
         bought = self.open("purchases", BASKET_ITEMS, by_day("createdate"))
-        log_rows, orders = batch.where("updatedate is not null"), batch.where("updatedate is null")
+        orders = batch.where("createdate is not null")
         new_purchases = materialize(basket_items(self.shop.purchases_of(orders)))
-        append_once(suggested, suggestions(log_rows), batch_id)
         append_once(bought, new_purchases, batch_id)
+        self._take_in(suggested, batch, batch_id)
 
+        table = self._conversions()
+        if (news := log_news(batch, table.notes)).rewritten:
+            everything = conversions(suggested.read(), bought.read(), self.days)
+            table.replace(everything, notes=suggested.notes)
+            return
+        log_rows = suggested.read([]) if news.added is None else suggestions(news.added)
         run_days = set(suggested.partitions_of(log_rows))
-        run_days |= _shifted(bought.partitions_of(new_purchases), range(-self.days, 1))
+        run_days |= shifted_days(bought.partitions_of(new_purchases), range(-self.days, 1))
         run_days &= set(suggested.days("updatedate", None, None))
-        order_days = _shifted(run_days, range(self.days + 1))
+        order_days = shifted_days(run_days, range(self.days + 1))
 
         pair, bought_pair = ["cuscode", "nextproductid"], ["cuscode", "wareskucode"]
         touched = log_rows.select(pair).union(new_purchases.select(bought_pair))
         relevant = matching(bought.read(order_days), touched.toDF(*bought_pair), bought_pair)
         fresh = conversions(suggested.read(run_days), relevant, self.days)
-        table = self._conversions()
         untouched = not_matching(table.read(run_days), touched, pair)
-        table.replace(untouched.unionByName(fresh), run_days)
+        table.replace(untouched.unionByName(fresh), run_days, suggested.notes)
 
     def result(self) -> DataFrame:
         return self._conversions().read()
 
+    def _take_in(self, suggested: StoredTable, batch: DataFrame, batch_id: int) -> None:
+        """Bring the copy of the log's suggestions up to date."""
+        news = log_news(batch, suggested.notes)
+        if news.rewritten:
+            suggested.replace(suggestions(news.rewritten.read()), notes=news.notes)
+        elif news.notes:
+            suggested.append(suggestions(news.added), news.notes)
+        elif news.added is not None:
+            append_once(suggested, suggestions(news.added), batch_id)
+
     def _conversions(self) -> StoredTable:
         return self.open("conversions", _CONVERSIONS, by_day("updatedate"))
-
-
-def _shifted(days: Iterable[str], offsets: range) -> set[str]:
-    return {str(date.fromisoformat(day) + timedelta(offset)) for day in days for offset in offsets}

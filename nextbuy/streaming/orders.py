@@ -1,8 +1,9 @@
 """Streams that turn arriving orders into purchases, candidates and lists."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from nextbuy.functions.times import day_after
 from nextbuy.operators.candidates import ranking_neighbours
@@ -18,37 +19,49 @@ from nextbuy.operators.skew import (
 )
 from nextbuy.rules import Ranking
 from nextbuy.schemas import DAY, ID, PURCHASES, SCORE, TIME, columns
+from nextbuy.session import shuffle_partitions
 from nextbuy.sources.scratch import materialize
 from nextbuy.sources.shop import Shop
 from nextbuy.sources.stored import StoredTable, by_day
-from nextbuy.streaming.base import Stream, TableStream
+from nextbuy.streaming.base import TableStream
 from nextbuy.streaming.shortlists import SHORTLISTS, merge_shortlists
-from nextbuy.streaming.state import KeyedState
+from nextbuy.streaming.state import batch_note, holds_batch
 
 _CANDIDATES = columns(cuscode=ID, run_day=DAY, createdate=TIME, nextproductid=ID, weight=SCORE)
 
 
-class OrdersAndLinesToPurchases(Stream):
+class OrdersAndLinesToPurchases(TableStream):
     """Joins a stream of order headers with a stream of lines and appends the purchases.
 
     Either side may be any amount late, so Spark keeps the eligible rows of both in its state
-    store. An order's lines are spread over `salts` state partitions, each with its header.
+    store. An order's lines are spread over `salts` state partitions, each with its header. That
+    trades the size of the state against a hot order's share of one task, so the default is the
+    square root of the task count. The first run fixes the number for the life of the state.
     """
 
-    def __init__(self, shop: Shop, location: str, salts: int = 4):
+    def __init__(self, shop: Shop, location: str, salts: int | None = None):
         super().__init__(shop.spark, location)
         self.shop = shop
-        self.salts = salts
+        table = self._purchases()
+        if not table.exists:
+            salts = salts or math.ceil(math.sqrt(shuffle_partitions(shop.spark)))
+            table.replace(table.read(), notes={"salts": salts})
+        self.salts = table.notes["salts"]
 
-    def writer(self, orders: DataFrame, lines: DataFrame) -> DataStreamWriter:
+    def changes(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
         headers = eligible_orders(orders, self.shop.eligibility)
-        ordered = salted_join(paid_lines(lines), headers, ["ordercode"], self.salts)
-        purchases = salted_join(ordered, self.shop.table("products"), ["wareskucode"], self.salts)
-        sink = purchases.select(PURCHASES.names).writeStream.format("parquet")
-        return sink.option("path", f"{self.location}/purchases")
+        return salted_join(paid_lines(lines), headers, ["ordercode"], self.salts)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        purchases = skew_join(batch, self.shop.table("products"), ["wareskucode"])
+        if not holds_batch(table := self._purchases(), batch_id):
+            table.append(purchases, batch_note(batch_id))
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(PURCHASES).parquet(f"{self.location}/purchases")
+        return self._purchases().read()
+
+    def _purchases(self) -> StoredTable:
+        return self.open("purchases", PURCHASES)
 
 
 class _CandidateStream(TableStream):
@@ -83,13 +96,14 @@ class OrdersToLists(_CandidateStream):
         scored = self.candidates(newest_rows(bought, ["cuscode"], "createdate"))
         scored, buyers = scored.withColumnsRenamed(names), bought.withColumnsRenamed(names)
         lists = self._lists()
-        lists.upsert(merge_shortlists(lists.read(buyers), scored, self.ranking.list_size))
+        merged = merge_shortlists(lists.look_up(buyers, ["user_id"]), scored, self.ranking.list_size)
+        lists.amend(materialize(merged), ["user_id"])
 
     def result(self) -> DataFrame:
         return self._lists().read().selectExpr("user_id", "recommends", "as_of as last_purchase")
 
-    def _lists(self) -> KeyedState:
-        return KeyedState(self.spark, f"{self.location}/lists", SHORTLISTS, ["user_id"])
+    def _lists(self) -> StoredTable:
+        return self.open("lists", SHORTLISTS)
 
 
 class OrdersToDailyCandidates(_CandidateStream):

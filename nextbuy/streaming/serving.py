@@ -1,34 +1,35 @@
-"""Streams that upsert into the serving table.
-
-Each micro-batch ranks only its own customers, but writes a whole new version of the serving table
-so that readers need no merging. That suits these sources, which deliver a few times a day.
-"""
+"""Streams that upsert into the serving table, reading and writing only the users concerned."""
 
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from nextbuy.functions.times import Moment
-from nextbuy.jobs.publishing import open_serving, upsert
-from nextbuy.operators.list_lines import last_line_per_user, rejected_lines, valid_lines
+from nextbuy.functions.times import Moment, day_of, wall_clock
+from nextbuy.jobs.publishing import open_serving
+from nextbuy.operators.list_lines import POSITION, last_line_per_user, rejected_lines, valid_lines
 from nextbuy.operators.ranking import weighted
+from nextbuy.operators.serving import merge_lists, put_back
 from nextbuy.operators.skew import matching
 from nextbuy.rules import Ranking
-from nextbuy.schemas import ID, REJECTED_LINES, TEXT, columns
+from nextbuy.schemas import COUNT, ID, REJECTED_LINES, TEXT, USER_RECS, columns
 from nextbuy.sources.list_files import number_lines
 from nextbuy.sources.scratch import materialize
 from nextbuy.sources.stored import StoredTable
 from nextbuy.streaming.base import TableStream
+from nextbuy.streaming.log_news import LogNews, announces_commits, log_news
 from nextbuy.streaming.shortlists import SHORTLISTS, merge_shortlists
-from nextbuy.streaming.state import KeyedState, append_once
+from nextbuy.streaming.state import append_once, batch_note, holds_batch
 
-_WINNING_LINES = columns(user_id=ID, recommends=TEXT, file_name=TEXT, line_id=ID)
+_USER = ["user_id"]
+_WINNING_LINES = columns(user_id=ID, recommends=TEXT, file_name=TEXT, written=COUNT, line_id=ID)
 
 
 class _ServingStream(TableStream):
-    """Publishes to the stored table at `serving_location`, stamping rows with `clock()`."""
+    """Publishes to the stored table at `serving_location`, stamping rows with `clock()`.
+
+    What the stream remembers about each user is committed last, so a stop only repeats work.
+    """
 
     def __init__(
         self,
@@ -43,36 +44,77 @@ class _ServingStream(TableStream):
         self.clock = clock
         self.ranking = ranking
 
-    def result(self) -> DataFrame:
-        return open_serving(self.spark, self.serving_location).read()
+    def serving(self) -> StoredTable:
+        """The serving table at its newest version."""
+        return open_serving(self.spark, self.serving_location)
 
-    def per_user(self, schema: StructType) -> KeyedState:
-        """What the stream remembers about each user."""
-        return KeyedState(self.spark, f"{self.location}/users", schema, ["user_id"])
+    def result(self) -> DataFrame:
+        return self.serving().read()
 
-    def publish(self, lists: DataFrame) -> None:
-        """Upsert one list per user."""
-        upsert(open_serving(self.spark, self.serving_location), lists, self.clock())
+    def publish(self, serving: StoredTable, their_rows: DataFrame, lists: DataFrame) -> None:
+        """Upsert one list per user, given the rows that these users have in `serving`."""
+        merged = merge_lists(their_rows, lists, wall_clock(self.clock()))
+        serving.amend(materialize(merged), _USER)
 
 
 class LogToServing(_ServingStream):
     """Follows the candidate log and republishes the customers that each micro-batch concerns.
 
-    A batch that arrives in pieces counts whole, and a late older batch changes nothing.
+    A batch that arrives in pieces counts whole, and a late older batch changes nothing. When a
+    stored log loses rows, the lists that rested on them are ranked again, and a customer with
+    nothing left gets back the rows that they had before the stream first served them.
     """
 
     def changes(self, log: DataFrame) -> DataFrame:
+        ranked_by = ("cuscode", "updatedate", "nextproductid", "tgoods", "producttotalorder")
+        return log if announces_commits(log) else log.select(*ranked_by)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        users = self.open("users", SHORTLISTS)
+        if holds_batch(users, batch_id) or (news := log_news(batch, users.notes)).added is None:
+            return
+        notes, scored = news.notes | batch_note(batch_id), self._scored(news.added)
+        if news.rewritten:
+            users.replace(self._rank_again(users.read(), scored, news, batch_id), notes=notes)
+            return
+        known = materialize(users.look_up(scored, _USER))
+        merged = merge_shortlists(known, scored, self.ranking.list_size)
+        lists = materialize(matching(merged, scored, ["user_id", "as_of"]))
+        self._serve(lists, known, batch_id)
+        users.amend(lists, _USER, notes)
+
+    def _rank_again(
+        self, known: DataFrame, added: DataFrame, news: LogNews, batch_id: int
+    ) -> DataFrame:
+        """Serve the users whom a rewrite concerns from the whole log; return all shortlists."""
+        days = news.lost_days()
+        undermined = known if days is None else known.where(day_of("as_of").isin(days))
+        concerned = materialize(undermined.select(_USER).union(added.select(_USER)).distinct())
+        scored = matching(self._scored(news.rewritten.read()), concerned, _USER)
+        lists = materialize(merge_shortlists(known.limit(0), scored, self.ranking.list_size))
+        self._serve(lists, known, batch_id)
+
+        if not (bereft := concerned.join(lists, _USER, "left_anti")).isEmpty():
+            # Users who were erased from the serving table meanwhile must not come back.
+            serving = self.serving()
+            still_served = matching(bereft, serving.read(), _USER)
+            serving.replace(put_back(serving.read(), self._originals().read(), still_served))
+        return known.join(concerned, _USER, "left_anti").unionByName(lists)
+
+    def _serve(self, lists: DataFrame, known: DataFrame, batch_id: int) -> None:
+        serving = self.serving()
+        their_rows = materialize(serving.look_up(lists, _USER))
+        append_once(self._originals(), their_rows.join(known, _USER, "left_anti"), batch_id)
+        self.publish(serving, their_rows, lists)
+
+    def _scored(self, log: DataFrame) -> DataFrame:
         usable = log.where("cuscode is not null and nextproductid is not null")
         return weighted(usable, self.ranking.full_support).selectExpr(
             "cuscode as user_id", "updatedate as as_of", "nextproductid", "weight"
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        state = self.per_user(SHORTLISTS)
-        merged = merge_shortlists(state.read(batch), batch, self.ranking.list_size)
-        news = materialize(matching(merged, batch, ["user_id", "as_of"]))
-        state.upsert(news)
-        self.publish(news)
+    def _originals(self) -> StoredTable:
+        return self.open("originals", USER_RECS)
 
 
 class ListFilesToServing(_ServingStream):
@@ -93,10 +135,12 @@ class ListFilesToServing(_ServingStream):
         return self.open("quarantine", REJECTED_LINES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        users, serving = self.open("users", _WINNING_LINES), self.serving()
+        if holds_batch(users, batch_id):
+            return
         append_once(self.quarantine(), rejected_lines(batch), batch_id)
-
-        arrived, state = valid_lines(batch), self.per_user(_WINNING_LINES)
-        winners = last_line_per_user(arrived.unionByName(state.read(arrived)))
-        news = materialize(matching(winners, arrived, ["user_id", "file_name", "line_id"]))
-        state.upsert(news)
-        self.publish(news)
+        arrived = valid_lines(batch)
+        winners = last_line_per_user(arrived.unionByName(users.look_up(arrived, _USER)))
+        lists = materialize(matching(winners, arrived, [*_USER, *POSITION]))
+        self.publish(serving, serving.look_up(lists, _USER), lists)
+        users.amend(lists, _USER, batch_note(batch_id))

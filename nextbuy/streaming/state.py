@@ -1,20 +1,13 @@
-"""Stream state kept in stored tables, where rows that never expire cost only storage."""
+"""Committing each micro-batch to a stored table exactly once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from nextbuy.operators.skew import matching, top_rows
-from nextbuy.schemas import COUNT, columns
+from nextbuy.sources import stored
 from nextbuy.sources.stored import StoredTable
 
-# After this many small appends, they are merged so that reading stays quick.
-APPENDS_BEFORE_MERGING = 24
-
 _BATCH_NOTE = "last_batch"
-_REVISION = "revision"
 
 
 def holds_batch(table: StoredTable, batch_id: int) -> bool:
@@ -27,46 +20,11 @@ def batch_note(batch_id: int) -> dict[str, int]:
     return {_BATCH_NOTE: batch_id}
 
 
-def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+def append_once(
+    table: StoredTable, rows: DataFrame, batch_id: int, order_by: Sequence[str] = ()
+) -> None:
     """Append a micro-batch's rows unless an earlier attempt already did."""
     if not holds_batch(table, batch_id):
-        table.append(rows, batch_note(batch_id))
-    if scattered := table.partitions_written_more_than(APPENDS_BEFORE_MERGING):
-        table.replace(table.read(scattered), scattered)
-
-
-class KeyedState:
-    """One row per key, where a micro-batch writes only the rows that it changes.
-
-    Customers and product pairs have no locality, so any sizeable micro-batch would touch every
-    partition of a table. Changes are appended as a new revision instead, and the newest one wins.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, keys: Sequence[str]):
-        self.keys, self.columns = list(keys), schema.names
-        revised = StructType([*schema, *columns(revision=COUNT)])
-        self.table = StoredTable(spark, location, revised, layout=_REVISION)
-
-    def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose keys occur in `wanted`."""
-
-        def rows_of(revisions: Sequence[str]) -> DataFrame:
-            rows = self.table.read(revisions)
-            return rows if wanted is None else matching(rows, wanted, self.keys)
-
-        revisions = sorted(self.table.partitions, key=int)
-        changes = top_rows(rows_of(revisions[1:]), self.keys, [F.desc(_REVISION)], 1)
-        return self._override(rows_of(revisions[:1]), changes)
-
-    def upsert(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Make `rows`, which hold each key once, the current rows of their keys."""
-        revision = F.lit(self.table.version).cast(COUNT)
-        if len(self.table.partitions) <= APPENDS_BEFORE_MERGING:
-            self.table.append(rows.withColumn(_REVISION, revision), notes, regroup=False)
-        else:
-            merged = self._override(self.read(), rows)
-            self.table.replace(merged.withColumn(_REVISION, revision), notes=notes, regroup=False)
-
-    def _override(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        kept = old.join(new, self.keys, "left_anti")
-        return kept.select(self.columns).union(new.select(self.columns))
+        table.append(rows, batch_note(batch_id), order_by)
+    if scattered := table.partitions_written_more_than(stored.WRITES_BEFORE_MERGING):
+        table.replace(table.read(scattered), scattered, order_by=order_by)

@@ -14,13 +14,15 @@ from nextbuy.operators.baskets import (
 )
 from nextbuy.operators.ordered import preceding_max
 from nextbuy.operators.purchases import identified
-from nextbuy.operators.skew import skew_join
+from nextbuy.operators.skew import newest_rows, not_matching, skew_join
 from nextbuy.schemas import BASKET_ITEMS, COUNT, ID, columns
-from nextbuy.sources.scratch import materialize
+from nextbuy.sources.scratch import materialize, materialize_and_measure
 from nextbuy.sources.shop import Shop
+from nextbuy.sources.stored import StoredTable
 from nextbuy.streaming.base import TableStream
-from nextbuy.streaming.state import KeyedState, append_once, batch_note, holds_batch
+from nextbuy.streaming.state import append_once, batch_note, holds_batch
 
+_CUSTOMER = ["cuscode"]
 _COUNTS = columns(wareskucode=ID, nextproductid=ID, frequency=COUNT)
 
 
@@ -36,26 +38,28 @@ class OrdersToTransitionCounts(TableStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(basket_items(self.shop.purchases_of(batch)))
-        baskets, counts = self.open("baskets", BASKET_ITEMS), self._counts()
+        history, latest = self.open("baskets", BASKET_ITEMS), self.open("latest", BASKET_ITEMS)
+        last_visits = materialize(latest.look_up(arrived, _CUSTOMER))
         # The counts commit first: their change is computed against the baskets before this batch.
-        if not holds_batch(counts.table, batch_id):
-            changes = materialize(count_changes(baskets.read(), arrived))
-            pairs = counts.read(changes).unionByName(changes).groupBy(*PAIR)
-            counts.upsert(pairs.agg(F.sum("frequency").alias("frequency")), batch_note(batch_id))
-        append_once(baskets, arrived, batch_id)
+        if not holds_batch(counts := self._counts(), batch_id):
+            changes = materialize(count_changes(_nearby(history, last_visits, arrived), arrived))
+            pairs = counts.look_up(changes, PAIR).unionByName(changes).groupBy(*PAIR)
+            counts.amend(pairs.agg(F.sum("frequency").alias("frequency")), PAIR, batch_note(batch_id))
+        append_once(history, arrived, batch_id, order_by=BASKET)
+        newest = newest_rows(last_visits.unionByName(arrived), _CUSTOMER, "createdate")
+        latest.amend(newest.distinct(), _CUSTOMER)
 
     def result(self) -> DataFrame:
         return self._counts().read().where("frequency > 0")
 
-    def _counts(self) -> KeyedState:
-        return KeyedState(self.spark, f"{self.location}/counts", _COUNTS, PAIR)
+    def _counts(self) -> StoredTable:
+        return self.open("counts", _COUNTS)
 
 
 def count_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The signed change in each pair's `frequency` when `arrived` items join the `stored` ones."""
     items = materialize(
-        _nearby(stored, arrived)
-        .withColumn("is_old", F.lit(True))
+        stored.withColumn("is_old", F.lit(True))
         .unionByName(arrived.withColumn("is_old", F.lit(False)))
         .groupBy(*BASKET, "wareskucode")
         .agg(F.bool_or("is_old").alias("is_old"))
@@ -78,11 +82,18 @@ def count_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return changes.where("frequency != 0")
 
 
-def _nearby(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Each arriving customer's stored items, from their last visit before the earliest arrival."""
+def _nearby(history: StoredTable, last_visits: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each arriving customer's stored items, from their last visit before the earliest arrival.
+
+    That is usually their last visit of all. The history is opened only for late orders.
+    """
     earliest = arrived.groupBy("cuscode").agg(F.min("createdate").alias("earliest"))
-    theirs = skew_join(stored, earliest, ["cuscode"])
+    late = skew_join(last_visits, earliest, _CUSTOMER).where("createdate >= earliest")
+    late, found = materialize_and_measure(late.select(earliest.columns).distinct(), rows=F.count("*"))
+    if not found["rows"]:
+        return last_visits
+    theirs = materialize(skew_join(history.look_up(late, _CUSTOMER), late, _CUSTOMER))
     last_before = F.max(F.when(F.col("createdate") < F.col("earliest"), F.col("createdate")))
-    start = F.coalesce(last_before, F.min("earliest"))
-    starts = theirs.groupBy("cuscode").agg(start.alias("start"))
-    return skew_join(stored, starts, ["cuscode"]).where("createdate >= start").drop("start")
+    starts = theirs.groupBy("cuscode").agg(F.coalesce(last_before, F.min("earliest")).alias("start"))
+    reopened = skew_join(theirs, starts, _CUSTOMER).where("createdate >= start")
+    return not_matching(last_visits, late, _CUSTOMER).union(reopened.select(last_visits.columns))

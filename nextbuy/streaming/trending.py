@@ -3,56 +3,61 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.operators.purchases import eligible_orders, order_contents
-from nextbuy.operators.skew import salted_join, top_rows
+from nextbuy.functions.times import day_of, shifted_days
+from nextbuy.operators.skew import matching, top_rows
 from nextbuy.schemas import CODE, COUNT, DAY, ID, columns
+from nextbuy.sources.pruning import near_values
 from nextbuy.sources.scratch import materialize
 from nextbuy.sources.shop import Shop
+from nextbuy.sources.stored import by_day
 from nextbuy.streaming.base import TableStream
+from nextbuy.streaming.state import append_once
 
+_SALES = columns(day=DAY, wareskucode=ID, ordercode=ID)
 _TRENDING = columns(window_start=DAY, list_position=CODE, wareskucode=ID, order_count=COUNT)
+_ENTRY = ["window_start", "wareskucode"]
 
 
 class OrdersToTrending(TableStream):
-    """Counts distinct orders per product and window in Spark's state store and ranks the counts.
+    """Counts distinct orders per product and window, and ranks the counts.
 
-    Counts only grow, so a window's new top is found among its old top and the counts that changed.
-    The order lines and the catalogue are taken as they are when the stream starts.
+    Sales are kept by day. A micro-batch recounts only its own products, from the days within reach
+    of its orders. Counts only grow, so a window's new top is among its old top and those counts.
+    The order lines and the catalogue are read afresh for each micro-batch.
     """
 
-    output_mode = "update"
-
-    def __init__(self, shop: Shop, location: str, days: int = 7, size: int = 30, salts: int = 4):
+    def __init__(self, shop: Shop, location: str, days: int = 7, size: int = 30):
         super().__init__(shop.spark, location)
         self.shop = shop
         self.days = days
         self.size = size
-        self.salts = salts
 
     def changes(self, orders: DataFrame) -> DataFrame:
-        lines, products = self.shop.table("order_lines"), self.shop.table("products")
-        contents = materialize(order_contents(lines, products))
-
-        headers = eligible_orders(orders, self.shop.eligibility).select("ordercode", "createdate")
-        window = F.window("createdate", f"{self.days} days", "1 day")
-        return (
-            salted_join(contents, headers, ["ordercode"], self.salts)
-            .select(window["start"].cast("date").alias("window_start"), "wareskucode", "ordercode")
-            .dropDuplicates()
-            .groupBy("window_start", "wareskucode")
-            .agg(F.count("*").alias("order_count"))
-        )
+        return orders.where("createdate is not null")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.open("trending", _TRENDING)
-        order = [F.desc("order_count"), "wareskucode"]
+        bought = self.shop.purchases_of(batch).withColumn("day", day_of("createdate"))
+        arrived = materialize(bought.select(_SALES.names).distinct())
+        sales = self.open("sales", _SALES, by_day("day"))
+        append_once(sales, arrived, batch_id, order_by=["wareskucode"])
+
+        reach = shifted_days(sales.partitions_of(arrived), range(1 - self.days, self.days))
+        nearby = self._in_windows(sales.read(reach).where(near_values(arrived, "wareskucode")))
+        concerned = matching(nearby, self._in_windows(arrived), _ENTRY)
+        counts = concerned.groupBy(_ENTRY).agg(F.count_distinct("ordercode").alias("order_count"))
+
+        table, order = self.open("trending", _TRENDING), [F.desc("order_count"), "wareskucode"]
         contenders = (
-            top_rows(batch, ["window_start"], order, self.size)
+            top_rows(counts, ["window_start"], order, self.size)
             .unionByName(table.read().drop("list_position"))
-            .groupBy("window_start", "wareskucode")
+            .groupBy(_ENTRY)
             .agg(F.max("order_count").alias("order_count"))
         )
         table.replace(top_rows(contenders, ["window_start"], order, self.size, "list_position"))
 
     def result(self) -> DataFrame:
         return self.open("trending", _TRENDING).read()
+
+    def _in_windows(self, sales: DataFrame) -> DataFrame:
+        starts = F.sequence(F.date_sub("day", self.days - 1), "day")
+        return sales.withColumn("window_start", F.explode(starts))

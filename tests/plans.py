@@ -1,10 +1,14 @@
-"""Looking at physical plans."""
+"""Looking at physical plans and at the work that they do."""
 
 import io
+import json
 import math
-from contextlib import redirect_stdout
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -20,3 +24,28 @@ def executed_plan(rows: DataFrame) -> str:
             skip_beyond = depth if is_detail else math.inf
             kept.append(line)
     return "\n".join(kept)
+
+
+@contextmanager
+def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Count the rows `read` from and `written` to files in the block, by an event log in `folder`."""
+    jvm, context, moved = spark._jvm, spark._jsc.sc(), Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    folder.mkdir()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "test", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield moved
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for file in folder.rglob("events_*"):
+        for event in map(json.loads, file.read_text().splitlines()):
+            if metrics := event.get("Task Metrics"):
+                moved["read"] += metrics["Input Metrics"]["Records Read"]
+                moved["written"] += metrics["Output Metrics"]["Records Written"]

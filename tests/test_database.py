@@ -1,15 +1,30 @@
 """Database reads and writes, against an embedded database that only this process sees."""
 
+import math
 from datetime import datetime
 from unittest.mock import patch
 
 import pytest
-
-from nextbuy.jobs.database import create_serving_table, publish_lists
-from nextbuy.schemas import ID, MONEY, TEXT, TIME, USER_RECS, columns
+from pyspark.sql import functions as F
+
+from nextbuy.jobs.candidate_log import batch_for
+from nextbuy.jobs.database import (
+    create_serving_table,
+    publish_lists,
+    replay_lists,
+    run_night,
+    write_neighbours,
+)
+from nextbuy.jobs.publishing import MalformedLineError
+from nextbuy.schemas import ID, MONEY, TABLES, TEXT, TIME, USER_RECS, columns
 from nextbuy.sources.database import SETTING_PREFIX, Database, embedded_database, trial_tables
-from tests.builders import failing, frame
+from nextbuy.sources.dialects import dialect_of
+from nextbuy.sources.stored import StoredTable
+from nextbuy.sources.warehouse import Warehouse
+from tests import worked_example as example
+from tests.builders import failing, frame, log_row
 from tests.compare import assert_same_rows
+from tests.plans import rows_moved
 
 THEN, NOW = datetime(2024, 1, 1), datetime(2024, 7, 1, 3)
 LISTS = columns(user_id=ID, recommends=TEXT)
@@ -44,6 +59,7 @@ def test_values_survive_a_parallel_write_and_read(spark, database):
 
 def test_the_database_holds_wall_clock_times_whatever_the_zone_of_the_jvm(spark, database):
     times = [("2024-06-01 12:00:00",), ("2024-10-27 00:30:00",), ("2024-10-27 02:30:00",)]
+    skipped = frame(spark, columns(at=TIME), [(datetime(2024, 3, 31, 2, 30, 5, 120),)])
     rows, zones = frame(spark, columns(at=TIME), times), spark._jvm.java.util.TimeZone
     usual = zones.getDefault()
     zones.setDefault(zones.getTimeZone("Europe/Berlin"))
@@ -52,6 +68,11 @@ def test_the_database_holds_wall_clock_times_whatever_the_zone_of_the_jvm(spark,
         as_text = 'SELECT substr(CAST("at" AS VARCHAR(30)), 1, 19) AS text FROM times'
         assert_same_rows(database.read_query(as_text, columns(text=TEXT)), times)
         assert_same_rows(database.read("times", rows.schema), rows)
+
+        database.write(skipped, "times", "replace")
+        hour = database.read_query('SELECT HOUR("at") AS id FROM times', IDS)
+        assert_same_rows(hour, [(2,)])
+        assert_same_rows(database.read("times", rows.schema), skipped)
     finally:
         zones.setDefault(usual)
 
@@ -108,3 +129,75 @@ def test_the_connection_comes_from_the_session_settings(spark, database, configu
         configured.write(spark.range(3), names["numbers"])
         assert configured.connections == 2 and database.exists(names["numbers"])
     assert table_names(database) == []
+
+
+def test_neither_an_outlying_nor_a_hot_id_unbalances_a_read(spark, database):
+    rows = [(2**62, 0), *((7 if n % 3 == 0 else 8 * n, n) for n in range(2400))]
+    schema = columns(id=ID, item=ID)
+    database.write(frame(spark, schema, rows), "lines")
+    shares = database.read("lines", schema, ["id", "item"]).groupBy(F.spark_partition_id()).count()
+    counts = [row["count"] for row in shares.collect()]
+    assert sum(counts) == len(rows) and max(counts) < 1.5 * len(rows) / database.connections
+
+
+@pytest.mark.parametrize(
+    ("url", "types"),
+    [
+        ("jdbc:oracle:thin:@host", ["NUMBER(19)", "CLOB", "DECIMAL(18,2)", "TIMESTAMP"]),
+        (
+            "jdbc:mysql://host",
+            ["BIGINT", "LONGTEXT CHARACTER SET utf8mb4", "DECIMAL(18,2)", "DATETIME(6)"],
+        ),
+    ],
+)
+def test_column_types_hold_every_value(url, types):
+    assert [dialect_of(url).column_type(kind) for kind in (ID, TEXT, MONEY, TIME)] == types
+
+
+def test_the_named_jdbc_class_is_loaded(spark, database):
+    with pytest.raises(Exception, match="ClassNotFoundException: example.Missing"):
+        Database(spark, database._url, {"driver": "example.Missing"}).exists("anything")
+
+
+def test_a_model_with_non_finite_scores_replaces_and_extends_a_clean_one(spark, database):
+    def write(score, mode):
+        model = frame(spark, TABLES["item_model"], [(1, 9, 9, 2, "", 1, score)])
+        return write_neighbours(database, "neighbours", model, mode).select("tgoods")
+
+    assert_same_rows(write(0.5, "replace"), [(0.5,)])
+    assert_same_rows(write(math.nan, "append"), [(0.5,), (math.nan,)])
+    assert_same_rows(write(-math.inf, "replace"), [(-math.inf,)])
+
+
+def test_list_files_are_replayed_whole_or_not_at_all(spark, database, tmp_path):
+    create_serving_table(database, "recs", frame(spark, USER_RECS, [(2, 1, "9", 0, THEN)]))
+    # The malformed line is made up for the test.
+    (tmp_path / "a.log").write_text("1\t4\nbroken\n01\t5\n2\t6\n")
+    arguments = database, "recs", str(tmp_path / "a.log"), str(tmp_path / "rejects"), NOW
+    with pytest.raises(MalformedLineError):
+        replay_lists(*arguments, strict=True)
+    assert_same_rows(database.read("recs", USER_RECS), [(2, 1, "9", 0, THEN)])
+    for _ in range(2):
+        assert_same_rows(replay_lists(*arguments), [(2, 1, "5", 0, NOW), (1, 2, "6", 1, NOW)])
+    rejects = StoredTable(spark, str(tmp_path / "rejects")).read()
+    assert_same_rows(rejects, [(2, "a.log", "broken", "bad_key")])
+
+
+def test_a_night_between_databases_survives_a_failed_publish(spark, database, make_shop, tmp_path):
+    shop = make_shop(**example.TABLES, candidate_log=[log_row(3, "2015-08-10", 5, 0.5)])
+    for name in ("shop_orders", "order_lines", "products", "item_model", "candidate_log"):
+        database.write(shop.table(name), name)
+    warehouse = Warehouse(spark, database=database)
+    with rows_moved(spark, tmp_path / "events") as moved:
+        assert len(warehouse.orders_placed("2015-08-11", "2015-08-12").collect()) == 1
+    assert moved["read"] == 1
+
+    with embedded_database(spark) as serving:
+        night = warehouse, example.RUN_TIME, "2015-08-11", "2015-08-12", str(tmp_path / "exports")
+        with pytest.raises(Exception, match="RECS"):
+            run_night(*night, serving, "recs", example.RANKING)
+        create_serving_table(serving, "recs", shop.table("user_recs"))
+        table = run_night(*night, serving, "recs", example.RANKING)
+        assert_same_rows(table, example.SERVING_AFTERWARDS)
+    batch = batch_for(shop, example.RUN_TIME, example.RANKING)
+    assert_same_rows(warehouse.table("candidate_log"), shop.table("candidate_log").union(batch))

@@ -4,10 +4,15 @@ import re
 
 import pytest
 
-from nextbuy.functions.times import day_range
+from nextbuy.functions.times import day_range, wall_clock
 from nextbuy.jobs.candidate_log import batch_for
+from nextbuy.operators.audits import missed_buyers
+from nextbuy.operators.graph import pagerank
 from nextbuy.operators.list_variants import lists_from_last_visit
+from nextbuy.operators.purchases import final_purchases
 from nextbuy.operators.ranking import recommend
+from nextbuy.operators.serving import merge_lists
+from nextbuy.sources import scratch
 from tests.plans import executed_plan
 
 
@@ -47,3 +52,41 @@ def test_one_days_purchases_bound_the_scan_of_the_lines(odd_shop):
 def test_lists_from_orders_never_read_product_names(odd_shop):
     plan = executed_plan(lists_from_last_visit(odd_shop.purchases(), odd_shop.table("item_model")))
     assert "warename" not in plan and "nextproductname" not in plan
+
+
+@pytest.mark.parametrize("operator", ["final_purchases", "missed_buyers", "merge_lists"])
+def test_large_inputs_are_evaluated_once(odd_shop, operator):
+    tallies = []
+
+    def tallied(rows):
+        tally = odd_shop.spark.sparkContext.accumulator(0)
+        tallies.append((tally, rows.count()))
+
+        def count(batches):
+            for batch in batches:
+                tally.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema)
+
+    purchases, log = odd_shop.purchases(), odd_shop.table("candidate_log")
+    if operator == "final_purchases":
+        result = final_purchases(tallied(purchases))
+    elif operator == "missed_buyers":
+        result = missed_buyers(tallied(purchases), tallied(log), odd_shop.table("item_model"))
+    else:
+        lists = tallied(recommend(log))
+        result = merge_lists(odd_shop.table("user_recs"), lists, wall_clock("2024-07-01"))
+    assert result.collect() and all(tally.value == rows for tally, rows in tallies)
+
+
+def test_iterations_hold_a_constant_number_of_scratch_tables(odd_shop, tmp_path, monkeypatch):
+    held = []
+
+    def folder_after_counting(spark):
+        held.append(len(list(tmp_path.glob("*/step-*"))))
+        return str(tmp_path)
+
+    monkeypatch.setattr(scratch, "shared_folder", folder_after_counting)
+    assert pagerank(odd_shop.table("item_model"), iterations=8).count() > 0
+    assert len(held) == 10 and max(held) == 3

@@ -1,19 +1,21 @@
 """Streams give the batch result whatever the arrival order, the cuts and the stops."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from nextbuy.jobs.candidate_log import generate
+from nextbuy.jobs.candidate_log import generate, open_log, rerun_day
 from nextbuy.jobs.maintenance import copy_table
+from nextbuy.jobs.publishing import create_serving
 from nextbuy.plans import streams
 from nextbuy.plans.scenario import PUBLISH_TIME
 from nextbuy.schemas import ID, TABLES, TEXT, columns
-from nextbuy.sources.list_files import stream_list_files
+from nextbuy.sources import stored
+from nextbuy.sources.list_files import stream_list_files, write_list_files
 from nextbuy.sources.shop import Shop
 from nextbuy.sources.stored import StoredTable
 from nextbuy.streaming import base, state
@@ -29,20 +31,21 @@ from nextbuy.streaming.trending import OrdersToTrending
 from tests import worked_example as example
 from tests.builders import arrow_table, frame, log_row
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.faults import stopping_at_commit
+from tests.faults import Stopped, stopping_at_commit
 from tests.odd_shop import odd_tables
+from tests.plans import rows_moved
 
 ORDERS, LINES, LOG = "shop_orders", "order_lines", "candidate_log"
 
 # Each stream with its sources, its commits per micro-batch and the SQL for its final result.
 CASES = {
-    LogToServing: ([LOG], 2, streams.STREAM_REFRESH_SERVING_SQL),
+    LogToServing: ([LOG], 3, streams.STREAM_REFRESH_SERVING_SQL),
     ListFilesToServing: (["list_file_lines"], 3, streams.STREAM_LIST_FILES_TO_SERVING_SQL),
-    OrdersAndLinesToPurchases: ([ORDERS, LINES], 0, streams.STREAM_JOIN_ORDERS_AND_LINES_SQL),
+    OrdersAndLinesToPurchases: ([ORDERS, LINES], 1, streams.STREAM_JOIN_ORDERS_AND_LINES_SQL),
     OrdersToDailyCandidates: ([ORDERS], 1, streams.STREAM_DAILY_CANDIDATES_SQL),
     OrdersToLists: ([ORDERS], 1, streams.STREAM_LISTS_FROM_ORDERS_SQL),
-    OrdersToTransitionCounts: ([ORDERS], 2, streams.STREAM_TRANSITION_COUNTS_SQL),
-    OrdersToTrending: ([ORDERS], 1, streams.STREAM_TRENDING_PRODUCTS_SQL),
+    OrdersToTransitionCounts: ([ORDERS], 3, streams.STREAM_TRANSITION_COUNTS_SQL),
+    OrdersToTrending: ([ORDERS], 2, streams.STREAM_TRENDING_PRODUCTS_SQL),
     LogAndOrdersToConversions: ([LOG, ORDERS], 3, streams.STREAM_CANDIDATE_CONVERSIONS_SQL),
 }
 
@@ -66,6 +69,11 @@ def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path / "inbox")
 
 
+@pytest.fixture
+def empty_serving(spark, tmp_path):
+    create_serving(spark, str(tmp_path / "serving"))
+
+
 def hide_last_batch_completion(location: Path) -> None:
     """Leave the progress as if the stream had died just before recording its last micro-batch."""
     commits = location / "progress" / "commits"
@@ -96,15 +104,15 @@ def test_shuffled_pieces_with_a_stop_and_a_replay(spark, odd_shop, inbox, tmp_pa
     deliver(0)
     restart()
     deliver(1)
-    if commits:
-        with stopping_at_commit(commits), pytest.raises(StreamingQueryException, match="Stopped"):
-            restart()
+    with stopping_at_commit(commits), pytest.raises(StreamingQueryException, match="Stopped"):
+        restart()
     restart()
     hide_last_batch_completion(location)
     deliver(2)
     assert assert_matches_sql(restart(), sql, odd_shop.folder) > 0
 
 
+@pytest.mark.usefixtures("empty_serving")
 def test_a_running_stream_publishes_news_and_ignores_a_late_older_batch(spark, inbox, tmp_path):
     hours = iter(range(24))
     stream = LogToServing(
@@ -125,15 +133,17 @@ def test_a_running_stream_publishes_news_and_ignores_a_late_older_batch(spark, i
     assert_same_rows(served, [(1, "5", 0), (2, "6,5", 1)])
 
 
+@pytest.mark.usefixtures("empty_serving")
 def test_a_backlog_is_worked_off_in_steps(spark, inbox, tmp_path):
     for product in (5, 6):
         inbox.deliver(LOG, [log_row(1, "2024-06-02", product, 0.5)])
     stream = LogToServing(spark, str(tmp_path / "stream"), str(tmp_path / "serving"))
     served = stream.catch_up(inbox.shop.stream(LOG, bytes_per_batch=1))
     assert_same_rows(served.select("user_id", "recommends"), [(1, "5,6")])
-    assert StoredTable(spark, str(tmp_path / "serving")).version == 2
+    assert StoredTable(spark, str(tmp_path / "serving")).version == 3
 
 
+@pytest.mark.usefixtures("empty_serving")
 def test_text_files_are_loaded_as_they_arrive_and_rejects_are_kept_once(spark, tmp_path):
     exports, location = tmp_path / "exports", tmp_path / "stream"
     exports.mkdir()
@@ -149,6 +159,17 @@ def test_text_files_are_loaded_as_they_arrive_and_rejects_are_kept_once(spark, t
     assert_same_rows(stream.quarantine().read().drop("file_name"), [(2, "broken", "bad_key")])
 
 
+@pytest.mark.usefixtures("empty_serving")
+def test_a_range_s_newest_export_always_wins(spark, tmp_path):
+    stream = ListFilesToServing(spark, str(tmp_path / "stream"), str(tmp_path / "serving"))
+    exports = str(tmp_path / "exports")
+    for lists in ([(2, "1"), (3, "1"), (1, "5")], [(2, "1"), (1, "7")], [(1, "6")]):
+        rows = frame(spark, "user_id long, recommends string", lists).coalesce(1)
+        write_list_files(rows, exports, date(2024, 6, 1), date(2024, 6, 2))
+        served = stream.catch_up(stream_list_files(spark, exports)).where("user_id = 1")
+        assert served.first().recommends == lists[-1][1]
+
+
 def test_a_late_basket_replaces_the_pairing_that_it_splits(make_shop, inbox, tmp_path):
     shop = make_shop(
         order_lines=[(code, code, 1, 1) for code in (1, 2, 3)],
@@ -170,6 +191,57 @@ def test_the_stored_log_of_the_daily_job_can_be_followed(spark, make_shop, tmp_p
     assert_same_rows(served, example.SERVING_AFTERWARDS)
 
 
+def test_only_committed_log_rows_are_served(spark, make_shop, tmp_path):
+    shop, log = make_shop(**example.TABLES), str(tmp_path / "log")
+    old_run = [log_row(customer, "2015-08-11 09:00:00", 5, 0.5) for customer in (1, 3, 9)]
+    open_log(spark, log).append(frame(spark, TABLES[LOG], old_run))
+
+    def serve(name):
+        serving = tmp_path / f"{name}-serving"
+        if not serving.exists():
+            copy_table(shop, "user_recs", str(serving))
+        settings = (str(serving), lambda: example.PUBLISHED_AT, example.RANKING)
+        source = Shop(spark, locations={LOG: log}).stream(LOG)
+        return LogToServing(spark, str(tmp_path / name), *settings).catch_up(source)
+
+    with stopping_at_commit(1), pytest.raises(Stopped):
+        generate(shop, log, "2015-08-11 10:00:00", example.RANKING)
+    lists = serve("early").select("user_id", "recommends").distinct()
+    assert_same_rows(lists, [(1, "5"), (2, "6"), (3, "5"), (9, "5")])
+
+    rerun_day(shop, log, "2015-08-11", example.RANKING)
+    assert_same_rows(serve("early"), example.SERVING_AFTERWARDS)
+    assert_same_rows(serve("late"), example.SERVING_AFTERWARDS)
+
+
+def test_conversions_follow_a_stored_log_that_loses_rows(spark, make_shop, tmp_path):
+    shop = make_shop(**example.TABLES)
+    log = open_log(spark, str(tmp_path / "log"))
+    stream = LogAndOrdersToConversions(shop, str(tmp_path / "stream"))
+    for change, product, expected in (log.append, 101, [101]), (log.replace, 102, [102]):
+        change(frame(spark, TABLES[LOG], [log_row(1, "2015-08-09", product, 0.5)]))
+        source = Shop(spark, locations={LOG: log.root}).stream(LOG)
+        found = stream.catch_up(source, shop.stream(ORDERS))
+        assert [row.nextproductid for row in found.collect()] == expected
+
+
+@pytest.mark.usefixtures("empty_serving")
+def test_a_few_new_rows_cost_little_in_a_large_state(spark, inbox, tmp_path, configure):
+    configure({"parquet.page.row.count.limit": "500"})
+    users, lines = 200_000, "list_file_lines"
+    spark.range(users).selectExpr(
+        "id as line_id", "'a.log' as file_name", "concat(id, '\t5') as line_text"
+    ).write.parquet(inbox.shop.location(lines))
+    stream = ListFilesToServing(spark, str(tmp_path / "stream"), str(tmp_path / "serving"))
+    stream.catch_up(inbox.shop.stream(lines))
+
+    inbox.deliver(lines, [(1, "b.log", "7\t6"), (2, "b.log", "150000\t6"), (3, "b.log", "-1\t6")])
+    with rows_moved(spark, tmp_path / "events") as moved:
+        served = stream.catch_up(inbox.shop.stream(lines))
+    assert 0 < moved["read"] < users / 20 and 0 < moved["written"] < 30
+    assert_same_rows(served.groupBy("recommends").count(), [("5", users - 2), ("6", 3)])
+
+
 def test_on_a_cluster_join_state_is_kept_on_disk(odd_shop, tmp_path, monkeypatch):
     monkeypatch.setattr(base, "runs_in_one_process", lambda spark: False)
     shop = Shop(odd_shop.spark.newSession(), odd_shop.folder)
@@ -179,18 +251,18 @@ def test_on_a_cluster_join_state_is_kept_on_disk(odd_shop, tmp_path, monkeypatch
     assert "RocksDB" in (tmp_path / "progress" / "offsets" / "0").read_text()
 
 
-def test_state_appends_changes_and_merges_them_now_and_then(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(state, "APPENDS_BEFORE_MERGING", 2)
-    schema, expected, revisions = columns(id=ID, value=TEXT), {}, []
-    keyed = state.KeyedState(spark, str(tmp_path / "keyed"), schema, ["id"])
+def test_small_writes_are_merged_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "WRITES_BEFORE_MERGING", 2)
+    schema, expected, folders = columns(id=ID, value=TEXT), {}, []
+    keyed = StoredTable(spark, str(tmp_path / "keyed"), schema)
     journal = StoredTable(spark, str(tmp_path / "journal"), schema)
     for batch_id, changes in enumerate([{1: "a", 2: "a"}, {2: "b", 3: "b"}, {3: "c"}, {1: "d"}]):
         rows = frame(spark, schema, changes.items())
-        keyed.upsert(rows)
+        keyed.amend(rows, ["id"])
         state.append_once(journal, rows, batch_id)
         expected |= changes
-        revisions.append(len(keyed.table.partitions))
+        folders.append(len(keyed.folders))
         assert_same_rows(keyed.read(), expected.items())
-        assert_same_rows(keyed.read(rows), changes.items())
-    assert revisions == [1, 2, 3, 1]
+        assert_same_rows(keyed.look_up(rows, ["id"]), changes.items())
+    assert folders == [1, 2, 3, 1]
     assert journal.read().count() == 6 and not journal.partitions_written_more_than(2)
