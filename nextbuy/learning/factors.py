@@ -1,86 +1,138 @@
 """Matrix factorisation for 64-bit ids and heavily skewed rows and columns."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.operators.skew import every_part, hash_part, skew_join
-from nextbuy.session import shuffle_partitions
-from nextbuy.sources.scratch import materialize, materialize_and_measure
+from nextbuy.functions.arrays import as_matrix, as_vectors, unpack_lists
+from nextbuy.operators.skew import hash_part, skew_join
+from nextbuy.sources.scratch import materialize, materialize_and_measure, release
 
-_NUMBERING_LANES = 1024
-_CELLS_PER_BLOCK = 50_000
-# Every ALS task keeps a buffer for each pair of blocks.
-_MOST_BLOCKS = 1000
+_VECTORS = "id long, vector array<float>"
+_SUMS = "id long, sums array<double>"
+_IDS_PER_STEP = 1024
+_SWEEPS = 20
 
 
 @dataclass(frozen=True)
 class Factorisation:
     """Non-negative alternating least squares for implicit feedback (Hu et al., 2008).
 
-    ALS solves each row and each column in one task. An id with more than `cells_per_shard` cells
-    is therefore solved as several independent shards, whose vectors are averaged.
+    An id's normal equations are a sum over its cells. For an id with more than `cells_per_shard`
+    cells, several tasks each sum a part, and the total is solved once. Vectors start from a hash of
+    their id. The model thus depends on neither the shard size nor the number of tasks.
     """
 
     dimensions: int = 24
     iterations: int = 5
     confidence: float = 40.0
     regularisation: float = 0.5
-    cells_per_shard: int = 1_000_000
+    cells_per_shard: int = 10_000
     seed: int = 1
 
     def fit(self, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Turn distinct `(row, column, strength)` cells into `(id, vector)` of rows and columns."""
-        cells, totals = materialize_and_measure(
-            cells.toDF("row", "column", "strength"), cells=F.count("*")
+        """Turn distinct `(row, column)` cells into `(id, vector)` of rows and of columns."""
+        cells = cells.toDF("row", "column")
+        by_row = self._sharded(cells.select("row", "column"))
+        by_column = self._sharded(cells.select("column", "row"))
+        start = [
+            F.pmod(F.xxhash64(F.lit(self.seed), "id", F.lit(axis)), F.lit(1 << 20)) / (1 << 20)
+            for axis in range(self.dimensions)
+        ]
+        rows = columns = by_column[0].select("id").distinct()
+        columns = columns.withColumn("vector", F.array(*start).cast("array<float>"))
+        for _ in range(self.iterations):
+            previous = rows, columns
+            rows = self._solve_side(*by_row, columns)
+            columns = self._solve_side(*by_column, rows)
+            release(*previous)
+        release(by_row[0], by_column[0])
+        return rows, columns
+
+    def _sharded(self, cells: DataFrame) -> tuple[DataFrame, bool]:
+        """`(id, other, shards, shard)`, and whether any id has several shards."""
+        cells = cells.toDF("id", "other")
+        sizes = cells.groupBy("id").agg(F.ceil(F.count("*") / self.cells_per_shard).alias("shards"))
+        placed, found = materialize_and_measure(
+            skew_join(cells, sizes, ["id"]).withColumn("shard", hash_part(["other"], F.col("shards"))),
+            split=F.bool_or(F.col("shards") > 1),
         )
-        if not totals["cells"]:
-            nothing = cells.select("row", F.array(F.lit(0.0).cast("float"))).toDF("id", "vector")
-            return nothing, nothing
-
-        rows, columns = self._number_shards(cells, "row"), self._number_shards(cells, "column")
-        cells = _with_shard_number(cells, rows, "row", "column", "user")
-        cells = _with_shard_number(cells, columns, "column", "row", "item")
-        tasks = shuffle_partitions(cells.sparkSession)
-        blocks = min(totals["cells"] // _CELLS_PER_BLOCK + 1, tasks, _MOST_BLOCKS)
-        model = ALS(
-            rank=self.dimensions,
-            maxIter=self.iterations,
-            regParam=self.regularisation,
-            implicitPrefs=True,
-            alpha=self.confidence,
-            nonnegative=True,
-            ratingCol="strength",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            seed=self.seed,
-        ).fit(materialize(cells.select("user", "item", "strength")))
-        return self._by_id(model.userFactors, rows), self._by_id(model.itemFactors, columns)
-
-    def _number_shards(self, cells: DataFrame, side: str) -> DataFrame:
-        """`(id, shards, shard, number)`, with the unique 32-bit numbers that ALS requires."""
+        return placed, bool(found["split"])
+
+    def _solve_side(self, cells: DataFrame, any_split: bool, others: DataFrame) -> DataFrame:
+        equations = _Equations(self._gram_matrix(others), self.confidence, self.regularisation)
         shards = (
-            cells.groupBy(F.col(side).alias("id"))
-            .agg(F.ceil(F.count("*") / self.cells_per_shard).alias("shards"))
-            .withColumn("shard", every_part(F.col("shards")))
+            skew_join(cells, others.toDF("other", "vector"), ["other"])
+            .groupBy("id", "shards", "shard")
+            .agg(F.flatten(F.collect_list("vector")).alias("vectors"))
         )
-        lane = hash_part(["id", "shard"], _NUMBERING_LANES)
-        place = F.row_number().over(Window.partitionBy(lane).orderBy("id", "shard"))
-        return materialize(shards.withColumn("number", place * _NUMBERING_LANES + lane))
-
-    def _by_id(self, factors: DataFrame, shards: DataFrame) -> DataFrame:
-        means = [F.avg(F.col("features")[index]).cast("float") for index in range(self.dimensions)]
-        numbered = shards.join(factors.withColumnRenamed("id", "number"), "number")
-        return numbered.groupBy("id").agg(F.array(*means).alias("vector"))
-
-
-def _with_shard_number(
-    cells: DataFrame, shards: DataFrame, side: str, other_side: str, name: str
-) -> DataFrame:
-    counts = shards.where("shard = 0").select("id", "shards").toDF(side, "shards")
-    numbers = shards.select("id", "shard", "number").toDF(side, "shard", name)
-    placed = skew_join(cells, counts, [side])
-    placed = placed.withColumn("shard", hash_part([other_side], F.col("shards")))
-    return skew_join(placed, numbers, [side, "shard"]).drop("shards", "shard")
+        solved = shards.where("shards = 1").mapInArrow(equations.sum_and_solve, _VECTORS)
+        if any_split:
+            parts = shards.where("shards > 1").mapInArrow(equations.sums, _SUMS)
+            solved = solved.union(_added_up(parts).mapInArrow(equations.solve, _VECTORS))
+        return materialize(solved)
+
+    def _gram_matrix(self, vectors: DataFrame) -> np.ndarray:
+        dimensions = self.dimensions
+
+        def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                matrix = as_matrix(batch["vector"], dimensions).astype(float)
+                products = (matrix.T @ matrix).ravel()
+                yield pa.record_batch({"at": np.arange(len(products)), "part": products})
+
+        gram = np.zeros(self.dimensions**2)
+        parts = vectors.mapInArrow(of_batches, "at long, part double")
+        for at, total in parts.groupBy("at").sum("part").collect():
+            gram[at] = total
+        return gram.reshape(self.dimensions, -1)
+
+
+@dataclass(frozen=True)
+class _Equations:
+    """The normal equations of one side; `background` is the other side's whole Gram matrix."""
+
+    background: np.ndarray
+    confidence: float
+    regularisation: float
+
+    def sum_and_solve(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The vectors of ids that have a single shard."""
+        return self.solve(self.sums(batches))
+
+    def sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per shard, the Gram matrix of its vectors with a one appended: all that a solve needs."""
+        for batch in batches:
+            for start in range(0, len(batch), _IDS_PER_STEP):
+                step = batch.slice(start, _IDS_PER_STEP)
+                offsets, values = unpack_lists(step["vectors"])
+                points = values.reshape(-1, len(self.background))
+                points = np.column_stack([points, np.ones(len(points))])
+                own = np.split(points, offsets[1:-1] // len(self.background))
+                sums = np.stack([(part.T @ part).ravel() for part in own])
+                yield pa.record_batch({"id": step["id"], "sums": as_vectors(sums)})
+
+    def solve(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Solve all ids of a batch together, by coordinate descent clipped at zero."""
+        size = len(self.background)
+        for batch in batches:
+            sums = as_matrix(batch["sums"], (size + 1) ** 2).reshape(-1, size + 1, size + 1)
+            ridge = self.regularisation * sums[:, size:, size:] * np.eye(size)
+            left = self.background + self.confidence * sums[:, :size, :size] + ridge
+            right = (1 + self.confidence) * sums[:, size, :size]
+            solution = np.linalg.solve(left, right[:, :, None])[:, :, 0].clip(0)
+            for axis in [*range(size)] * _SWEEPS:
+                slope = right[:, axis] - np.einsum("ij,ij->i", left[:, axis], solution)
+                solution[:, axis] = np.maximum(solution[:, axis] + slope / left[:, axis, axis], 0)
+            yield pa.record_batch({"id": batch["id"], "vector": as_vectors(solution.astype("f4"))})
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    entries = parts.select("id", F.posexplode("sums").alias("at", "part"))
+    totals = entries.groupBy("id", "at").agg(F.sum("part").alias("total"))
+    in_order = F.sort_array(F.collect_list(F.struct("at", "total"))).getField("total")
+    return totals.groupBy("id").agg(in_order.alias("sums"))

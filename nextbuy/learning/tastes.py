@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from nextbuy.functions.times import Moment, within
 from nextbuy.functions.vectors import dot
 from nextbuy.learning.factors import Factorisation
+from nextbuy.learning.nearest import largest_inner_products
 from nextbuy.learning.outcome import Outcome, report
 from nextbuy.operators.purchases import identified
-from nextbuy.operators.skew import skew_join, spread, top_rows
+from nextbuy.operators.skew import skew_join, top_rows
 from nextbuy.rules import Ranking
 from nextbuy.sources.scratch import materialize
 
-TASTES_PER_CUSTOMER = 2
 POPULARITY_BONUS = 0.5
 REPEAT_BONUS = 0.5
 
@@ -40,7 +40,7 @@ class TasteModel:
     @classmethod
     def fit(cls, bought: DataFrame, factorisation: Factorisation) -> TasteModel:
         """Learn from distinct `(cuscode, product_id)` pairs."""
-        customers, products = factorisation.fit(bought.select(*_PAIR, F.lit(1.0)))
+        customers, products = factorisation.fit(bought.select(*_PAIR))
         buyers = bought.groupBy("product_id").count()
         share = F.col("count") / buyers.agg(F.max("count")).scalar()
         popularity = buyers.select("product_id", share.alias("popularity"))
@@ -65,40 +65,22 @@ class TasteModel:
     def recommend(self, size: int) -> DataFrame:
         """Each customer's `size` best products by affinity, popularity and having bought them.
 
-        Scoring every customer against every product does not scale, so the model is sparse by
-        definition: it offers a customer their own products, the leading products of their
-        strongest tastes, and the best sellers.
+        The lists are exact. Popularity is one more dimension of the inner product, and the bonus
+        for having bought can only lift a customer's own products, which are all scored.
         """
-        dimensions = self.products.agg(F.max(F.size("traits"))).first()[0] or 1
-        own = skew_join(self.bought, self.customers, ["cuscode"])
-        offers = self._new_offers(size).withColumn("bonus", F.lit(0.0))
-        offers = offers.unionByName(own.withColumn("bonus", F.lit(REPEAT_BONUS)))
-        bonus = F.col("bonus") + POPULARITY_BONUS * F.sqrt("popularity")
-        scored = (
-            skew_join(offers, self.products, ["product_id"])
-            .groupBy(*_PAIR)
-            .agg(F.max(dot("tastes", "traits", dimensions) + bonus).alias("score"))
-        )
+        dimensions = (self.products.agg(F.max(F.size("traits"))).first()[0] or 0) + 1
+        appeal = POPULARITY_BONUS * F.sqrt("popularity")
+        customers = self.customers.select("cuscode", _extended("tastes", F.lit(1.0)))
+        products = self.products.select("product_id", _extended("traits", appeal))
+
+        sides = customers.toDF("id", "vector"), products.toDF("id", "vector")
+        leading = largest_inner_products(*sides, size).toDF(*_PAIR, "score")
+        own = skew_join(skew_join(self.bought, customers, ["cuscode"]), products, ["product_id"])
+        own = own.select(*_PAIR, dot("tastes", "traits", dimensions) + REPEAT_BONUS)
+        scored = leading.union(own).groupBy(*_PAIR).agg(F.max("score").alias("score"))
         top = top_rows(scored, ["cuscode"], [F.desc("score"), "product_id"], size, "list_position")
         return top.select("cuscode", "list_position", "product_id", "score")
 
-    def _new_offers(self, size: int) -> DataFrame:
-        loadings = self.products.select("product_id", F.posexplode("traits").alias("taste", "load"))
-        leaders = top_rows(loadings, ["taste"], [F.desc("load"), "product_id"], size)
-        shelves = leaders.groupBy("taste").agg(F.collect_list("product_id").alias("shelf"))
-        # This lookup holds `size` ids per taste, whatever the size of the catalogue.
-        shelf_of = shelves.agg(F.map_from_entries(F.collect_list(F.struct("taste", "shelf"))))
-
-        by_strength = F.transform("tastes", lambda load, at: F.struct(-load, at.alias("taste")))
-        strongest = F.slice(F.sort_array(by_strength), 1, TASTES_PER_CUSTOMER).getField("taste")
-        favoured = F.flatten(F.transform(strongest, lambda taste: F.col("shelf_of")[taste]))
-        return (
-            spread(self.customers, "cuscode")
-            .withColumns({"shelf_of": shelf_of.scalar(), "popular": self.best_sellers(size)})
-            .withColumn("product_id", F.explode(F.array_union(favoured, "popular")))
-            .select(*_PAIR, "tastes")
-        )
-
 
 def learn_tastes(
     purchases: DataFrame,
@@ -132,3 +114,7 @@ def learn_tastes(
         "avg(double(popular)) as best_seller_hit_rate",
     )
     return report(lists, location, **quality.first().asDict())
+
+
+def _extended(vector: str, last: Column) -> Column:
+    return F.array_append(F.col(vector).cast("array<double>"), last).alias(vector)

@@ -16,11 +16,11 @@ from nextbuy.functions.times import within
 from nextbuy.learning.classifier import areas_under_roc, fit_and_save, saved_probability
 from nextbuy.learning.embeddings import learn_embeddings
 from nextbuy.learning.factors import Factorisation
-from nextbuy.learning.nearest import nearest_neighbours
+from nextbuy.learning.nearest import largest_inner_products
 from nextbuy.learning.outcome import QUALITY_FILE
 from nextbuy.learning.repeat_purchase import customers_at, learn_repeat_purchase
 from nextbuy.learning.reranker import FEATURES, labelled_examples, learn_reranker
-from nextbuy.learning.tastes import learn_tastes
+from nextbuy.learning.tastes import POPULARITY_BONUS, REPEAT_BONUS, TasteModel, learn_tastes
 from nextbuy.plans import learning as queries
 from nextbuy.plans import sql
 from nextbuy.sources.shop import Shop
@@ -119,6 +119,13 @@ def test_tastes_beat_best_sellers_with_personal_lists(shop, tmp_path):
     expected = {"customers": len(returning), "hit_rate": hit_rate, "best_seller_hit_rate": rival}
     assert outcome.quality == pytest.approx(expected)
 
+    model = TasteModel.load(shop.spark, str(tmp_path / "model"))
+    ids, traits, popularity = map(np.array, zip(*sorted(model.products.collect())))
+    for customer, tastes in model.customers.collect():
+        scores = traits @ tastes + POPULARITY_BONUS * np.sqrt(popularity)
+        scores = (scores + REPEAT_BONUS * np.isin(ids, before[customer])).round(12)
+        assert lists[customer][1] == tuple(ids[np.argsort(-scores, kind="stable")[:30]])
+
 
 def test_a_catalogue_shorter_than_a_list_is_listed_whole(odd_shop, tmp_path):
     purchases = odd_shop.purchases().where("wareskucode not between 10 and 1000")
@@ -127,13 +134,19 @@ def test_a_catalogue_shorter_than_a_list_is_listed_whole(odd_shop, tmp_path):
     assert lists and all(sorted(columns[1]) == sorted(catalogue) for columns in lists.values())
 
 
-def test_sharded_factors_still_find_the_structure(spark):
-    cells = [(row, column, 1.0) for row in range(40) for column in range(row % 2, 20, 2)]
-    cells = frame(spark, "row long, column long, strength double", cells)
-    factors = Factorisation(dimensions=4, cells_per_shard=8).fit(cells)
-    rows, columns = (np.array([vector for _, vector in sorted(f.collect())]) for f in factors)
+def test_factors_find_the_structure_whatever_the_shards_and_tasks(spark, configure):
+    cells = [(row, column) for row in range(40) for column in range(row % 2, 20 - row % 5, 2)]
+    cells = frame(spark, "row long, column long", cells)
+
+    def fit(cells_per_shard):
+        factors = Factorisation(4, iterations=3, cells_per_shard=cells_per_shard).fit(cells)
+        return [np.array([vector for _, vector in sorted(side.collect())]) for side in factors]
+
+    rows, columns = fit(1000)
     affinity = rows @ columns.T
     assert affinity[::2, ::2].min() > affinity[::2, 1::2].max()
+    configure({"spark.sql.shuffle.partitions": "5"})
+    assert np.allclose(np.vstack(fit(8)), np.vstack([rows, columns]), atol=1e-6)
 
 
 @pytest.fixture(scope="module")
@@ -141,40 +154,49 @@ def embeddings_of(spark, data_root, tmp_path_factory):
     @cache
     def learn(sample):
         shop, location = Shop(spark, str(data_root / sample)), tmp_path_factory.mktemp("embeddings")
-        return shop, learn_embeddings(shop.purchases(), str(location), CUTOFF)
+        return shop, learn_embeddings(shop.purchases(), str(location), CUTOFF), location
 
     return learn
 
 
-def test_embeddings_fill_thin_products_up(embeddings_of):
-    shop, outcome = embeddings_of("sf0.01")
-    query = f"""WITH {sql.BASKETS} SELECT wareskucode, list(DISTINCT nextproductid)
-                FROM transitions WHERE next_createdate < '{CUTOFF}' GROUP BY ALL"""
+def test_embeddings_fill_thin_products_up_with_their_true_nearest(embeddings_of):
+    shop, outcome, location = embeddings_of("sf0.1")
+    query = f"""WITH {sql.BASKETS}
+                SELECT wareskucode, list(DISTINCT nextproductid) FROM transitions GROUP BY ALL"""
     counted = defaultdict(list, run_sql(query, shop.folder))
-    for product, (positions, added, similarities) in lists_by_owner(outcome.predictions).items():
+    saved = sorted(shop.spark.read.parquet(str(location / "model")).collect())
+    ids, vectors = map(np.array, zip(*saved))
+    lists = lists_by_owner(outcome.predictions)
+    assert lists.keys() == {product for product in ids if len(counted[product]) < 20}
+    for product, (positions, added, similarities) in lists.items():
         assert positions == tuple(range(len(counted[product]) + 1, 21))
         assert len({*added, *counted[product]}) == 20 and product not in added
-        assert list(similarities) == sorted(similarities, reverse=True)
-
+        cosines = vectors @ vectors[np.searchsorted(ids, product)]
+        assert np.allclose(similarities, cosines[np.searchsorted(ids, added)], atol=1e-6)
+        free = np.sort(cosines[~np.isin(ids, [product, *counted[product]])])[::-1]
+        assert np.allclose(similarities, free[: len(added)], atol=1e-6)
 
-ONLY_LEVEL = pytest.mark.xfail(reason="with 1,000 products, best sellers do just as well")
+    query = f"""WITH {sql.PURCHASES} SELECT wareskucode FROM identified
+                GROUP BY ALL HAVING min(createdate) >= '{CUTOFF}'"""
+    newcomers = [product for (product,) in run_sql(query, shop.folder)]
+    assert mean(product in lists for product in newcomers) > 0.9
 
 
-@pytest.mark.parametrize("sample", [pytest.param("sf0.01", marks=ONLY_LEVEL), "sf0.1"])
-def test_embeddings_fill_thin_products_better_than_best_sellers(embeddings_of, sample):
-    _, outcome = embeddings_of(sample)
-    assert outcome.quality["precision"] > outcome.quality["best_seller_precision"]
+# With only 1,000 products, best sellers are about as good a guess as learned neighbours.
+@pytest.mark.parametrize(("sample", "least_ratio"), [("sf0.01", 0.85), ("sf0.1", 1)])
+def test_embeddings_hold_their_own_against_best_sellers(embeddings_of, sample, least_ratio):
+    quality = embeddings_of(sample)[1].quality
+    assert quality["precision"] > least_ratio * quality["best_seller_precision"]
 
 
-def test_blocked_search_finds_nearly_all_true_neighbours(spark):
+def test_clustered_search_equals_brute_force_even_with_a_hot_vector(spark):
     noise = np.random.default_rng(1)
-    points = noise.normal(size=(40, 16)).repeat(25, axis=0) + noise.normal(0, 0.3, size=(1000, 16))
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
-    vectors = frame(spark, "id long, vector array<float>", enumerate(points.tolist()))
-    found = {row[:2] for row in nearest_neighbours(vectors, 5, block_size=111).collect()}
-    nearest = np.argsort(-points @ points.T, axis=1)[:, 1:6].tolist()
-    true = {(point, other) for point, others in enumerate(nearest) for other in others}
-    assert len(found) == len(true) and len(found & true) > 0.95 * len(true)
+    points = noise.normal(size=(40, 16)).repeat(75, axis=0) + noise.normal(0, 0.3, size=(3000, 16))
+    points[::3] = points[0]
+    vectors = frame(spark, "id long, vector array<double>", enumerate(points.tolist()))
+    found = largest_inner_products(vectors, vectors, 5, tile_size=200).select("id", "neighbour")
+    nearest = np.argsort(-(points @ points.T).round(9), axis=1, kind="stable")[:, :5].tolist()
+    assert_same_rows(found, [(one, other) for one, others in enumerate(nearest) for other in others])
 
 
 def test_one_sided_data_gives_a_model_but_no_area(spark, tmp_path):
