@@ -1,4 +1,4 @@
-"""Arrow and NumPy helpers for the work inside tasks."""
+"""Cutting Arrow batches of texts into bounded slices and into distinct segments."""
 
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from nextbuy.functions.arrays import offsets_of, unpack_lists
+
 SLICE_BYTES = 4 << 20
 
 
@@ -27,22 +29,6 @@ def text_slices(
             yield batch.slice(start, stop - start)
 
 
-def offsets_of(lengths: Iterable[int]) -> np.ndarray:
-    """Where items of these lengths start when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
-    """The lists that `offsets` cut out of `values`."""
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-
-
-def unpack_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets and values of a column of number lists; a null list counts as empty."""
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return offsets_of(lengths), pc.list_flatten(lists).to_numpy(zero_copy_only=False)
-
-
 class Segments(NamedTuple):
     """Texts cut into segments, so that each distinct segment needs to be encoded only once."""
 

@@ -13,7 +13,7 @@ from itertools import chain
 import numpy as np
 import xxhash
 
-from nextbuy.llm.batches import offsets_of
+from nextbuy.functions.arrays import offsets_of
 
 # Odd multipliers: the golden ratio in 64 and in 32 bits.
 _MIXER = 0x9E3779B97F4A7C15

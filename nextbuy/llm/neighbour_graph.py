@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.llm.batches import as_lists, offsets_of, unpack_lists
+from nextbuy.functions.arrays import as_lists, as_matrix, offsets_of, unpack_lists
 from nextbuy.operators.skew import every_part, hash_part, skew_join, top_rows
 from nextbuy.sources.scratch import materialize, materialize_and_measure, release
 
@@ -101,17 +101,6 @@ def fetch(wanted: DataFrame, ids: str, table: DataFrame) -> DataFrame:
     return skew_join(needs, table, ["node"])
 
 
-def as_matrix(vectors: pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """The vectors as rows of this length, padded with zeros or cut."""
-    offsets, values = unpack_lists(vectors)
-    lengths = np.diff(offsets)
-    if (lengths == dimension).all():
-        return values.reshape(-1, dimension)
-    matrix = np.zeros((len(lengths), max(dimension, lengths.max())), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix[:, :dimension]
-
-
 def _random_circles(nodes: DataFrame, count: int, degree: int, seed: int) -> DataFrame:
     """Enough chance meetings to fill every node's list."""
     draws = nodes.select("node", every_part(math.ceil(degree / _PICKS_PER_CIRCLE)).alias("draw"))

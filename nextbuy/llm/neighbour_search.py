@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.llm.batches import unpack_lists
-from nextbuy.llm.neighbour_graph import NeighbourGraph, as_matrix, block_of, fetch, usable_vectors
+from nextbuy.functions.arrays import as_matrix, unpack_lists
+from nextbuy.llm.neighbour_graph import NeighbourGraph, block_of, fetch, usable_vectors
 from nextbuy.operators.skew import skew_join, top_rows
 from nextbuy.sources.scratch import materialize_and_measure, release
 

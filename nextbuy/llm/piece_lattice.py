@@ -11,7 +11,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 
-from nextbuy.llm.batches import as_lists, offsets_of
+from nextbuy.functions.arrays import as_lists, offsets_of
 
 # A path's score and its ids within each segment.
 Path = tuple[float, list[list[int]]]

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from nextbuy.llm.batches import Segments, as_lists, even_ranges, offsets_of, text_slices
+from nextbuy.functions.arrays import as_lists, offsets_of
+from nextbuy.llm.batches import Segments, even_ranges, text_slices
 from nextbuy.llm.expressions import text_or_empty
 from nextbuy.llm.piece_lattice import Lattice
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextbuy.functions.arrays import unpack_lists
 from nextbuy.llm import (
     html_text,
     mixing,
@@ -22,7 +23,6 @@ from nextbuy.llm import (
     simhash,
     token_files,
 )
-from nextbuy.llm.batches import unpack_lists
 from nextbuy.llm.expressions import ids_and_texts, text_or_empty
 from nextbuy.sources.scratch import materialize, new_folder
 

@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.llm.batches import offsets_of, text_slices, unpack_lists
+from nextbuy.functions.arrays import offsets_of, unpack_lists
+from nextbuy.llm.batches import text_slices
 from nextbuy.llm.expressions import ids_and_texts
 from nextbuy.operators.components import connected_components
 from nextbuy.operators.skew import every_part, hash_part, skew_join, top_rows

@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from nextbuy.llm.batches import Segments, as_lists, even_ranges, offsets_of, text_slices
+from nextbuy.functions.arrays import as_lists, offsets_of
+from nextbuy.llm.batches import Segments, even_ranges, text_slices
 from nextbuy.llm.expressions import ids_and_texts
 from nextbuy.operators.ordered import running_total
 from nextbuy.operators.skew import spread
