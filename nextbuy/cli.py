@@ -182,7 +182,7 @@ def restore_serving(shop: Shop, args: Namespace) -> None:
 
 @_takes("customers", "--output")
 def erase_customers(shop: Shop, args: Namespace) -> None:
-    """Erase customers from the stored orders, log, list lines and serving table given by --table."""
+    """Erase customers from the stored orders, log, list lines and serving table (see --table)."""
     locations = {name: shop.location(name) for name in erasure.RECEIPT_COLUMNS}
     _show(erasure.erase_customers(shop.spark.read.parquet(args.customers), locations), args.output)
 
@@ -242,7 +242,8 @@ def replay_to_database(shop: Shop, args: Namespace) -> None:
 def nightly_between_databases(shop: Shop, args: Namespace) -> None:
     """Extend the warehouse's log by a night and publish a range of it to the serving database."""
     warehouse, target = _warehouse(shop), (Database.from_settings(shop.spark), args.target)
-    database.run_night(warehouse, args.at, args.begin, args.end, args.exports, *target, args.ranking)
+    days = (args.begin, args.end)
+    database.run_night(warehouse, args.at, *days, args.exports, *target, args.ranking)
 
 
 @_takes("location", "--begin", "--end")

@@ -34,7 +34,8 @@ def withdraw_rejected(
     log = open_existing(shop.spark, log_location, CANDIDATE_LOG)
     serving = open_serving(shop.spark, serving_location)
     is_rejected = F.col("orderstatus").isin(list(shop.eligibility.rejected_statuses))
-    rejected = materialize(shop.table("shop_orders").where(is_rejected).select("ordercode").distinct())
+    rejected = shop.table("shop_orders").where(is_rejected).select("ordercode")
+    rejected = materialize(rejected.distinct())
 
     entries = log.read().select("cuscode", "updatedate", "ordercode").distinct()
     newest_lost = F.max(F.when(F.col("withdrawn"), F.col("updatedate")))

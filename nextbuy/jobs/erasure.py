@@ -67,7 +67,10 @@ def _receipt(customers: DataFrame, tables: Mapping[str, StoredTable]) -> DataFra
             table.read().select(_customer(name).alias("user_id"), F.lit(name).alias("table"))
             for name, table in tables.items()
         ]
-        counts = [F.count_if(F.col("table") == t).alias(name) for t, name in RECEIPT_COLUMNS.items()]
+        counts = [
+            F.count_if(F.col("table") == name).alias(column)
+            for name, column in RECEIPT_COLUMNS.items()
+        ]
         theirs = matching(reduce(DataFrame.union, mentions), requested, ["user_id"])
         counted = requested.join(theirs.groupBy("user_id").agg(*counts), "user_id", "left")
         receipt.replace(counted.fillna(0))

@@ -57,8 +57,9 @@ class Factorisation:
         """`(id, other, shards, shard)`, and whether any id has several shards."""
         cells = cells.toDF("id", "other")
         sizes = cells.groupBy("id").agg(F.ceil(F.count("*") / self.cells_per_shard).alias("shards"))
+        shard = hash_part(["other"], F.col("shards"))
         placed, found = materialize_and_measure(
-            skew_join(cells, sizes, ["id"]).withColumn("shard", hash_part(["other"], F.col("shards"))),
+            skew_join(cells, sizes, ["id"]).withColumn("shard", shard),
             split=F.bool_or(F.col("shards") > 1),
         )
         return placed, bool(found["split"])

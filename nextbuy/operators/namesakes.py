@@ -20,7 +20,8 @@ def borrowed_neighbours(
     `(wareskucode, list_position, nextproductid, donor_id, similarity)`.
     """
     usable = matching(model, products, ["wareskucode"])
-    usable = matching(usable, products.selectExpr("wareskucode as nextproductid"), ["nextproductid"])
+    suggestible = products.selectExpr("wareskucode as nextproductid")
+    usable = matching(usable, suggestible, ["nextproductid"])
     # An unknown frequency ranks first, as everywhere.
     pairs = usable.groupBy("wareskucode", "nextproductid").agg(
         F.max(F.struct(F.isnull("frequency"), "frequency")).alias("standing")
@@ -58,7 +59,8 @@ def closest_names(products: DataFrame) -> DataFrame:
     scored = met.select(*need, F.col("donor.wareskucode").alias("donor_id"), similarity)
     order = [F.desc("similarity"), "donor_id"]
     found = skew_join(seekers, top_rows(scored, need, order, 1), need)
-    return top_rows(found.select("wareskucode", "donor_id", "similarity"), ["wareskucode"], order, 1)
+    found = found.select("wareskucode", "donor_id", "similarity")
+    return top_rows(found, ["wareskucode"], order, 1)
 
 
 def _tails(products: DataFrame) -> DataFrame:

@@ -15,12 +15,12 @@ SITE_USER = ("site_id", "user_id")
 
 def known_users(lists: DataFrame, serving: DataFrame) -> DataFrame:
     """The incoming lists whose user has a serving row on any site and in any status."""
-    return matching(lists, serving, ["user_id"])
+    return _against_users(lists, serving, "left_semi")
 
 
 def new_users(lists: DataFrame, serving: DataFrame) -> DataFrame:
     """The incoming lists whose user has no serving row at all."""
-    return not_matching(lists, serving, ["user_id"])
+    return _against_users(lists, serving, "left_anti")
 
 
 def as_new_rows(lists: DataFrame, published_at: Column) -> DataFrame:
@@ -155,6 +155,11 @@ def split_duplicates(serving: DataFrame) -> tuple[DataFrame, DataFrame]:
     return survivors.drop("row_id"), discarded.drop("row_id")
 
 
+def _against_users(lists: DataFrame, serving: DataFrame, how: str) -> DataFrame:
+    """Both sides hold one row per user, so a plain join can reuse their partitioning."""
+    return lists.join(serving.select("user_id").distinct(), "user_id", how).select(lists.columns)
+
+
 def _updated(serving: DataFrame, fresh: DataFrame, condition: Column) -> DataFrame:
     """Give each row that meets `condition` the list and time of its user's `new` row, if any."""
     names = ("recommends", "update_date")

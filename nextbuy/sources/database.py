@@ -129,7 +129,8 @@ class Database:
                 into, selected = ", ".join(map(columns.get, values)), ", ".join(values.values())
                 if mode == "replace":
                     statements.append(f"DELETE FROM {table}")
-                statements.append(f"INSERT INTO {table} ({into}) SELECT {selected} FROM {staging} s")
+                source = f"SELECT {selected} FROM {staging} s"
+                statements.append(f"INSERT INTO {table} ({into}) {source}")
             self.execute(*statements)
             on_failure.pop_all()
 
@@ -192,7 +193,8 @@ class Database:
         jvm = self.spark._jvm
         if driver_class := self._options.get("driver"):
             # A driver from --jars is hidden from `DriverManager` until Spark registers it.
-            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(driver_class)
+            registry = jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
+            registry.register(driver_class)
         properties = jvm.java.util.Properties()
         for key, value in self._options.items():
             properties.setProperty(key, value)
@@ -200,7 +202,8 @@ class Database:
 
     def _select(self, query: str, shares: list[str] | None = None) -> DataFrame:
         options = {"fetchsize": "10000", **self._options}
-        return self.spark.read.jdbc(self._url, f"({query}) q", predicates=shares, properties=options)
+        source = f"({query}) q"
+        return self.spark.read.jdbc(self._url, source, predicates=shares, properties=options)
 
     def _read(
         self, source: str, schema: StructType, split_on: str | Sequence[str], during: Period | None
@@ -231,7 +234,10 @@ class Database:
     def _create(self, table: str, schema: StructType) -> None:
         with self._connect() as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
-        columns = [f"{_quoted(f.name, quote)} {self.dialect.column_type(f.dataType)}" for f in schema]
+        columns = [
+            f"{_quoted(field.name, quote)} {self.dialect.column_type(field.dataType)}"
+            for field in schema
+        ]
         self.execute(f"CREATE TABLE {table_name(table)} ({', '.join(columns)})")
 
     def _load(self, rows: DataFrame, new_table: str) -> None:

@@ -96,7 +96,8 @@ class OrdersToLists(_CandidateStream):
         scored = self.candidates(newest_rows(bought, ["cuscode"], "createdate"))
         scored, buyers = scored.withColumnsRenamed(names), bought.withColumnsRenamed(names)
         lists = self._lists()
-        merged = merge_shortlists(lists.look_up(buyers, ["user_id"]), scored, self.ranking.list_size)
+        known = lists.look_up(buyers, ["user_id"])
+        merged = merge_shortlists(known, scored, self.ranking.list_size)
         lists.amend(materialize(merged), ["user_id"])
 
     def result(self) -> DataFrame:

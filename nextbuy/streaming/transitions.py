@@ -44,7 +44,8 @@ class OrdersToTransitionCounts(TableStream):
         if not holds_batch(counts := self._counts(), batch_id):
             changes = materialize(count_changes(_nearby(history, last_visits, arrived), arrived))
             pairs = counts.look_up(changes, PAIR).unionByName(changes).groupBy(*PAIR)
-            counts.amend(pairs.agg(F.sum("frequency").alias("frequency")), PAIR, batch_note(batch_id))
+            totals = pairs.agg(F.sum("frequency").alias("frequency"))
+            counts.amend(totals, PAIR, batch_note(batch_id))
         append_once(history, arrived, batch_id, order_by=BASKET)
         newest = newest_rows(last_visits.unionByName(arrived), _CUSTOMER, "createdate")
         latest.amend(newest.distinct(), _CUSTOMER)
@@ -89,11 +90,13 @@ def _nearby(history: StoredTable, last_visits: DataFrame, arrived: DataFrame) ->
     """
     earliest = arrived.groupBy("cuscode").agg(F.min("createdate").alias("earliest"))
     late = skew_join(last_visits, earliest, _CUSTOMER).where("createdate >= earliest")
-    late, found = materialize_and_measure(late.select(earliest.columns).distinct(), rows=F.count("*"))
+    late = late.select(earliest.columns).distinct()
+    late, found = materialize_and_measure(late, rows=F.count("*"))
     if not found["rows"]:
         return last_visits
     theirs = materialize(skew_join(history.look_up(late, _CUSTOMER), late, _CUSTOMER))
     last_before = F.max(F.when(F.col("createdate") < F.col("earliest"), F.col("createdate")))
-    starts = theirs.groupBy("cuscode").agg(F.coalesce(last_before, F.min("earliest")).alias("start"))
+    start = F.coalesce(last_before, F.min("earliest"))
+    starts = theirs.groupBy("cuscode").agg(start.alias("start"))
     reopened = skew_join(theirs, starts, _CUSTOMER).where("createdate >= start")
     return not_matching(last_visits, late, _CUSTOMER).union(reopened.select(last_visits.columns))

@@ -28,7 +28,7 @@ def executed_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Count the rows `read` from and `written` to files in the block, by an event log in `folder`."""
+    """Count the rows `read` from and `written` to files, by an event log kept in `folder`."""
     jvm, context, moved = spark._jvm, spark._jsc.sc(), Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false")
     folder.mkdir()

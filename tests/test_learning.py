@@ -196,7 +196,7 @@ def test_clustered_search_equals_brute_force_even_with_a_hot_vector(spark):
     vectors = frame(spark, "id long, vector array<double>", enumerate(points.tolist()))
     found = largest_inner_products(vectors, vectors, 5, tile_size=200).select("id", "neighbour")
     nearest = np.argsort(-(points @ points.T).round(9), axis=1, kind="stable")[:, :5].tolist()
-    assert_same_rows(found, [(one, other) for one, others in enumerate(nearest) for other in others])
+    assert_same_rows(found, [(one, other) for one, row in enumerate(nearest) for other in row])
 
 
 def test_one_sided_data_gives_a_model_but_no_area(spark, tmp_path):
