@@ -82,7 +82,8 @@ def compact_windows(texts: Sequence[bytes], rule: PassageRule) -> dict[str, np.n
     for salt in _mix(np.arange(1, rule.hashes + 1, dtype=np.uint64)):
         hashes = _mix(tokens ^ salt)
         keys = np.append(hashes >> 32 << 32 | tie_breaks, np.uint64(0))
-        text, left, right = np.arange(len(texts)), offsets[:-1], offsets[1:] - rule.shingle_words + 1
+        text = np.arange(len(texts))
+        left, right = offsets[:-1], offsets[1:] - rule.shingle_words + 1
         while (wide := right - left >= rule.length).any():
             text, left, right = text[wide], left[wide], right[wide]
             lowest = np.minimum.reduceat(keys, _interleave(left, right))[::2]

@@ -33,7 +33,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined in page order by one line break, each with its character references decoded
     and its white space reduced to single spaces. A null or empty page, or one without an article,
-    gives the empty text. Every row is read alone and whole, in time linear in its length.
+    gives the empty text. Every row is read alone and whole, so repeated rows stay repeated.
     """
 
     @F.arrow_udf("string")

@@ -140,7 +140,8 @@ def _cuts(sizes: DataFrame, recipe: Recipe) -> DataFrame:
             *LEVELS, "budget div supply as full_epochs", "budget % supply as rest"
         )
     )
-    drawn = skew_join(sizes, leaves.where("rest > 0"), LEVELS).withColumn("draw", _draw(recipe.seed))
+    drawn = skew_join(sizes, leaves.where("rest > 0"), LEVELS)
+    drawn = drawn.withColumn("draw", _draw(recipe.seed))
     stream = running_total(drawn, LEVELS, ["draw", "n_tokens"], F.col("n_tokens"), "reached")
     still_needed = F.col("rest") - (F.col("reached") - F.col("n_tokens"))
     ends = stream.where((still_needed > 0) & (F.col("reached") >= F.col("rest"))).select(

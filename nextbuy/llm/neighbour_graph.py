@@ -192,7 +192,8 @@ def _introduce(circles: pa.Table, guests: pa.Table, degree: int, dimension: int)
     best = _strongest(owners, others, scores, degree)
     present, counts = np.unique(owners[best], return_counts=True)
     offsets = offsets_of(counts)
-    lists = {"ids": as_lists(offsets, names[others[best]]), "scores": as_lists(offsets, scores[best])}
+    ids = names[others[best]]
+    lists = {"ids": as_lists(offsets, ids), "scores": as_lists(offsets, scores[best])}
     return pa.table({"node": names[present], **lists})
 
 
@@ -213,7 +214,9 @@ def _merge(lists: pa.Table, degree: int) -> pa.Table:
     return pa.table({"node": names, **kept, "new_ids": by_owner(ids, new)})
 
 
-def _strongest(owners: np.ndarray, others: np.ndarray, scores: np.ndarray, limit: int) -> np.ndarray:
+def _strongest(
+    owners: np.ndarray, others: np.ndarray, scores: np.ndarray, limit: int
+) -> np.ndarray:
     """Where each owner's `limit` best distinct others first occur, by owner and falling score."""
     first = np.unique(owners * (others.max(initial=0) + 1) + others, return_index=True)[1]
     ranked = first[np.lexsort((-scores[first], owners[first]))]

@@ -83,7 +83,8 @@ def measure_recall(
 
 def _inner_product() -> Column:
     products = F.zip_with("query", "vector", lambda a, b: a.cast("double") * b.cast("double"))
-    return F.aggregate(products, F.lit(0.0), lambda total, x: total + F.zeroifnull(x)).alias("score")
+    total = F.aggregate(products, F.lit(0.0), lambda so_far, term: so_far + F.zeroifnull(term))
+    return total.alias("score")
 
 
 def _ranked(scored: DataFrame, k: int) -> DataFrame:

@@ -126,7 +126,7 @@ def _questions(echoes: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFr
             F.greatest(F.col("first") - margin, F.lit(0)).alias("first"),
             (F.col("last") + margin).alias("last"),
             "source_id",
-            F.expr("substring_index(substring_index(source, ' ', end), ' ', -count)").alias("excerpt"),
+            F.expr("substring_index(substring_index(source, ' ', end), ' ', -count) as excerpt"),
         )
     )
     questions = excerpted.unionByName(
@@ -182,7 +182,9 @@ def _settle_contested(verdicts: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _window_batches(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+def _window_batches(
+    batches: Iterator[pa.RecordBatch], rule: PassageRule
+) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
         windows = compact_windows(batch["text"].cast(pa.binary()).to_pylist(), rule)
         yield pa.record_batch({"doc_id": batch["doc_id"].take(windows.pop("text")), **windows})
@@ -202,7 +204,9 @@ def _sighting_batches(
         yield pa.record_batch({**earliest, "n": counts})
 
 
-def _verify_batches(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+def _verify_batches(
+    batches: Iterator[pa.RecordBatch], rule: PassageRule
+) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
         rows = [row | _verify(row["text"], row["questions"], rule) for row in batch.to_pylist()]
         yield pa.RecordBatch.from_pylist(rows, _VERDICT)

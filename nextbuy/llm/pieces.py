@@ -69,7 +69,8 @@ class Vocabulary:
             harmonic = sum(1 / rank for rank in range(1, len(ranked) + 1))
             own = {number: -math.log(rank * harmonic) for rank, number in enumerate(ranked, 1)}
         fallback = min(own.values()) - _FALLBACK_PENALTY
-        scores = [round(own.get(n, fallback) / _SCORE_STEP) * _SCORE_STEP for n in range(len(model))]
+        steps = (round(own.get(number, fallback) / _SCORE_STEP) for number in range(len(model)))
+        scores = [step * _SCORE_STEP for step in steps]
         return cls(spellings, scores, piece_ids, [byte_ids[value] for value in range(256)])
 
     def lattice(self) -> Lattice:

@@ -106,7 +106,8 @@ def close_pairs(
     others = tiles.toDF("other_counts", "other_part", "other_prints")
     pairs = skew_join(pairs, others, ["other_counts", "other_part"])
     compare = partial(_compare_tiles, radius=radius)
-    links = materialize(pairs.select("prints", "other_prints").mapInArrow(compare, "a long, b long"))
+    links = pairs.select("prints", "other_prints").mapInArrow(compare, "a long, b long")
+    links = materialize(links)
     release(sizes, tiles)
     return links
 

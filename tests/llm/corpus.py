@@ -14,7 +14,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Two WORDS",
-    "Ünï ÇÖDE 茶壶 😀 no break em\u0085next\x1cfile ﻿mark \x00nul",
+    "Ünï ÇÖDE 茶壶 😀 no\u00a0break\u2003em\u0085next\x1cfile \ufeffmark \x00nul",
     "  lead\n\n\ntrail  \r\n",
     "ha " * 300,
 ]

@@ -59,7 +59,7 @@ def test_the_article_is_found(layout):
     assert main_text(page) == "\n".join(blocks)
 
 
-@given(st.lists(st.sampled_from([*"<>&/!-[]=\"' x,", "<p>", "</p>", "<li", "<![", "&#", "<a ", "9"])))
+@given(st.lists(st.sampled_from([*"<>&/!-[]=\"' x,9", "<p>", "</p>", "<li", "<![", "&#", "<a "])))
 def test_broken_markup_gives_tidy_text(parts):
     text = main_text("".join(parts))
     assert all(line == " ".join(line.split()) != "" for line in text.splitlines())

@@ -82,7 +82,8 @@ def test_no_documents_give_no_rows(spark):
 def test_the_query_misses_no_verbatim_repeat(spark, data_root):
     folder = str(data_root / "sf0.01")
     texts = dict(queries.read_table(spark, folder, "documents").select("doc_id", "text").collect())
-    expected, found = repeated_words_plainly(texts), queries.repeated_passages(spark, folder).collect()
+    expected = repeated_words_plainly(texts)
+    found = queries.repeated_passages(spark, folder).collect()
     assert len(found) == len(texts)
     for row in found:
         assert removed_words(texts[row.doc_id], row) >= expected[row.doc_id]

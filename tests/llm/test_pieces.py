@@ -48,7 +48,8 @@ def test_whole_texts_get_the_best_of_their_uncut_lattice_and_decode_exactly(spar
     texts = [*ODD_TEXTS, "a ▁ mark", "x" * 3000, prose(1, 20_000)]
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]
     docs = documents(spark, rows).withColumns({"ids": F.lit("old"), "paths": F.lit("own")})
-    encoded = pieces.encode(docs, vocabulary, 4).withColumn("back", pieces.decode("ids", vocabulary))
+    encoded = pieces.encode(docs, vocabulary, 4)
+    encoded = encoded.withColumn("back", pieces.decode("ids", vocabulary))
     library = SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECE_MODEL_FILE))
     found = encoded.collect()
     assert all(row.back == library.decode(row.ids) == (row.text or "") for row in found)

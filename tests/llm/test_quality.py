@@ -35,7 +35,8 @@ def measured_plainly(text):
 
 
 def test_measurements_equal_plain_counting(spark):
-    tricky = ["a b c\n \na b c\n \na b c \n", "a b c1 x a b c 1", "a a a a", "a b c\x01 a b c a b c"]
+    tricky = ["a b c\n \na b c\n \na b c \n", "a b c1 x a b c 1", "a a a a"]
+    tricky.append("a b c\x01 a b c a b c")
     texts = [*ODD_TEXTS, *tricky, *SPOILED.values(), prose(4, 60_000) + " " + CLEAN * 2]
     rows = [*enumerate(texts), (None, "x"), (3, "one")]
     entries = quality.ledger(documents(spark, rows))
