@@ -29,7 +29,7 @@ class Factorisation:
 
     dimensions: int = 24
     iterations: int = 5
-    confidence: float = 40.0
+    confidence: float = 20.0
     regularisation: float = 0.5
     cells_per_shard: int = 10_000
     seed: int = 1
