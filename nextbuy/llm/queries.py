@@ -169,6 +169,23 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.select("doc_id", *mixing.LEVELS, "epoch", "n_tokens", "n_taken")
 
 
+NAMED_QUERIES = {
+    query.__name__: query
+    for query in (
+        quality_verdicts,
+        simhash_groups,
+        balanced_shards,
+        graph_neighbours,
+        secret_spans,
+        stored_token_ids,
+        main_texts,
+        best_segmentations,
+        repeated_passages,
+        source_mixture,
+    )
+}
+
+
 def _checksums(id_lists: pa.Array) -> pa.Array:
     offsets, ids = unpack_lists(id_lists)
     checksums = [zlib.crc32(ids[start:stop].astype("<u4")) for start, stop in pairwise(offsets)]
