@@ -22,6 +22,7 @@ from nextbuy.streaming.shortlists import SHORTLISTS, merge_shortlists
 from nextbuy.streaming.state import append_once, batch_note, holds_batch
 
 _USER = ["user_id"]
+_BATCH = ["user_id", "as_of"]
 _WINNING_LINES = columns(user_id=ID, recommends=TEXT, file_name=TEXT, written=COUNT, line_id=ID)
 
 
@@ -79,7 +80,7 @@ class LogToServing(_ServingStream):
             return
         known = materialize(users.look_up(scored, _USER))
         merged = merge_shortlists(known, scored, self.ranking.list_size)
-        lists = materialize(matching(merged, scored, ["user_id", "as_of"]))
+        lists = materialize(merged.join(scored.select(_BATCH).distinct(), _BATCH, "left_semi"))
         self._serve(lists, known, batch_id)
         users.amend(lists, _USER, notes)
 
@@ -141,6 +142,6 @@ class ListFilesToServing(_ServingStream):
         append_once(self.quarantine(), rejected_lines(batch), batch_id)
         arrived = valid_lines(batch)
         winners = last_line_per_user(arrived.unionByName(users.look_up(arrived, _USER)))
-        lists = materialize(matching(winners, arrived, [*_USER, *POSITION]))
+        lists = materialize(winners.join(arrived, [*_USER, *POSITION], "left_semi"))
         self.publish(serving, serving.look_up(lists, _USER), lists)
         users.amend(lists, _USER, batch_note(batch_id))
