@@ -2,6 +2,9 @@
 
 Rows travel between the executors and the database in parallel. The application itself only sends
 short set-based statements, and data values are never part of their text.
+
+Many databases cannot hold NaN or infinity. A table created here therefore has, for each double
+column, a text column with `NON_FINITE_SUFFIX` that holds such values; reading restores them.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -18,14 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nextbuy.functions.scores import is_finite
 from nextbuy.functions.times import Moment, as_time
-from nextbuy.schemas import TIME, SchemaError
+from nextbuy.schemas import SCORE, TIME, SchemaError
 from nextbuy.session import runs_in_one_process
 from nextbuy.sources.dialects import dialect_of
 from nextbuy.sources.scratch import materialize_and_measure, release
 
 SETTING_PREFIX = "spark.nextbuy.jdbc."
 WAREHOUSE_SETTING_PREFIX = "spark.nextbuy.warehouse.jdbc."
+NON_FINITE_SUFFIX = "_non_finite"
 LOAD_ATTEMPTS = 3
 
 # A time column with the begin and end of a half-open range; None leaves that side open.
@@ -120,11 +125,12 @@ class Database:
             statements = []
             for table, rows in tables.items():
                 if not self.exists(table):
-                    self._create(table, rows.schema)
+                    self._create(table, _set_non_finite_aside(rows, _spares(rows.schema)).schema)
                     on_failure.callback(self.execute, f"DROP TABLE {table}")
                 columns = self.quoted_columns(table)
                 if missing := [name for name in rows.columns if name.lower() not in columns]:
                     raise SchemaError(f"{table} has no column {', '.join(missing)}")
+                rows = _set_non_finite_aside(rows, _spares(rows.schema, columns))
                 staging, values = stagings.enter_context(self.staged(rows))
                 into, selected = ", ".join(map(columns.get, values)), ", ".join(values.values())
                 if mode == "replace":
@@ -213,7 +219,9 @@ class Database:
             raise SchemaError(f"{source} has no column {', '.join(missing)}")
         as_text = f"{self.dialect.time_as_text} AS {{0}}"
         sent = quoted | {name: as_text.format(quoted[name]) for name in times}
-        query = f"SELECT {', '.join(sent[name.lower()] for name in schema.names)} FROM {source}"
+        spares = _spares(schema, quoted)
+        names = [*map(str.lower, schema.names), *spares.values()]
+        query = f"SELECT {', '.join(map(sent.get, names))} FROM {source}"
         if during:
             query += f" WHERE {self._within(quoted[during[0]], *during[1:])}"
 
@@ -221,7 +229,8 @@ class Database:
         mixed = " + ".join(f"ABS(MOD(COALESCE({quoted[key]}, 0), {_SPLIT_PRIME}))" for key in keys)
         shares = [f"MOD({mixed}, {self.connections}) = {n}" for n in range(self.connections)]
         declared = [F.col(field.name).cast(field.dataType).alias(field.name) for field in schema]
-        return self._select(query, shares if keys else None).select(declared)
+        restored = {name: F.coalesce(name, F.col(own).cast(SCORE)) for name, own in spares.items()}
+        return self._select(query, shares if keys else None).withColumns(restored).select(declared)
 
     def _within(self, column: str, begin: Moment | None, end: Moment | None) -> str:
         bounds = [
@@ -325,6 +334,20 @@ def _quoted(name: str, quote: str) -> str:
     return quote + name.replace(quote, quote * 2) + quote
 
 
+def _spares(schema: StructType, among: Container[str] | None = None) -> dict[str, str]:
+    """Each double column's column for non-finite values, if that is `among` a table's."""
+    spares = {f.name: f.name.lower() + NON_FINITE_SUFFIX for f in schema if f.dataType == SCORE}
+    return {name: spare for name, spare in spares.items() if among is None or spare in among}
+
+
+def _set_non_finite_aside(rows: DataFrame, spares: Mapping[str, str]) -> DataFrame:
+    for name, spare in spares.items():
+        value, finite = F.col(name), is_finite(name)
+        parted = {name: F.when(finite, value), spare: F.when(~finite, value.cast("string"))}
+        rows = rows.withColumns(parted)
+    return rows
+
+
 def _time_columns(schema: StructType) -> list[str]:
     return [field.name.lower() for field in schema if field.dataType == TIME]
 
