@@ -35,6 +35,7 @@ WRITES_BEFORE_MERGING = 24
 COMMITTED_TO = "committed_to"
 
 _VERSIONS = "_versions"
+_GENERATIONS_NOTE = "merge_generations"
 _PARTITION = "part"
 _UNPARTITIONED = "all"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -97,9 +98,26 @@ class StoredTable:
         """The data folders that make up this version; `read_folders` reads some of them."""
         return [*(folder for own in self._folders.values() for folder in own), *self._amendments]
 
-    def partitions_written_more_than(self, times: int) -> list[str]:
-        """The partitions whose rows are scattered over more than `times` separate writes."""
-        return [name for name, folders in self._folders.items() if len(folders) > times]
+    def merge_small_writes(self, order_by: Sequence[str] = ()) -> None:
+        """Merge a partition's latest writes once there are many, so that reading stays quick.
+
+        Like the digits of a counter, writes merge with others of their own generation. A row is
+        thus rewritten a logarithmic number of times, not at every merge.
+        """
+        generations = self.notes.get(_GENERATIONS_NOTE, {})
+        kept, merged = dict(self._folders), {}
+        for name, folders in self._folders.items():
+            ages = [generations.get(folder, 0) for folder in folders]
+            if (count := ages.count(ages[-1])) > WRITES_BEFORE_MERGING:
+                kept[name], merged[name] = folders[:-count], ages[-1] + 1
+        if not merged:
+            return
+        staying = {folder for folders in kept.values() for folder in folders}
+        written = self._write(self.read_folders(set(self.folders) - staying), order_by, True)
+        generations = {folder: age for folder, age in generations.items() if folder in staying}
+        generations |= {folder: merged[name] for name, folder in written.items()}
+        self._commit(kept, written, {_GENERATIONS_NOTE: generations})
+        self.merge_small_writes(order_by)
 
     def days(self, column: str, begin: date | None, end: date | None) -> list[str]:
         """The stored partitions in `[begin, end)` of a table laid out by the day of `column`."""

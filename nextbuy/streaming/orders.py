@@ -25,7 +25,7 @@ from nextbuy.sources.shop import Shop
 from nextbuy.sources.stored import StoredTable, by_day
 from nextbuy.streaming.base import TableStream
 from nextbuy.streaming.shortlists import SHORTLISTS, merge_shortlists
-from nextbuy.streaming.state import batch_note, holds_batch
+from nextbuy.streaming.state import append_once
 
 _CANDIDATES = columns(cuscode=ID, run_day=DAY, createdate=TIME, nextproductid=ID, weight=SCORE)
 
@@ -54,8 +54,7 @@ class OrdersAndLinesToPurchases(TableStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         purchases = skew_join(batch, self.shop.table("products"), ["wareskucode"])
-        if not holds_batch(table := self._purchases(), batch_id):
-            table.append(purchases, batch_note(batch_id))
+        append_once(self._purchases(), purchases, batch_id)
 
     def result(self) -> DataFrame:
         return self._purchases().read()

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from nextbuy.sources import stored
 from nextbuy.sources.stored import StoredTable
 
 _BATCH_NOTE = "last_batch"
@@ -26,5 +25,4 @@ def append_once(
     """Append a micro-batch's rows unless an earlier attempt already did."""
     if not holds_batch(table, batch_id):
         table.append(rows, batch_note(batch_id), order_by)
-    if scattered := table.partitions_written_more_than(stored.WRITES_BEFORE_MERGING):
-        table.replace(table.read(scattered), scattered, order_by=order_by)
+    table.merge_small_writes(order_by)

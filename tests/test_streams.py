@@ -265,4 +265,10 @@ def test_small_writes_are_merged_now_and_then(spark, tmp_path, monkeypatch):
         assert_same_rows(keyed.read(), expected.items())
         assert_same_rows(keyed.look_up(rows, ["id"]), changes.items())
     assert folders == [1, 2, 3, 1]
-    assert journal.read().count() == 6 and not journal.partitions_written_more_than(2)
+    assert journal.read().count() == 6 and len(journal.folders) == 2
+
+    first_merge = journal.folders[0]
+    for batch_id in range(4, 9):
+        assert journal.folders[0] == first_merge
+        state.append_once(journal, rows, batch_id)
+    assert journal.read().count() == 11 and len(journal.folders) == 1
