@@ -19,7 +19,8 @@ from nextbuy.session import shuffle_partitions
 from nextbuy.sources.scratch import materialize, release
 
 _KEY_DIGITS = 32
-_PROBES_PER_SPLIT = 64
+_PROBES_PER_PASS = 1 << 16
+_PROBES_PER_SPLIT = range(4, 65)
 _BINS_PER_TASK = 4
 
 
@@ -95,7 +96,7 @@ def write_shards(docs: DataFrame, location: str, shards: int, **options) -> Data
 
 def _plan_runs(sizes: DataFrame, shards: int, tolerance: float, tasks: int) -> list[_Run]:
     lowest, highest = "0" * _KEY_DIGITS, "F" * _KEY_DIGITS
-    bins = _histogram(sizes, [lowest, *_probes(lowest, highest, shards * _PROBES_PER_SPLIT)])
+    bins = _histogram(sizes, [lowest, *_probes(lowest, highest, shards * _probes_each(shards))])
     if not bins:
         return [_Run(lowest, 0, 0)]
     total = sum(bin.size for bin in bins)
@@ -143,7 +144,7 @@ def _nearest_splitters(
 def _refine(sizes: DataFrame, bins: list[_Bin], coarse: list[_Bin]) -> list[_Bin]:
     probes = {bin.first_key for bin in bins}
     for bin in coarse:
-        probes.update(_probes(bin.first_key, bin.last_key, _PROBES_PER_SPLIT))
+        probes.update(_probes(bin.first_key, bin.last_key, _probes_each(len(coarse))))
     return _histogram(sizes, sorted(probes))
 
 
@@ -160,6 +161,11 @@ def _probes(first_key: str, last_key: str, count: int) -> list[str]:
     return [f"{first + (last - first) * step // count:0{_KEY_DIGITS}X}" for step in steps]
 
 
+def _probes_each(splits: int) -> int:
+    """With many splits, more passes with fewer probes keep the histogram small."""
+    return min(max(_PROBES_PER_PASS // splits, _PROBES_PER_SPLIT[0]), _PROBES_PER_SPLIT[-1])
+
+
 def _divisible(bin: _Bin) -> bool:
     return bin.first_key != bin.last_key
 
