@@ -4,16 +4,23 @@ Each query keeps a beam of the nearest nodes seen so far. A hop joins the beam's
 circles and those to their vectors. A query is done when a hop brings nothing nearer.
 """
 
+import logging
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.functions.arrays import as_matrix, unpack_lists
-from nextbuy.llm.neighbour_graph import NeighbourGraph, block_of, fetch, usable_vectors
+from nextbuy.llm.neighbour_graph import NeighbourGraph, block_of, build_graph, fetch, usable_vectors
 from nextbuy.operators.skew import skew_join, top_rows
-from nextbuy.sources.scratch import materialize_and_measure, release
+from nextbuy.sources.scratch import materialize, materialize_and_measure, release
+
+BEAM = 160
 
+_ROUNDING_SLACK = 1e-12
 _ID_LIST = pa.list_(pa.int64())
 _BEAM = pa.schema(
     {
@@ -25,8 +32,37 @@ _BEAM = pa.schema(
     }
 )
 
+logger = logging.getLogger(__name__)
+
 
-def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 160) -> DataFrame:
+def nearest_neighbours(
+    embeddings: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    min_recall: float = 0.92,
+    beam: int = BEAM,
+    **graph_options: float,
+) -> DataFrame:
+    """Index `embeddings` and `search` them, with a measured recall of at least `min_recall`.
+
+    A fixed beam finds less as the table grows, so it is doubled until `measure_recall` is content.
+    If a wider beam no longer helps, the result comes with a warning: the graph needs more degree.
+    """
+    graph, reached = build_graph(embeddings, **graph_options), -1.0
+    while True:
+        found = materialize(search(graph, queries, k, beam))
+        before, reached = reached, measure_recall(found, embeddings, queries, k)
+        logger.info("a beam of %d finds %.3f of the nearest neighbours", beam, reached)
+        if reached >= min_recall:
+            return found
+        if reached <= before:
+            logger.warning("recall stays at %.3f, below the wanted %.3f", reached, min_recall)
+            return found
+        release(found)
+        beam *= 2
+
+
+def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = BEAM) -> DataFrame:
     """`(query_id, rank, vec_id, score)`: the `k` nearest found for rows `(query_id, embedding)`.
 
     The score is the inner product in double precision, and ties go to the smaller id. The indexed
@@ -37,7 +73,7 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 1
     beam = max(beam, shortlist)
     entries = graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(shortlist).collect()
     own_nodes = graph.members.withColumnRenamed("vec_id", "query_id")
-    asked = top_rows(usable_vectors(queries, "query_id"), ["query_id"], ["vector"], 1)
+    asked = _distinct_queries(queries)
     beams, found = materialize_and_measure(
         asked.join(own_nodes, "query_id", "left").select(
             "query_id",
@@ -64,21 +100,41 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 1
 
 
 def measure_recall(
-    found: DataFrame, embeddings: DataFrame, queries: DataFrame, k: int = 20, probes: int = 100
+    found: DataFrame, embeddings: DataFrame, queries: DataFrame, k: int = 20, probes: int = 200
 ) -> float:
-    """The share of the true `k` nearest that `found` holds; 1 if there are none.
+    """The share of the true `k` nearest that `found` holds, or equally near ones; 1 if none.
 
     The truth comes from brute force over all rows for `probes` pseudo-random queries.
     """
-    asked = usable_vectors(queries, "query_id").distinct().withColumnRenamed("vector", "query")
-    asked = asked.orderBy(F.xxhash64("query_id")).limit(probes)
-    all_probes = asked.agg(F.collect_list(F.struct("query_id", "query"))).scalar()
-    pairs = usable_vectors(embeddings, "vec_id").distinct().withColumn("probes", all_probes)
-    pairs = pairs.select("vec_id", "vector", F.inline("probes"))
-    truth = _ranked(pairs.select("query_id", "vec_id", _inner_product()), k)
-    hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
-    joined = truth.join(hits, ["query_id", "vec_id"], "left")
-    return joined.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
+    asked = _distinct_queries(queries).orderBy(F.xxhash64("query_id")).limit(probes).toArrow()
+    if not len(asked):
+        return 1.0
+    query_ids = asked["query_id"].to_numpy()
+    matrix = as_matrix(asked["vector"], pc.max(pc.list_value_length(asked["vector"])).as_py())
+
+    def nearest_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = matrix.astype(float) @ as_matrix(batch["vector"], matrix.shape[1]).T
+            best = np.argsort(-scores, axis=1)[:, : k + 1]
+            yield pa.record_batch(
+                {
+                    "query_id": query_ids.repeat(best.shape[1]),
+                    "vec_id": batch["vec_id"].take(best.ravel()),
+                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
+                }
+            )
+
+    rows = usable_vectors(embeddings, "vec_id").distinct()
+    scored = rows.mapInArrow(nearest_in_batches, "query_id long, vec_id long, score double")
+    bar = F.min(F.col("score") - _ROUNDING_SLACK * F.abs("score")).alias("bar")
+    truth = _ranked(scored, k).groupBy("query_id").agg(bar, F.count("*").alias("wanted"))
+    hits = truth.join(found, "query_id", "left").groupBy("query_id", "wanted")
+    hits = hits.agg(F.count_if(F.col("score") >= F.col("bar")).alias("hits"))
+    return hits.agg(F.coalesce(F.sum("hits") / F.sum("wanted"), F.lit(1.0))).first()[0]
+
+
+def _distinct_queries(queries: DataFrame) -> DataFrame:
+    return top_rows(usable_vectors(queries, "query_id"), ["query_id"], ["vector"], 1)
 
 
 def _inner_product() -> Column:

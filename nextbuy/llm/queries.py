@@ -12,7 +12,6 @@ from nextbuy.functions.arrays import unpack_lists
 from nextbuy.llm import (
     html_text,
     mixing,
-    neighbour_graph,
     neighbour_search,
     passages,
     pieces,
@@ -102,7 +101,7 @@ def graph_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     embeddings = read_table(spark, data_dir, "embeddings")
     asked = embeddings.where("vec_id % 20 = 0").selectExpr("vec_id as query_id", "embedding")
-    return neighbour_search.search(neighbour_graph.build_graph(embeddings), asked, k=20)
+    return neighbour_search.nearest_neighbours(embeddings, asked, k=20)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

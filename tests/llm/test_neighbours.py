@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.llm import queries
 from nextbuy.llm.neighbour_graph import build_graph
-from nextbuy.llm.neighbour_search import measure_recall, search
+from nextbuy.llm.neighbour_search import measure_recall, nearest_neighbours, search
 from tests.compare import assert_same_rows
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -38,6 +38,17 @@ def test_the_query_finds_nine_in_ten_with_exact_scores(spark, data_root):
     assert half == pytest.approx(0.5, abs=0.01)
 
 
+def test_a_beam_that_finds_too_little_is_widened(spark, data_root, caplog):
+    embeddings = queries.read_table(spark, str(data_root / "sf0.01"), "embeddings")
+    vectors = {row.vec_id: row.embedding for row in embeddings.collect()}
+    asked = embeddings.where("vec_id < 40").withColumnRenamed("vec_id", "query_id")
+    with caplog.at_level("INFO", "nextbuy.llm.neighbour_search"):
+        found = nearest_neighbours(embeddings, asked, k=5, min_recall=0.75, beam=12, degree=8)
+    truth = {(query, n) for query, _, n, _ in nearest_plainly(vectors, range(40), 5)}
+    hits = truth & {(row.query_id, row.vec_id) for row in found.collect()}
+    assert "a beam of 24" in caplog.text and len(hits) >= 0.75 * len(truth)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     vectors = {n: [1.0, 0.5] for n in range(100, 160)}
     vectors |= {1: [2.0**100, 0.0], 2: [-1.0, 2.0], 3: [0.5, 1.0], 4: [3.0], -7: [0.0, -1.0]}
