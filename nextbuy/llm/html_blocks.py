@@ -30,9 +30,10 @@ FURNITURE_ROLES = frozenset(
 )
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies discussion foot footer header masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply share side
-    sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
+    comments consent cookie cookies copyright disclaimer discussion foot footer gdpr header login
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    recommended related replies reply share side sidebar signup social sponsor sponsored subscribe
+    toolbar topbar widget""".split()
 )
 # Words that mark the article, and words that begin a name for a state, as in "has-sidebar".
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
@@ -67,6 +68,7 @@ class _Open(NamedTuple):
     hidden: bool
     suspicion: int
     in_link: bool
+    heads_article: bool
 
 
 def read_blocks(html: str) -> tuple[list[Node], list[Block]]:
@@ -85,7 +87,7 @@ class _BlockReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("body", 0, False)]
         self.blocks: list[Block] = []
-        self._open = [_Open("", 0, False, 0, False)]
+        self._open = [_Open("", 0, False, 0, False, False)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
@@ -101,12 +103,15 @@ class _BlockReader(HTMLParser):
         node, suspicion = outer.node, outer.suspicion
         if tag in BLOCKS and not outer.hidden:
             self.end_block()
-            node, suspicion = len(self.nodes), suspicion + suspect
+            # Of an article's own header, the title belongs to the article.
+            is_title = tag in HEADINGS and outer.heads_article
+            node, suspicion = len(self.nodes), suspicion + suspect - is_title
             self.nodes.append(Node(tag, outer.node, marks_article))
         elif suspect and not (self._open_tags["pre"] or self._open_tags["code"]):
             hidden = True
         in_link = outer.in_link or (tag == "a" and any(name == "href" for name, _ in attrs))
-        self._open.append(_Open(tag, node, outer.hidden or hidden, suspicion, in_link))
+        heads = tag == "header" and self._open_tags["article"] > 0
+        self._open.append(_Open(tag, node, outer.hidden or hidden, suspicion, in_link, heads))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

@@ -22,9 +22,11 @@ FULL_PARAGRAPH_CHARS = 25
 ARTICLE_BONUS = 25
 SIBLING_SHARE = 0.2
 MAX_PROSE_LINK_DENSITY = 0.25
+MIN_MENU_LINK_DENSITY = 0.8
 
 # Elements that structure the text of an article but are never the article themselves.
 _INNER = PARAGRAPHS | set("blockquote dl figure hgroup ol tbody tfoot thead tr ul".split())
+_MENU_SHAPES = frozenset("div ol section ul".split())
 _COMMA = re.compile("[,،、，]")
 
 
@@ -53,29 +55,40 @@ def main_text(html: str) -> str:
     if not scores[best]:
         return ""
 
+    kept = _within(nodes, _article_parts(nodes, blocks, best, scores, link_density))
+    is_menu = [
+        kept[node.parent] and node.tag in _MENU_SHAPES and density >= MIN_MENU_LINK_DENSITY
+        for node, density in zip(nodes, link_density, strict=True)
+    ]
+    in_menu = _within(nodes, is_menu)
+    return "\n".join(block.text for block in blocks if kept[block.node] and not in_menu[block.node])
+
+
+def _article_parts(
+    nodes: list[Node], blocks: list[Block], best: int, scores: list[float], links: list[float]
+) -> list[bool]:
+    """The best container with its fitting siblings, or the `article` element that holds them."""
+    enclosing = best
+    while enclosing and nodes[enclosing].tag != "article":
+        enclosing = nodes[enclosing].parent
+    if enclosing:
+        return [number == enclosing for number in range(len(nodes))]
+
     # Wrappers that add no text of their own do not separate a container from its siblings.
     sizes = _totals(nodes, blocks, [1] * len(blocks))
-    is_whole = nodes[best].tag in ("article", "main")
+    is_whole, bar = nodes[best].tag == "main", SIBLING_SHARE * scores[best]
     while best and sizes[nodes[best].parent] == sizes[best]:
-        scores[nodes[best].parent], best = scores[best], nodes[best].parent
-        is_whole |= nodes[best].tag in ("article", "main")
-
-    parent = nodes[best].parent
-    in_article = _within(nodes, [node.tag == "article" for node in nodes])[parent]
+        best = nodes[best].parent
+        is_whole |= nodes[best].tag == "main"
 
-    def belongs(number: int, node: Node) -> bool:
-        if number == best or (number == parent and in_article):
-            return True
-        if not number or node.parent != parent:
-            return False
-        if is_whole and not node.marks_article:
+    def continues(number: int, node: Node) -> bool:
+        if is_whole or not number or node.parent != nodes[best].parent:
             return False
         if node.tag in _INNER or node.tag == "table":
-            return node.tag in HEADINGS or link_density[number] <= MAX_PROSE_LINK_DENSITY
-        return scores[number] >= SIBLING_SHARE * scores[best]
+            return node.tag in HEADINGS or links[number] <= MAX_PROSE_LINK_DENSITY
+        return scores[number] >= bar
 
-    kept = _within(nodes, [belongs(number, node) for number, node in enumerate(nodes)])
-    return "\n".join(block.text for block in blocks if kept[block.node])
+    return [number == best or continues(number, node) for number, node in enumerate(nodes)]
 
 
 def _trusted(nodes: list[Node], blocks: list[Block]) -> list[Block]:

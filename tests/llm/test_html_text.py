@@ -34,6 +34,11 @@ PAGES = {
         f"<div><p>{C}</p></div><ul>{LINKS}</ul></div>",
         ["T", A, B, C],
     ),
+    "sections of an article": (
+        f"<article><header><h1>T</h1><p>By someone</p></header><div><section>{f'<p>{A}' * 30}"
+        f"</section><section><p><a href=/>Link</a></section></div><ul>{LINKS}</ul></article>",
+        ["T", *[A] * 30, "Link"],
+    ),
     "table layout": (f"<table><tr><td><ul>{LINKS}</ul><td>{A}<br><br>{B}</table>", [A, B]),
     "furniture inside": (
         f"<main><p>{A}<span class='ad'>Buy</span></p><div class='shareBar'>Share</div>"
