@@ -22,7 +22,7 @@ FULL_PARAGRAPH_CHARS = 25
 ARTICLE_BONUS = 25
 SIBLING_SHARE = 0.2
 MAX_PROSE_LINK_DENSITY = 0.25
-MIN_MENU_LINK_DENSITY = 0.8
+MENU_LINK_DENSITY = 0.8
 
 # Elements that structure the text of an article but are never the article themselves.
 _INNER = PARAGRAPHS | set("blockquote dl figure hgroup ol tbody tfoot thead tr ul".split())
@@ -55,17 +55,18 @@ def main_text(html: str) -> str:
     if not scores[best]:
         return ""
 
-    kept = _within(nodes, _article_parts(nodes, blocks, best, scores, link_density))
+    sizes = _totals(nodes, blocks, [1] * len(blocks))
+    kept = _within(nodes, _article_parts(nodes, sizes, best, scores, link_density))
     is_menu = [
-        kept[node.parent] and node.tag in _MENU_SHAPES and density >= MIN_MENU_LINK_DENSITY
-        for node, density in zip(nodes, link_density, strict=True)
+        kept[node.parent] and node.tag in _MENU_SHAPES and size > 1 and links >= MENU_LINK_DENSITY
+        for node, size, links in zip(nodes, sizes, link_density, strict=True)
     ]
     in_menu = _within(nodes, is_menu)
     return "\n".join(block.text for block in blocks if kept[block.node] and not in_menu[block.node])
 
 
 def _article_parts(
-    nodes: list[Node], blocks: list[Block], best: int, scores: list[float], links: list[float]
+    nodes: list[Node], sizes: list[int], best: int, scores: list[float], links: list[float]
 ) -> list[bool]:
     """The best container with its fitting siblings, or the `article` element that holds them."""
     enclosing = best
@@ -75,7 +76,6 @@ def _article_parts(
         return [number == enclosing for number in range(len(nodes))]
 
     # Wrappers that add no text of their own do not separate a container from its siblings.
-    sizes = _totals(nodes, blocks, [1] * len(blocks))
     is_whole, bar = nodes[best].tag == "main", SIBLING_SHARE * scores[best]
     while best and sizes[nodes[best].parent] == sizes[best]:
         best = nodes[best].parent
