@@ -11,6 +11,8 @@ from nextbuy.functions.arrays import offsets_of, unpack_lists
 
 SLICE_BYTES = 4 << 20
 
+_BYTES_PER_LOOKUP = 1 << 16
+
 
 def even_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive `[start, stop)` ranges that pass `limit` by at most one item."""
@@ -27,6 +29,8 @@ def text_slices(
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, stop in even_ranges(sizes, limit):
             yield batch.slice(start, stop - start)
+        # Workers are reused, and an idle one should not sit on what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
 
 class Segments(NamedTuple):
@@ -46,7 +50,10 @@ class Segments(NamedTuple):
         bounds = bounds - bounds[0]
 
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = may_cut.ravel()[content[:-1].astype(np.uint16) << 8 | content[1:]]
+        for start in range(0, len(content), _BYTES_PER_LOOKUP):
+            run = content[start : start + _BYTES_PER_LOOKUP + 1]
+            pairs = run[:-1].astype(np.uint16) << 8 | run[1:]
+            is_cut[start + 1 : start + len(run)] = may_cut.take(pairs)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]

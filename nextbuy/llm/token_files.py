@@ -11,32 +11,26 @@ Each task attempt writes under new names and the manifest is committed last. Fil
 attempts are thus never listed, and a store without a manifest is unfinished.
 """
 
-import json
-import os
-import string
 import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from nextbuy.functions.arrays import as_lists, offsets_of
-from nextbuy.llm.batches import Segments, even_ranges, text_slices
+from nextbuy.llm.batches import even_ranges, text_slices
 from nextbuy.llm.expressions import ids_and_texts
+from nextbuy.llm.token_encoding import BatchEncoder
 from nextbuy.operators.ordered import running_total
 from nextbuy.operators.skew import spread
 
 _PART_SCHEMA = "name string, dtype string, n_docs long, n_null_ids long, n_tokens long"
 _SLICE_BYTES = 12 << 20
-_BYTES_PER_CALL = 1 << 17
 _TOKENS_PER_BATCH = 1 << 20
 
 
@@ -47,9 +41,10 @@ def write_token_files(docs: DataFrame, location: str, tokenizer_file: str, end_i
     id alone. Rows with a null id come first. Rows with equal ids are all written, ordered by text.
     `location` is a path or URI that PyArrow can open on every executor.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    write = partial(_write_part, location=location, definition=definition, end_id=end_id)
+    encoder = BatchEncoder(tokenizer_file)
+    ranged = ids_and_texts(docs).repartitionByRange("doc_id")
+    ordered = ranged.sortWithinPartitions("doc_id", "text")
+    write = partial(_write_part, location=location, encoder=encoder, end_id=end_id)
     parts = ordered.mapInArrow(write, _PART_SCHEMA).withColumn("part", F.spark_partition_id())
     parts.write.parquet(f"{location}/written")
 
@@ -75,26 +70,20 @@ def open_array(location: str, dtype: str) -> np.ndarray:
 
 
 def _write_part(
-    batches: Iterator[pa.RecordBatch], location: str, definition: str, end_id: int
+    batches: Iterator[pa.RecordBatch], location: str, encoder: BatchEncoder, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     slices = text_slices(batches, _SLICE_BYTES)
     if (first := next(slices, None)) is None:
         return
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer, may_cut = Tokenizer.from_str(definition), _safe_cuts(json.loads(definition))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    dtype = "<u2" if max(*tokenizer.get_vocab().values(), end_id) < 1 << 16 else "<u4"
+    dtype = "<u2" if max(encoder.highest_id, end_id) < 1 << 16 else "<u4"
 
     files, folder = fs.FileSystem.from_uri(f"{location}/parts")
     files.create_dir(folder)
     name, lengths, doc_ids, null_ids = uuid.uuid4().hex, [], [], 0
     with files.open_output_stream(f"{folder}/{name}.ids") as sink:
         for batch in chain([first], slices):
-            segments = Segments.cut(batch["text"], may_cut)
-            starts, ids = segments.spell_out(_encode(tokenizer, segments.distinct, dtype))
-            bounds = starts[segments.text_offsets]
-            sink.write(np.insert(ids, bounds[1:], end_id))
+            bounds, ids = encoder.encode(batch["text"])
+            sink.write(np.insert(ids.astype(dtype), bounds[1:], end_id))
             lengths.append(np.diff(bounds) + 1)
             doc_ids.append(batch["doc_id"].fill_null(0).to_numpy().astype("<i8"))
             null_ids += batch["doc_id"].null_count
@@ -106,44 +95,6 @@ def _write_part(
     yield pa.RecordBatch.from_pylist([{"name": name, "dtype": dtype, **counts}])
 
 
-def _encode(tokenizer: Tokenizer, segments: pa.Array, dtype: str) -> pa.ListArray:
-    sizes = pc.binary_length(segments).to_numpy()
-    lengths, ids = [], [np.zeros(0, dtype)]
-    for start, stop in even_ranges(sizes, _BYTES_PER_CALL):
-        texts = segments[start:stop].cast(pa.large_string()).to_pylist()
-        encoded = [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths += map(len, encoded)
-        ids.append(np.fromiter(chain.from_iterable(encoded), dtype))
-    return as_lists(offsets_of(lengths), np.concatenate(ids))
-
-
-def _safe_cuts(definition: dict) -> np.ndarray:
-    """The byte pairs between which a text can be cut without changing its ids.
-
-    The byte-level pre-tokenizer always starts afresh where white space begins, and at punctuation
-    after a letter or digit. Any other kind of tokenizer is given whole texts.
-    """
-    may_cut = np.zeros((256, 256), bool)
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
-    if (
-        splitter.get("type") != "ByteLevel"
-        or splitter.get("add_prefix_space")
-        or not splitter.get("use_regex", True)
-        or definition.get("normalizer")
-        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    ):
-        return may_cut
-    may_cut[:, list(string.whitespace.encode())] = True
-    spaces = filter(str.isspace, map(chr, range(1 << 16)))
-    may_cut[[space.encode()[-1] for space in spaces]] = False
-    alphanumeric = (string.ascii_letters + string.digits).encode()
-    may_cut[np.ix_(list(alphanumeric), list(string.punctuation.encode()))] = True
-    for token in added:
-        content = list(token["content"].encode())
-        may_cut[content[:-1], content[1:]] = False
-    return may_cut
-
-
 def _read_parts(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
     for part in chain.from_iterable(batch.to_pylist() for batch in batches):
         stem = f"{location}/parts/{part['name']}"

@@ -12,7 +12,7 @@ from nextbuy.llm import queries, token_files
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0 　.,'<|é茶😀àZ7²", "'s", "ll", "the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000.,'<|é茶😀àZ7²×ßяώ", "'s", "ll", "the", "<|endoftext|>"]
 
 
 def stored_plainly(rows, tokenizer_file, end_id):
@@ -25,9 +25,10 @@ def stored_plainly(rows, tokenizer_file, end_id):
 
 
 @pytest.mark.parametrize(
-    ("name", "end_id", "dtype"), [("byte_bpe_50k.json", 0, "<u2"), ("word_bpe_49k.json", 70_000, "<u4")]
+    ("name", "end_id", "dtype"),
+    [("byte_bpe_50k.json", 0, "<u2"), ("word_bpe_49k.json", 70_000, "<u4")],
 )
-def test_files_hold_the_ids_in_document_order(spark, many_partitions, tmp_path, name, end_id, dtype):
+def test_files_hold_the_ids_in_order(spark, many_partitions, tmp_path, name, end_id, dtype):
     chance = random.Random(1)
     jumbles = ["".join(chance.choices(AWKWARD, k=80)) for _ in range(300)]
     rows = [*enumerate([*ODD_TEXTS, *jumbles, prose(1, 40_000)]), (3, "again"), (None, "no id")]
