@@ -157,9 +157,14 @@ class StoredTable:
         return reader.parquet(*paths) if paths else _no_rows(self.spark, self.schema)
 
     def commits(self) -> DataFrame:
-        """A stream with a row for each commit, whose `COMMITTED_TO` holds the table's location."""
-        versions = self.spark.readStream.text(f"{self.root}/{_VERSIONS}/[0-9]*.json")
-        return versions.select(F.lit(str(self.root)).alias(COMMITTED_TO))
+        """A stream of each commit's `version`, with the table's location in `COMMITTED_TO`."""
+        records = self.spark.readStream.text(f"{self.root}/{_VERSIONS}/[0-9]*.json")
+        version = F.get_json_object("value", "$.version").cast("long").alias("version")
+        return records.select(F.lit(str(self.root)).alias(COMMITTED_TO), version)
+
+    def rewind(self, version: int) -> None:
+        """Let this handle read an earlier version. It can then commit nothing."""
+        self._adopt(json.loads(self._version_file(version).read_text()))
 
     def append(
         self,
@@ -293,12 +298,15 @@ class StoredTable:
         draft = self.root / f"{_VERSIONS}/_{uuid.uuid4().hex}"
         draft.write_text(json.dumps(record))
         try:
-            draft.rename(self.root / f"{_VERSIONS}/{record['version']:010d}.json")
+            draft.rename(self._version_file(record["version"]))
         except FileExistsError as taken:
             raise ConcurrentChangeError(f"{self.root} changed while this job ran") from taken
         self._adopt(record)
         logger.info("%s: version %d wrote %d partition(s)", self.root, self.version, len(written))
 
+    def _version_file(self, version: int) -> SharedPath:
+        return self.root / f"{_VERSIONS}/{version:010d}.json"
+
     def _adopt(self, record: Mapping) -> None:
         self.version = record["version"]
         self.schema = StructType.fromJson(record["schema"])

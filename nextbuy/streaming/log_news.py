@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nextbuy.schemas import CANDIDATE_LOG
 from nextbuy.sources.stored import COMMITTED_TO, StoredTable
@@ -47,9 +48,12 @@ def log_news(batch: DataFrame, notes: Mapping) -> LogNews:
     """The news in a micro-batch, given the `notes` of the last news that took effect."""
     if not announces_commits(batch):
         return LogNews(batch)
-    if not (commit := batch.select(COMMITTED_TO).dropna().first()):
+    location, version = batch.agg(F.max(COMMITTED_TO), F.max("version")).first()
+    if location is None:
         return LogNews(None)
-    log = StoredTable(batch.sparkSession, commit[0], CANDIDATE_LOG)
+    # A replayed micro-batch must see the log as its first attempt did.
+    log = StoredTable(batch.sparkSession, location, CANDIDATE_LOG)
+    log.rewind(version)
     known, current = frozenset(notes.get(_FOLDERS_NOTE, ())), frozenset(log.folders)
     lost = known - current
     added = log.read_folders(current - known)

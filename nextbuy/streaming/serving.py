@@ -4,13 +4,14 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from nextbuy.functions.times import Moment, day_of, wall_clock
 from nextbuy.jobs.publishing import open_serving
 from nextbuy.operators.list_lines import POSITION, last_line_per_user, rejected_lines, valid_lines
 from nextbuy.operators.ranking import weighted
 from nextbuy.operators.serving import merge_lists, put_back
-from nextbuy.operators.skew import matching
+from nextbuy.operators.skew import matching, newest_rows
 from nextbuy.rules import Ranking
 from nextbuy.schemas import COUNT, ID, REJECTED_LINES, TEXT, USER_RECS, columns
 from nextbuy.sources.list_files import number_lines
@@ -23,6 +24,7 @@ from nextbuy.streaming.state import append_once, batch_note, holds_batch
 
 _USER = ["user_id"]
 _BATCH = ["user_id", "as_of"]
+_ORIGINALS = StructType([*USER_RECS, *columns(batch=COUNT)])
 _WINNING_LINES = columns(user_id=ID, recommends=TEXT, file_name=TEXT, written=COUNT, line_id=ID)
 
 
@@ -99,13 +101,15 @@ class LogToServing(_ServingStream):
             # Users who were erased from the serving table meanwhile must not come back.
             serving = self.serving()
             still_served = matching(bereft, serving.read(), _USER)
-            serving.replace(put_back(serving.read(), self._originals().read(), still_served))
+            originals = newest_rows(self._originals().read(), _USER, "batch").drop("batch")
+            serving.replace(put_back(serving.read(), originals, still_served))
         return known.join(concerned, _USER, "left_anti").unionByName(lists)
 
     def _serve(self, lists: DataFrame, known: DataFrame, batch_id: int) -> None:
         serving = self.serving()
         their_rows = materialize(serving.look_up(lists, _USER))
-        append_once(self._originals(), their_rows.join(known, _USER, "left_anti"), batch_id)
+        untouched = their_rows.join(known, _USER, "left_anti")
+        append_once(self._originals(), untouched.selectExpr("*", f"{batch_id}L as batch"), batch_id)
         self.publish(serving, their_rows, lists)
 
     def _scored(self, log: DataFrame) -> DataFrame:
@@ -115,7 +119,7 @@ class LogToServing(_ServingStream):
         )
 
     def _originals(self) -> StoredTable:
-        return self.open("originals", USER_RECS)
+        return self.open("originals", _ORIGINALS)
 
 
 class ListFilesToServing(_ServingStream):

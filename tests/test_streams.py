@@ -208,10 +208,12 @@ def test_only_committed_log_rows_are_served(spark, make_shop, tmp_path):
         generate(shop, log, "2015-08-11 10:00:00", example.RANKING)
     lists = serve("early").select("user_id", "recommends").distinct()
     assert_same_rows(lists, [(1, "5"), (2, "6"), (3, "5"), (9, "5")])
+    with stopping_at_commit(4), pytest.raises(StreamingQueryException, match="Stopped"):
+        serve("stopped")
 
     rerun_day(shop, log, "2015-08-11", example.RANKING)
-    assert_same_rows(serve("early"), example.SERVING_AFTERWARDS)
-    assert_same_rows(serve("late"), example.SERVING_AFTERWARDS)
+    for stream in ("early", "stopped", "late"):
+        assert_same_rows(serve(stream), example.SERVING_AFTERWARDS)
 
 
 def test_conversions_follow_a_stored_log_that_loses_rows(spark, make_shop, tmp_path):
