@@ -159,20 +159,24 @@ def _hop(graph: NeighbourGraph, beams: DataFrame, beam: int, unvisited: int) ->
     searching = beams.where("size(frontier) > 0").select(block, "*")
     links = graph.links.select("node", F.array_append("circle", F.col("node")).alias("circle"))
     circles = fetch(searching, "frontier", links)
-    surroundings = circles.unionByName(
-        fetch(circles, "circle", graph.nodes), allowMissingColumns=True
-    ).withColumnRenamed("block", "query_block")
+    # Empty lists fill the gaps, as Spark takes quadratic time to turn runs of nulls into Arrow.
+    surroundings = (
+        circles.withColumn("vector", F.array())
+        .unionByName(fetch(circles, "circle", graph.nodes).withColumn("circle", F.array()))
+        .withColumnRenamed("block", "query_block")
+    )
     groups = searching.groupBy("block").cogroup(surroundings.groupBy("query_block"))
     return groups.applyInArrow(advance, beams.schema).union(beams.where("size(frontier) = 0"))
 
 
 def _advance(beams: pa.Table, surroundings: pa.Table, beam: int, dimension: int) -> pa.Table:
     """Score the circles of each query's frontier; nodes that enter the beam are the next one."""
-    has_circle = surroundings["circle"].is_valid().to_numpy()
+    has_circle = pc.list_value_length(surroundings["circle"]).to_numpy() > 0
     nodes = surroundings["node"].to_numpy()
-    names, vectors = nodes[~has_circle], as_matrix(surroundings["vector"].drop_null(), dimension)
+    names = nodes[~has_circle]
+    vectors = as_matrix(surroundings["vector"].filter(~has_circle), dimension)
     by_name = np.argsort(names)
-    offsets, reached = unpack_lists(surroundings["circle"].drop_null())
+    offsets, reached = unpack_lists(surroundings["circle"].filter(has_circle))
     rows = by_name[np.searchsorted(names[by_name], reached)]
     circles = dict(zip(nodes[has_circle].tolist(), np.split(rows, offsets[1:-1]), strict=True))
 
