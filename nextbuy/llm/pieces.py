@@ -73,37 +73,48 @@ class Vocabulary:
         scores = [step * _SCORE_STEP for step in steps]
         return cls(spellings, scores, piece_ids, [byte_ids[value] for value in range(256)])
 
+    def spelling_table(self) -> pa.Array:
+        """The bytes of each id, followed by those for ids outside the vocabulary."""
+        return pa.array([*self.spellings, UNKNOWN_MARK.encode()])
+
     def lattice(self) -> Lattice:
         """The search structures, which are too large to ship and quick to build."""
         pieces = {self.spellings[number]: number for number in self.piece_ids}
         return Lattice(pieces, self.byte_ids, self.scores)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 1) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, n_best: int = 1, verify: bool = False
+) -> DataFrame:
     """Repeat each row for each of the `n_best` best segmentations of its whole `text`.
 
     Adds `rank` from 1, `score` and `ids`, replacing columns of those names. A text with fewer
     segmentations has fewer rows; a null or empty one has one, without ids. Equal scores come in an
     order that the text alone decides. A space is put before the text, as SentencePiece does, but
-    nothing is normalised, so `decode` returns the very same text. There is no shuffle.
+    nothing is normalised, so `decode` returns the very same text. With `verify`, all ids are
+    decoded on the spot and `round_trip` tells whether they did. There is no shuffle.
     """
     if n_best < 1:
         raise ValueError("at least one segmentation is needed")
+    added = {"rank": "int", "score": "double", "ids": "array<int>"}
+    if verify:
+        added["round_trip"] = "boolean"
 
-    @F.arrow_udf("array<struct<rank: int, score: double, ids: array<int>>>")
+    @F.arrow_udf(f"array<struct<{', '.join(map(': '.join, added.items()))}>>")
     def segmentations(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lattice = None
+        lattice, spellings = None, vocabulary.spelling_table()
         batches = (pa.record_batch({"text": texts}) for texts in columns)
         for batch in text_slices(batches, _SLICE_BYTES):
             lattice = lattice or vocabulary.lattice()
-            yield _segmentations(lattice, batch["text"], n_best)
+            paths = _segmentations(lattice, batch["text"], n_best)
+            yield _with_round_trip(paths, batch["text"], spellings) if verify else paths
 
     text = text_or_empty()
     spaced = F.when(text != "", F.concat(F.lit(" "), text)).otherwise("")
     rows = docs.select(F.struct("*").alias("document"), segmentations(spaced).alias("paths"))
     rows = rows.select("document", F.inline_outer("paths"))
     document = F.col("document")
-    for name in ("rank", "score", "ids"):
+    for name in added:
         document = document.withField(name, F.col(name))
     return rows.select(document.alias("document")).select("document.*")
 
@@ -117,22 +128,30 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def spell(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spellings = pa.array([*vocabulary.spellings, UNKNOWN_MARK.encode()])
+        spellings = vocabulary.spelling_table()
         for lists in columns:
             lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
             for start, stop in even_ranges(lengths, _IDS_PER_SLICE):
-                yield _spell(lists[start:stop], lengths[start:stop], spellings)
+                spelt = _spell(lists[start:stop], spellings).to_pylist()
+                texts = [text.removeprefix(b" ").decode(errors="replace") for text in spelt]
+                yield pc.if_else(lists[start:stop].is_valid(), pa.array(texts, pa.string()), None)
 
     return spell(ids)
 
 
-def _spell(lists: pa.Array, lengths: np.ndarray, spellings: pa.Array) -> pa.Array:
+def _spell(lists: pa.Array, spellings: pa.Array) -> pa.Array:
     unknown = len(spellings) - 1
     ids = lists.flatten().fill_null(unknown).to_numpy()
     parts = spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-    spelt = pc.binary_join(as_lists(offsets_of(lengths), parts), b"").to_pylist()
-    texts = [text.removeprefix(b" ").decode(errors="replace") for text in spelt]
-    return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return pc.binary_join(as_lists(offsets_of(lengths), parts), b"")
+
+
+def _with_round_trip(paths: pa.ListArray, texts: pa.Array, spellings: pa.Array) -> pa.ListArray:
+    fields = pa.RecordBatch.from_struct_array(paths.values)
+    originals = texts.take(paths.value_parent_indices()).cast(pa.binary())
+    same = pc.equal(_spell(fields["ids"], spellings), originals)
+    return as_lists(paths.offsets, fields.append_column("round_trip", same).to_struct_array())
 
 
 def _segmentations(lattice: Lattice, texts: pa.Array, n: int) -> pa.Array:

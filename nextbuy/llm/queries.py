@@ -147,13 +147,8 @@ def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best piece sequences of every document, and whether each decodes to its text."""
     vocabulary = pieces.Vocabulary.load(tokenizer_file(PIECE_MODEL_FILE))
     docs = ids_and_texts(read_table(spark, data_dir, "documents"))
-    return pieces.encode(docs, vocabulary, SEGMENTATIONS).select(
-        "doc_id",
-        "rank",
-        "score",
-        F.size("ids").cast("long").alias("n_pieces"),
-        "ids",
-        (pieces.decode("ids", vocabulary) == F.col("text")).alias("round_trip"),
+    return pieces.encode(docs, vocabulary, SEGMENTATIONS, verify=True).select(
+        "doc_id", "rank", "score", F.size("ids").cast("long").alias("n_pieces"), "ids", "round_trip"
     )
 
 

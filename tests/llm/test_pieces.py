@@ -70,6 +70,13 @@ def test_odd_ids_decode_to_marks(spark, vocabulary):
     assert pieces.encode(documents(spark, []), vocabulary).isEmpty()
 
 
+def test_verification_notices_a_wrong_spelling(vocabulary):
+    texts = pa.array([" a", " b"])
+    paths = pieces._segmentations(vocabulary.lattice(), texts, 1)
+    checked = pieces._with_round_trip(paths, pa.array([" a", " c"]), vocabulary.spelling_table())
+    assert checked.values.field("round_trip").to_pylist() == [True, False]
+
+
 def test_every_sample_document_round_trips(spark, data_root):
     result = queries.best_segmentations(spark, str(data_root / "sf0.001"))
     summary = result.agg(F.count_distinct("doc_id"), F.max("rank"), F.bool_and("round_trip"))
