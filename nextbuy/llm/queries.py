@@ -1,14 +1,10 @@
 """Each corpus operator on its whole table with production settings, given `(spark, data_dir)`."""
 
 import os
-import zlib
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.functions.arrays import unpack_lists
 from nextbuy.llm import (
     html_text,
     mixing,
@@ -129,11 +125,9 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's position, length and checksum, as read back from flat token files."""
     docs, location = read_table(spark, data_dir, "documents"), new_folder(spark, "tokens")
     token_files.write_token_files(docs, location, tokenizer_file(BYTE_BPE_FILE), end_id=0)
-    return token_files.read_token_files(spark, location).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32"),
+    stored = token_files.read_token_files(spark, location, packed=True)
+    return stored.selectExpr(
+        "doc_id", "start", "length(ids) div 4 as n_tokens", "crc32(ids) as ids_crc32"
     )
 
 
@@ -178,9 +172,3 @@ NAMED_QUERIES = {
         source_mixture,
     )
 }
-
-
-def _checksums(id_lists: pa.Array) -> pa.Array:
-    offsets, ids = unpack_lists(id_lists)
-    checksums = [zlib.crc32(ids[start:stop].astype("<u4")) for start, stop in pairwise(offsets)]
-    return pa.array(checksums, pa.int64())

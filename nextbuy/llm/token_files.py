@@ -54,11 +54,15 @@ def write_token_files(docs: DataFrame, location: str, tokenizer_file: str, end_i
     manifest.write.parquet(f"{location}/manifest")
 
 
-def read_token_files(spark: SparkSession, location: str) -> DataFrame:
-    """`(doc_id, start, ids)` for each stored document; `start` counts all ids before it."""
+def read_token_files(spark: SparkSession, location: str, packed: bool = False) -> DataFrame:
+    """`(doc_id, start, ids)` for each stored document; `start` counts all ids before it.
+
+    `ids` is an array or, much cheaper if `packed`, the bytes of little-endian 32-bit integers.
+    """
     manifest = spread(spark.read.parquet(f"{location}/manifest"))
-    read = partial(_read_parts, location=location)
-    return manifest.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    read = partial(_read_parts, location=location, packed=packed)
+    id_type = "binary" if packed else "array<int>"
+    return manifest.mapInArrow(read, f"doc_id long, start long, ids {id_type}")
 
 
 def open_array(location: str, dtype: str) -> np.ndarray:
@@ -95,7 +99,10 @@ def _write_part(
     yield pa.RecordBatch.from_pylist([{"name": name, "dtype": dtype, **counts}])
 
 
-def _read_parts(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
+def _read_parts(
+    batches: Iterator[pa.RecordBatch], location: str, packed: bool
+) -> Iterator[pa.RecordBatch]:
+    as_column = _as_bytes if packed else as_lists
     for part in chain.from_iterable(batch.to_pylist() for batch in batches):
         stem = f"{location}/parts/{part['name']}"
         ids, doc_ids = open_array(f"{stem}.ids", part["dtype"]), open_array(f"{stem}.docs", "<i8")
@@ -107,6 +114,12 @@ def _read_parts(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa
                 {
                     "doc_id": pa.array(doc_ids[start:stop], mask=is_null),
                     "start": part["base"] + own[:-1],
-                    "ids": as_lists(own - own[0], ids[own[0] : own[-1]].astype(np.int32)),
+                    "ids": as_column(own - own[0], ids[own[0] : own[-1]].astype("<i4")),
                 }
             )
+
+
+def _as_bytes(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    bounds = pa.py_buffer((offsets * values.itemsize).astype(np.int32))
+    buffers = [None, bounds, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -12,7 +12,8 @@ from nextbuy.llm import queries, token_files
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000.,'<|é茶😀àZ7²×ßяώ", "'s", "ll", "the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000.,'<|é茶😀àZ7²×ßяώ"]
+AWKWARD += ["'s", "ll", "the", "<|endoftext|>"]
 
 
 def stored_plainly(rows, tokenizer_file, end_id):
