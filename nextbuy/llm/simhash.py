@@ -100,10 +100,12 @@ def close_pairs(
     reached = names.withColumn(
         "shift", F.explode(F.from_json(F.lit(str(forward)), "array<array<int>>"))
     ).withColumn("other_counts", F.zip_with("counts", "shift", lambda count, by: count + by))
-    pairs = skew_join(reached, names.toDF("other_counts", "other_part"), ["other_counts"])
+    # Spark does not foresee how the shifts multiply rows, and would broadcast them but for hints.
+    partners = names.toDF("other_counts", "other_part").hint("merge")
+    pairs = skew_join(reached, partners, ["other_counts"])
     pairs = pairs.where("counts != other_counts or part <= other_part")
-    pairs = skew_join(pairs, tiles, ["counts", "part"])
-    others = tiles.toDF("other_counts", "other_part", "other_prints")
+    pairs = skew_join(pairs, tiles.hint("merge"), ["counts", "part"])
+    others = tiles.toDF("other_counts", "other_part", "other_prints").hint("merge")
     pairs = skew_join(pairs, others, ["other_counts", "other_part"])
     compare = partial(_compare_tiles, radius=radius)
     links = pairs.select("prints", "other_prints").mapInArrow(compare, "a long, b long")
