@@ -61,7 +61,8 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     its words. A budget beyond all capacity yields all capacity.
 
     A null language or source is the name "". Documents without tokens, such as null texts, are
-    never chosen. Rows of a source with equal or null ids are chosen or left together.
+    never chosen. Rows of a source that agree in size and in id, null or not, are chosen or left
+    together. If the budget ends in them, each takes an equal part of its rest, rounded up.
     """
     if tokens is None:
         tokens = F.regexp_count(text_or_empty(), F.lit(WORD))
@@ -141,11 +142,15 @@ def _cuts(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         )
     )
     drawn = skew_join(sizes, leaves.where("rest > 0"), LEVELS)
-    drawn = drawn.withColumn("draw", _draw(recipe.seed))
-    stream = running_total(drawn, LEVELS, ["draw", "n_tokens"], F.col("n_tokens"), "reached")
+    drawn = drawn.groupBy(*LEVELS, "rest", _draw(recipe.seed).alias("draw")).agg(
+        F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("copies")
+    )
+    stream = running_total(drawn, LEVELS, ["draw"], F.col("n_tokens"), "reached")
     still_needed = F.col("rest") - (F.col("reached") - F.col("n_tokens"))
     ends = stream.where((still_needed > 0) & (F.col("reached") >= F.col("rest"))).select(
-        *LEVELS, F.col("draw").alias("last_draw"), still_needed.alias("last_taken")
+        *LEVELS,
+        F.col("draw").alias("last_draw"),
+        F.ceil(still_needed / F.col("copies")).alias("last_taken"),
     )
     cuts = materialize(leaves.join(ends, list(LEVELS), "left"))
     release(sizes, supplies, leaves)
@@ -153,8 +158,13 @@ def _cuts(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _draw(seed: int) -> Column:
-    """A document's place in the shuffle of its leaf's last, unfinished epoch."""
-    return F.xxhash64(F.lit(seed), "full_epochs", "doc_id")
+    """A document's place in the shuffle of its leaf's last, unfinished epoch.
+
+    Where ids repeat or are missing, the size tells rows apart without reading their texts.
+    """
+    stand_in = F.when(F.isnull("doc_id"), F.col("n_tokens"))
+    place = F.xxhash64(F.lit(seed), "full_epochs", "doc_id", stand_in)
+    return F.struct(place.alias("place"), "n_tokens")
 
 
 def _look_up(table: Mapping, key: Column, default: object) -> Column:

@@ -56,6 +56,15 @@ def test_each_source_gives_a_prefix_of_its_seeded_epochs(spark, many_partitions)
     assert rows_of(mix(docs, replace(recipe, seed=6)).select(*columns)) != sorted(expected)
 
 
+def test_null_and_repeated_ids_do_not_break_the_budget(spark, many_partitions):
+    rows = [(None, "w " * size, "en", "no ids") for size in range(1, 61)]
+    rows += [(7, "w " * size, "en", "one id") for size in range(1, 61)]
+    rows += [(8, "w " * 50, "en", "one row")] * 40
+    chosen = mix(spark.createDataFrame(rows, SCHEMA).coalesce(2), Recipe(tokens=3 * 410))
+    taken = dict(chosen.groupBy("source").agg(F.sum("n_taken")).collect())
+    assert taken == {"no ids": 410, "one id": 410, "one row": 40 * 11}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     kept = [(1, "a b", None, None), (1, "a b", None, None), (None, "c", "en", "s")]
     kept.append((4, "w " * 100_000, "en", "s"))
