@@ -41,12 +41,16 @@ class NeighbourGraph:
 
 
 def usable_vectors(rows: DataFrame, id_column: str) -> DataFrame:
-    """`(id_column, vector)` for the rows with an id and a finite, non-zero `embedding`."""
+    """`(id_column, vector)` for each id with a finite, non-zero `embedding`.
+
+    Of several such vectors under one id, the first in lexicographic order counts.
+    """
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.col(id_column).isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    return rows.where(usable).select(
+    vectors = rows.where(usable).select(
         F.col(id_column).cast("long"), F.col("embedding").alias("vector")
     )
+    return top_rows(vectors, [id_column], ["vector"], 1)
 
 
 def build_graph(
@@ -54,16 +58,17 @@ def build_graph(
 ) -> NeighbourGraph:
     """Index all usable rows `(vec_id, embedding)`, with `degree` neighbours for each.
 
-    The descent ends once a pass renews at most `settled_share` of the links. Repeated rows count
-    once, and vectors shorter than the longest count as padded with zeros.
+    The descent ends once a pass renews at most `settled_share` of the links. A repeated id counts
+    once, as in `usable_vectors`, and vectors shorter than the longest count as padded with zeros.
     """
-    vectors = usable_vectors(embeddings, "vec_id")
+    vectors = materialize(usable_vectors(embeddings, "vec_id"))
     nodes, found = materialize_and_measure(
         vectors.groupBy("vector").agg(F.min("vec_id").alias("node")),
         count=F.count("*"),
         dimension=F.coalesce(F.max(F.size("vector")), F.lit(1)),
     )
-    members = materialize(skew_join(vectors, nodes, ["vector"]).select("vec_id", "node").distinct())
+    members = materialize(skew_join(vectors, nodes, ["vector"]).select("vec_id", "node"))
+    release(vectors)
     count, dimension = found["count"], found["dimension"]
     block = block_of("node", embeddings.sparkSession, count * 2 * degree * dimension)
 

@@ -73,7 +73,7 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = B
     beam = max(beam, shortlist)
     entries = graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(shortlist).collect()
     own_nodes = graph.members.withColumnRenamed("vec_id", "query_id")
-    asked = _distinct_queries(queries)
+    asked = usable_vectors(queries, "query_id")
     beams, found = materialize_and_measure(
         asked.join(own_nodes, "query_id", "left").select(
             "query_id",
@@ -106,7 +106,8 @@ def measure_recall(
 
     The truth comes from brute force over all rows for `probes` pseudo-random queries.
     """
-    asked = _distinct_queries(queries).orderBy(F.xxhash64("query_id")).limit(probes).toArrow()
+    shuffled = usable_vectors(queries, "query_id").orderBy(F.xxhash64("query_id"))
+    asked = shuffled.limit(probes).toArrow()
     if not len(asked):
         return 1.0
     query_ids = asked["query_id"].to_numpy()
@@ -124,7 +125,7 @@ def measure_recall(
                 }
             )
 
-    rows = usable_vectors(embeddings, "vec_id").distinct()
+    rows = usable_vectors(embeddings, "vec_id")
     scored = rows.mapInArrow(nearest_in_batches, "query_id long, vec_id long, score double")
     bar = F.min(F.col("score") - _ROUNDING_SLACK * F.abs("score")).alias("bar")
     truth = _ranked(scored, k).groupBy("query_id").agg(bar, F.count("*").alias("wanted"))
@@ -133,10 +134,6 @@ def measure_recall(
     return hits.agg(F.coalesce(F.sum("hits") / F.sum("wanted"), F.lit(1.0))).first()[0]
 
 
-def _distinct_queries(queries: DataFrame) -> DataFrame:
-    return top_rows(usable_vectors(queries, "query_id"), ["query_id"], ["vector"], 1)
-
-
 def _inner_product() -> Column:
     products = F.zip_with("query", "vector", lambda a, b: a.cast("double") * b.cast("double"))
     total = F.aggregate(products, F.lit(0.0), lambda so_far, term: so_far + F.zeroifnull(term))

@@ -61,6 +61,13 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert search(graph, asked.where("query_id = 2"), k=100).count() == len(vectors) - 1
 
 
+def test_an_id_with_several_vectors_has_only_its_smallest(spark):
+    vectors = {1: [1.0, 0.0], 2: [4.0, 4.0], 3: [1.0, 0.0], 4: [0.0, 2.0]}
+    table = spark.createDataFrame([*vectors.items(), (1, [4.0, 4.0])], SCHEMA).coalesce(1)
+    found = search(build_graph(table), table.withColumnRenamed("vec_id", "query_id"), k=3)
+    assert_same_rows(found, nearest_plainly(vectors, vectors, 3))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_nothing_is_found(spark, rows):
     table = spark.createDataFrame(rows, SCHEMA).coalesce(1)
