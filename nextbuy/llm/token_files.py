@@ -19,7 +19,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbuy.functions.arrays import as_lists, offsets_of
@@ -28,28 +28,41 @@ from nextbuy.llm.expressions import ids_and_texts
 from nextbuy.llm.token_encoding import BatchEncoder
 from nextbuy.operators.ordered import running_total
 from nextbuy.operators.skew import spread
+from nextbuy.session import shuffle_partitions
 
-_PART_SCHEMA = "name string, dtype string, n_docs long, n_null_ids long, n_tokens long"
+PART_BYTES = 256 << 20
+
+_PART_SCHEMA = "part int, name string, dtype string, n_docs long, n_null_ids long, n_tokens long"
+_RANGE_KEY_CHARS = 256
 _SLICE_BYTES = 12 << 20
 _TOKENS_PER_BATCH = 1 << 20
 
 
-def write_token_files(docs: DataFrame, location: str, tokenizer_file: str, end_id: int) -> None:
+def write_token_files(
+    docs: DataFrame, location: str, tokenizer_file: str, end_id: int, part_bytes: int = PART_BYTES
+) -> None:
     """Encode all texts with a `tokenizers` file and write a new store in `doc_id` order.
 
     No special tokens are added but `end_id` after each document, so a null or empty text is that
     id alone. Rows with a null id come first. Rows with equal ids are all written, ordered by text.
-    `location` is a path or URI that PyArrow can open on every executor.
+    `location` is a path or URI that PyArrow can open on every executor. A part ends after about
+    `part_bytes` of input, so writers and readers need the same memory for a corpus of any size.
     """
-    encoder = BatchEncoder(tokenizer_file)
-    ranged = ids_and_texts(docs).repartitionByRange("doc_id")
-    ordered = ranged.sortWithinPartitions("doc_id", "text")
-    write = partial(_write_part, location=location, encoder=encoder, end_id=end_id)
-    parts = ordered.mapInArrow(write, _PART_SCHEMA).withColumn("part", F.spark_partition_id())
+    encoder, texts = BatchEncoder(tokenizer_file), ids_and_texts(docs)
+    ordered = texts.repartitionByRange(*_range_keys(texts)).sortWithinPartitions("doc_id", "text")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = text_slices(batches, min(_SLICE_BYTES, part_bytes))
+        for part, first in enumerate(slices):
+            own = _leading(chain([first], slices), part_bytes)
+            written = _write_part(own, location, encoder, end_id)
+            yield pa.RecordBatch.from_pylist([{"part": np.int32(part), **written}])
+
+    parts = ordered.mapInArrow(write, _PART_SCHEMA).withColumn("task", F.spark_partition_id())
     parts.write.parquet(f"{location}/written")
 
     parts = docs.sparkSession.read.schema(parts.schema).parquet(f"{location}/written")
-    summed = running_total(parts, ["dtype"], ["part"], F.col("n_tokens"), "base")
+    summed = running_total(parts, ["dtype"], ["task", "part"], F.col("n_tokens"), "base")
     manifest = summed.withColumn("base", F.col("base") - F.col("n_tokens"))
     manifest.write.parquet(f"{location}/manifest")
 
@@ -73,19 +86,32 @@ def open_array(location: str, dtype: str) -> np.ndarray:
         return np.frombuffer(source.read_buffer(), dtype)
 
 
+def _range_keys(texts: DataFrame) -> list[Column]:
+    """What deals rows to tasks. Texts are sampled only if one id has more than a task's rows."""
+    most, total = texts.groupBy("doc_id").count().agg(F.max("count"), F.sum("count")).first()
+    if total and most > max(total / shuffle_partitions(texts.sparkSession), 1):
+        return [F.col("doc_id"), F.substring("text", 1, _RANGE_KEY_CHARS)]
+    return [F.col("doc_id")]
+
+
+def _leading(slices: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The first slices that together reach `limit` bytes; later ones are left unread."""
+    for batch in slices:
+        yield batch
+        if (limit := limit - batch.nbytes) <= 0:
+            return
+
+
 def _write_part(
-    batches: Iterator[pa.RecordBatch], location: str, encoder: BatchEncoder, end_id: int
-) -> Iterator[pa.RecordBatch]:
-    slices = text_slices(batches, _SLICE_BYTES)
-    if (first := next(slices, None)) is None:
-        return
+    slices: Iterator[pa.RecordBatch], location: str, encoder: BatchEncoder, end_id: int
+) -> dict:
     dtype = "<u2" if max(encoder.highest_id, end_id) < 1 << 16 else "<u4"
 
     files, folder = fs.FileSystem.from_uri(f"{location}/parts")
     files.create_dir(folder)
     name, lengths, doc_ids, null_ids = uuid.uuid4().hex, [], [], 0
     with files.open_output_stream(f"{folder}/{name}.ids") as sink:
-        for batch in chain([first], slices):
+        for batch in slices:
             bounds, ids = encoder.encode(batch["text"])
             sink.write(np.insert(ids.astype(dtype), bounds[1:], end_id))
             lengths.append(np.diff(bounds) + 1)
@@ -96,7 +122,7 @@ def _write_part(
         with files.open_output_stream(f"{folder}/{name}.{suffix}") as sink:
             sink.write(values)
     counts = {"n_docs": len(offsets) - 1, "n_null_ids": null_ids, "n_tokens": int(offsets[-1])}
-    yield pa.RecordBatch.from_pylist([{"name": name, "dtype": dtype, **counts}])
+    return {"name": name, "dtype": dtype, **counts}
 
 
 def _read_parts(

@@ -46,6 +46,23 @@ def test_files_hold_the_ids_in_order(spark, many_partitions, tmp_path, name, end
     assert len(parts) > 1 and flat.tolist() == [one for *_, ids in expected for one in ids]
 
 
+def test_an_id_that_many_rows_share_is_written_by_several_tasks(spark, many_partitions, tmp_path):
+    rows = [(None if n % 3 else n, prose(n, 5)) for n in range(600)]
+    file, location = queries.tokenizer_file(queries.BYTE_BPE_FILE), str(tmp_path)
+    token_files.write_token_files(documents(spark, rows), location, file, 0)
+    assert_same_rows(token_files.read_token_files(spark, location), stored_plainly(rows, file, 0))
+    assert spark.read.parquet(f"{location}/manifest").agg(F.max("n_docs")).first()[0] < 200
+
+
+def test_a_task_starts_a_new_part_when_one_is_full(spark, tmp_path):
+    rows = [(n, prose(n, 20)) for n in range(300)] + [(None, "")] * 200
+    file, location = queries.tokenizer_file(queries.BYTE_BPE_FILE), str(tmp_path)
+    token_files.write_token_files(documents(spark, rows), location, file, 0, part_bytes=1000)
+    assert_same_rows(token_files.read_token_files(spark, location), stored_plainly(rows, file, 0))
+    parts = spark.read.parquet(f"{location}/manifest").collect()
+    assert len(parts) > 20 and max(part.n_tokens for part in parts) < 1500
+
+
 def test_an_empty_store_reads_as_empty_and_is_not_overwritten(spark, tmp_path):
     arguments = documents(spark, []), str(tmp_path), queries.tokenizer_file("byte_bpe_50k.json"), 0
     token_files.write_token_files(*arguments)
