@@ -58,7 +58,7 @@ def shingle_tokens(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.n
     for skip in range(1, width):
         tokens *= _MIXER
         tokens[:-skip] += hashes[skip:]
-    return _mix(tokens), offsets_of(list(map(len, words)))
+    return mix(tokens), offsets_of(list(map(len, words)))
 
 
 def tokens_of(text: bytes, width: int) -> np.ndarray:
@@ -79,8 +79,8 @@ def compact_windows(texts: Sequence[bytes], rule: PassageRule) -> dict[str, np.n
     tie_breaks = places.astype(np.uint64) * _SCATTER & _LOW_HALF
 
     levels = [np.zeros((5, 0), np.int64)]
-    for salt in _mix(np.arange(1, rule.hashes + 1, dtype=np.uint64)):
-        hashes = _mix(tokens ^ salt)
+    for salt in mix(np.arange(1, rule.hashes + 1, dtype=np.uint64)):
+        hashes = mix(tokens ^ salt)
         keys = np.append(hashes >> 32 << 32 | tie_breaks, np.uint64(0))
         text = np.arange(len(texts))
         left, right = offsets[:-1], offsets[1:] - rule.shingle_words + 1
@@ -111,13 +111,25 @@ def runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def repeated_words(
+    tokens: np.ndarray, source: np.ndarray, rule: PassageRule
+) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """The word ranges that repeat some of `source`, and which passages do so verbatim."""
+    copied = np.isin(passage_prints(tokens, rule.length), passage_prints(source, rule.length))
+    starts, stops = runs_of(copied)
+    ranges = list(zip(starts, stops + rule.length - 1, strict=True))
+    if len(source) and not copied.all():
+        ranges += edited_passages(tokens, source, rule)
+    return [(start, end + rule.shingle_words - 1) for start, end in ranges], copied
+
+
 def edited_passages(
     tokens: np.ndarray, source: np.ndarray, rule: PassageRule
 ) -> Iterator[tuple[int, int]]:
     """Token ranges that span an edit and are similar enough to some range of `source`.
 
     A range begins and ends with shared shingles, and never bridges new text of passage length.
-    From each shared run the shortest promising range is put to the exact test.
+    From each shared run the longest range that passes the exact test counts, if it adds anything.
     """
     known, first_seen = np.unique(source, return_index=True)
     nearest = np.searchsorted(known, tokens).clip(max=len(known) - 1)
@@ -128,6 +140,7 @@ def edited_passages(
     shared = offsets_of(stops - starts)
     stretch = offsets_of(starts[1:] - stops[:-1] >= rule.length)
 
+    reached = 0
     for run in range(len(starts) - 1):
         later = np.arange(run + 1, np.searchsorted(stretch, stretch[run], "right"))
         own, theirs = stops[later] - starts[run], source_stops[later] - source_starts[run]
@@ -135,14 +148,16 @@ def edited_passages(
         promising = (np.minimum(own, theirs) >= rule.length) & (
             common >= rule.similarity * (own + theirs - common)
         )
-        for last in later[promising][:1]:
+        for last in later[promising & (later > reached)][::-1]:
             ours = set(tokens[starts[run] : stops[last]].tolist())
             others = set(source[source_starts[run] : source_stops[last]].tolist())
             if len(ours & others) / len(ours | others) >= rule.similarity:
+                reached = last
                 yield starts[run], stops[last]
+                break
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
+def mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> 32) * _MIXER
     return values ^ values >> 29
 

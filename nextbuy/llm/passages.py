@@ -1,12 +1,14 @@
 """Remove passages that repeat, exactly or nearly, a passage of an earlier document.
 
 1. Texts are summarised by compact windows: ranges of passages that share a min-hash signature.
-2. Each window is matched with the earliest window of its signature alone, so a passage that a
+2. Each window is first matched with the earliest window of its signature, so a passage that a
    third of the corpus shares costs one row per occurrence rather than one per pair.
 3. An interval join across the hash functions finds the ranges that enough of them attribute to the
    same earlier document. These are compared with that document's text.
 4. A passage whose signatures first occur in several different places can slip through step 3.
    Such contested passages are compared by fingerprint.
+5. An edited passage may resemble a later holder of its signatures but not the earliest. What is
+   still uncut is therefore compared with all distinct earlier holders, in `passage_search`.
 
 No verbatim repeat is missed. If its first occurrence is the earliest holder of enough signatures,
 step 3 finds it; if not, all of its occurrences are contested, and step 4 does.
@@ -26,12 +28,12 @@ from nextbuy.llm.batches import text_slices
 from nextbuy.llm.compact_windows import (
     PassageRule,
     compact_windows,
-    edited_passages,
     passage_prints,
-    runs_of,
+    repeated_words,
     tokens_of,
 )
 from nextbuy.llm.expressions import WORD, ids_and_texts
+from nextbuy.llm.passage_search import remaining_spans
 from nextbuy.operators.skew import skew_join
 from nextbuy.sources.scratch import materialize, release
 
@@ -63,7 +65,6 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     indexed = texts.where("doc_id is not null")
     echoes = _later_windows(indexed, rule)
     questions = materialize(_questions(echoes, indexed, rule))
-    release(echoes)
 
     # Spans are tied to the text that they were verified on, in case an id has several.
     version = F.xxhash64("text").alias("version")
@@ -73,14 +74,22 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     release(questions)
 
     verified = verdicts.select("doc_id", "version", F.inline("spans"))
-    spans = verified.unionByName(_settle_contested(verdicts, rule)).groupBy("doc_id", "version")
-    spans = spans.agg(F.collect_set(F.struct("start", "end", "source_id")).alias("spans"))
-    spans = materialize(spans)
+    settled = materialize(_per_text(verified.unionByName(_settle_contested(verdicts, rule))))
     release(verdicts)
+
+    remaining = remaining_spans(indexed.select("*", version), echoes, settled, rule)
+    spans = settled.select("doc_id", "version", F.inline("spans")).unionByName(remaining)
+    spans = materialize(_per_text(spans))
+    release(echoes, settled, remaining)
     marked = texts.select("*", version).join(spans, ["doc_id", "version"], "left")
     return marked.mapInArrow(_cut_batches, from_arrow_schema(_RESULT))
 
 
+def _per_text(spans: DataFrame) -> DataFrame:
+    listed = F.collect_set(F.struct("start", "end", "source_id")).alias("spans")
+    return spans.groupBy("doc_id", "version").agg(listed)
+
+
 def _later_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The windows that are not the first of their signature, with how far on that one lies."""
     sightings = texts.mapInArrow(
@@ -101,7 +110,8 @@ def _later_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
         "doc_id long, signature long, centre long, first long, last long",
     )
     shift = (F.col("source_centre") - F.col("centre")).alias("shift")
-    later = windows.join(holders, "signature").select("doc_id", "source_id", "first", "last", shift)
+    shared = windows.join(holders, "signature")
+    later = shared.select("doc_id", "source_id", "signature", "first", "last", shift)
     later = materialize(later.where("doc_id != source_id or shift != 0"))
     release(holders)
     return later
@@ -224,16 +234,9 @@ def _verify(text: str, questions: list[dict], rule: PassageRule) -> dict:
             contested[first:stop] = True
             continue
         source = tokens_of(question["excerpt"].encode(), rule.shingle_words)
-        copied = np.isin(prints[first:stop], passage_prints(source, rule.length))
+        ranges, copied = repeated_words(tokens[first : stop + rule.length - 1], source, rule)
         verbatim[first:stop] |= copied
-        starts, stops = runs_of(copied)
-        ranges = list(zip(starts, stops + rule.length - 1, strict=True))
-        if len(source) and not copied.all():
-            ranges += edited_passages(tokens[first : stop + rule.length - 1], source, rule)
-        spans += [
-            (first + start, first + end + rule.shingle_words - 1, question["source_id"])
-            for start, end in ranges
-        ]
+        spans += [(first + start, first + end, question["source_id"]) for start, end in ranges]
     still_open = np.flatnonzero(contested & ~verbatim).astype(np.int32)
     return {"spans": _merged(spans), "starts": still_open, "prints": prints[still_open]}
 

@@ -75,6 +75,65 @@ def test_a_repeat_is_found_although_each_of_its_phrases_came_earlier_elsewhere(s
         assert removed_words(texts[row.doc_id], row) == expected[row.doc_id]
 
 
+def edited_chains(count):
+    """Made-up texts of 60 words, each one word away from the one before it in its chain."""
+    texts = {}
+    for chain in range(count):
+        text = words(prose(2000 + chain, 60))
+        texts[10 * chain] = " ".join(text)
+        for step, at in enumerate((20, 40, 30, 12, 47), 1):
+            text[at] = f"edit{step}"
+            texts[10 * chain + step] = " ".join(text)
+    return texts
+
+
+def similar_texts_plainly(texts):
+    """Per id, the smaller ids whose shingles have a Jaccard similarity of 0.8 with its own."""
+    sets = {n: set(zip(*(words(text)[at:] for at in range(5)))) for n, text in texts.items()}
+    return {
+        n: [m for m, other in sets.items() if m < n and len(own & other) >= 0.8 * len(own | other)]
+        for n, own in sets.items()
+    }
+
+
+def test_an_edited_copy_is_found_although_a_less_similar_text_came_first(spark):
+    texts = edited_chains(40)
+    expected = {n: (60, similar) for n, similar in similar_texts_plainly(texts).items() if similar}
+    cut = remove_repeated_passages(documents(spark, texts.items())).where("n_removed_words > 0")
+    found = {
+        row.doc_id: (row.n_removed_words, [passage.source_id for passage in row.passages])
+        for row in cut.collect()
+    }
+    assert len(found) == len(expected) == 200
+    assert found == expected
+
+
+def test_edited_copies_meet_across_tiles_and_only_the_copied_words_go(spark, monkeypatch):
+    monkeypatch.setattr("nextbuy.llm.passage_search.TILE_BYTES", 2048)
+    chains = edited_chains(5)
+    similar = similar_texts_plainly(chains)
+    texts = {n: f"{prose(n, 100 + n)} {text} {prose(500 + n, 70)}" for n, text in chains.items()}
+    rows = [*texts.items(), (3, texts[3]), (3, prose(900, 300)), (3, "short")]
+    expected = [
+        (n, words(text)[: 100 + n] + words(text)[160 + n :])
+        if similar[n] and text == texts[n]
+        else (n, words(text))
+        for n, text in rows
+    ]
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    assert sorted((row.doc_id, words(row.text)) for row in found) == sorted(expected)
+
+
+def test_a_copy_that_is_similar_only_over_its_whole_length_goes_whole(spark):
+    original = words(prose(3000, 600))
+    rewritten = [*original[:520], *words(prose(3001, 36)), *original[556:585], "x", *original[586:]]
+    texts = {at: f"{prose(at, 50)} {' '.join(original[at : at + 5])}" for at in range(596)}
+    texts |= {1000: " ".join(original), 1001: " ".join(rewritten)}
+    assert similar_texts_plainly(texts)[1001] == [1000]
+    cut = remove_repeated_passages(documents(spark, texts.items())).where("n_removed_words > 0")
+    assert [(row.doc_id, row.n_removed_words) for row in cut.collect()] == [(1001, 600)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
