@@ -5,6 +5,7 @@ circles and those to their vectors. A query is done when a hop brings nothing ne
 """
 
 import logging
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 
 from nextbuy.functions.arrays import as_matrix, unpack_lists
 from nextbuy.llm.neighbour_graph import NeighbourGraph, block_of, build_graph, fetch, usable_vectors
-from nextbuy.operators.skew import skew_join, top_rows
+from nextbuy.operators.skew import every_part, hash_part, skew_join, spread, top_rows
 from nextbuy.sources.scratch import materialize, materialize_and_measure, release
 
 BEAM = 160
+TILE_VECTORS = 2048
 
 _ROUNDING_SLACK = 1e-12
+_SCORED_NODES = "query_id long, node long, score double"
 _ID_LIST = pa.list_(pa.int64())
 _BEAM = pa.schema(
     {
@@ -46,7 +49,8 @@ def nearest_neighbours(
     """Index `embeddings` and `search` them, with a measured recall of at least `min_recall`.
 
     A fixed beam finds less as the table grows, so it is doubled until `measure_recall` is content.
-    If a wider beam no longer helps, the result comes with a warning: the graph needs more degree.
+    If a wider beam no longer helps, part of the graph is out of reach and `exact_search` takes
+    over. A result below `min_recall` is never returned; that is an error.
     """
     graph, reached = build_graph(embeddings, **graph_options), -1.0
     while True:
@@ -55,12 +59,18 @@ def nearest_neighbours(
         logger.info("a beam of %d finds %.3f of the nearest neighbours", beam, reached)
         if reached >= min_recall:
             return found
-        if reached <= before:
-            logger.warning("recall stays at %.3f, below the wanted %.3f", reached, min_recall)
-            return found
         release(found)
+        if reached <= before:
+            break
         beam *= 2
 
+    logger.warning("recall stays at %.3f, below %.3f; searching exactly", reached, min_recall)
+    found = materialize(exact_search(graph, queries, k))
+    if (reached := measure_recall(found, embeddings, queries, k)) < min_recall:
+        release(found)
+        raise RuntimeError(f"exact search has a recall of {reached:.3f}, below {min_recall:.3f}")
+    return found
+
 
 def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = BEAM) -> DataFrame:
     """`(query_id, rank, vec_id, score)`: the `k` nearest found for rows `(query_id, embedding)`.
@@ -94,9 +104,37 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = B
         release(previous)
 
     best = beams.select("query_id", "query", F.explode(F.slice("ids", 1, shortlist)).alias("node"))
-    scored = skew_join(best, graph.nodes, ["node"]).select("query_id", "node", _inner_product())
-    first_members = top_rows(graph.members, ["node"], ["vec_id"], k + 1)
-    return _ranked(skew_join(scored, first_members, ["node"]), k)
+    return _nearest_members(graph, best, k)
+
+
+def exact_search(graph: NeighbourGraph, queries: DataFrame, k: int = 20) -> DataFrame:
+    """Like `search`, but every query meets every node, in tiles of bounded size."""
+    shortlist, dimension = 2 * (k + 1), graph.dimension
+
+    def nearest_in_tile(own: pa.Table, nodes: pa.Table) -> pa.Table:
+        nodes = nodes.sort_by("node")
+        matrix = as_matrix(own["query"], dimension).astype(float)
+        scores = matrix @ as_matrix(nodes["vector"], dimension).T
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :shortlist]
+        return pa.table(
+            {
+                "query_id": own["query_id"].to_numpy().repeat(best.shape[1]),
+                "node": nodes["node"].take(best.ravel()),
+                "score": np.take_along_axis(scores, best, axis=1).ravel(),
+            }
+        )
+
+    asked = usable_vectors(queries, "query_id").withColumnRenamed("vector", "query")
+    down, across = (math.ceil(rows.count() / TILE_VECTORS) or 1 for rows in (asked, graph.nodes))
+    left = asked.withColumns({"down": hash_part(["query_id"], down), "across": every_part(across)})
+    right = graph.nodes.withColumns(
+        {"down": every_part(down), "across": hash_part(["node"], across)}
+    )
+    tile = ("down", "across")
+    left, right = (spread(side, *tile).groupBy(*tile) for side in (left, right))
+    met = left.cogroup(right).applyInArrow(nearest_in_tile, _SCORED_NODES)
+    best = top_rows(met, ["query_id"], [F.desc("score"), "node"], shortlist).drop("score")
+    return _nearest_members(graph, best.join(asked, "query_id"), k)
 
 
 def measure_recall(
@@ -134,6 +172,12 @@ def measure_recall(
     return hits.agg(F.coalesce(F.sum("hits") / F.sum("wanted"), F.lit(1.0))).first()[0]
 
 
+def _nearest_members(graph: NeighbourGraph, best: DataFrame, k: int) -> DataFrame:
+    scored = skew_join(best, graph.nodes, ["node"]).select("query_id", "node", _inner_product())
+    first_members = top_rows(graph.members, ["node"], ["vec_id"], k + 1)
+    return _ranked(skew_join(scored, first_members, ["node"]), k)
+
+
 def _inner_product() -> Column:
     products = F.zip_with("query", "vector", lambda a, b: a.cast("double") * b.cast("double"))
     total = F.aggregate(products, F.lit(0.0), lambda so_far, term: so_far + F.zeroifnull(term))

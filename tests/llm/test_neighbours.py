@@ -1,6 +1,7 @@
 """Graph search against brute force."""
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,18 @@ def test_a_beam_that_finds_too_little_is_widened(spark, data_root, caplog):
     assert "a beam of 24" in caplog.text and len(hits) >= 0.75 * len(truth)
 
 
+def test_neighbours_that_the_graph_cannot_reach_are_found_exactly(spark, monkeypatch):
+    vectors = {n: [float(n % 13 - 6), float(n % 11 - 5), 1.0] for n in range(160)}
+    table = spark.createDataFrame(list(vectors.items()), SCHEMA).coalesce(2)
+    asked = table.where("vec_id < 60").withColumnRenamed("vec_id", "query_id")
+    graph = build_graph(table, settled_share=1)
+    islands = replace(graph, links=graph.links.withColumn("circle", F.array("node")))
+    monkeypatch.setattr("nextbuy.llm.neighbour_search.build_graph", lambda _: islands)
+    monkeypatch.setattr("nextbuy.llm.neighbour_search.TILE_VECTORS", 5, raising=False)
+    found = nearest_neighbours(table, asked, k=5)
+    assert_same_rows(found, nearest_plainly(vectors, range(60), 5))
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     vectors = {n: [1.0, 0.5] for n in range(100, 160)}
     vectors |= {1: [2.0**100, 0.0], 2: [-1.0, 2.0], 3: [0.5, 1.0], 4: [3.0], -7: [0.0, -1.0]}
