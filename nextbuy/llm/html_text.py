@@ -68,24 +68,38 @@ def main_text(html: str) -> str:
 def _article_parts(
     nodes: list[Node], sizes: list[int], best: int, scores: list[float], links: list[float]
 ) -> list[bool]:
-    """The best container with its fitting siblings, or the `article` element that holds them."""
+    """The best container, or the `article` element that holds it, with its fitting siblings."""
     enclosing = best
     while enclosing and nodes[enclosing].tag != "article":
         enclosing = nodes[enclosing].parent
-    if enclosing:
-        return [number == enclosing for number in range(len(nodes))]
+    best, bar = enclosing or best, SIBLING_SHARE * scores[best]
 
     # Wrappers that add no text of their own do not separate a container from its siblings.
-    is_whole, bar = nodes[best].tag == "main", SIBLING_SHARE * scores[best]
+    is_whole = nodes[best].tag == "main"
     while best and sizes[nodes[best].parent] == sizes[best]:
         best = nodes[best].parent
         is_whole |= nodes[best].tag == "main"
 
+    # Another part of a story may lie as deep in its own `article` as the best container does.
+    earned = [
+        score - ARTICLE_BONUS * node.marks_article * (1 - linked) if score else 0.0
+        for node, score, linked in zip(nodes, scores, links, strict=True)
+    ]
+    is_marked = [node.marks_article for node in nodes]
+    for number in range(len(nodes) - 1, 0, -1):
+        parent = nodes[number].parent
+        earned[parent] = max(earned[parent], earned[number])
+        is_marked[parent] |= is_marked[number] and sizes[number] == sizes[parent]
+
     def continues(number: int, node: Node) -> bool:
         if is_whole or not number or node.parent != nodes[best].parent:
             return False
         if node.tag in _INNER or node.tag == "table":
             return node.tag in HEADINGS or links[number] <= MAX_PROSE_LINK_DENSITY
+        if enclosing and is_marked[number]:
+            # Teasers are marked as articles too, so the mark alone does not continue a story.
+            is_prose = links[number] <= MAX_PROSE_LINK_DENSITY
+            return is_prose and earned[number] >= SIBLING_SHARE * earned[enclosing]
         return scores[number] >= bar
 
     return [number == best or continues(number, node) for number, node in enumerate(nodes)]

@@ -39,6 +39,23 @@ PAGES = {
         f"</section><section><p><a href=/>Link</a></section></div><ul>{LINKS}</ul></article>",
         ["T", *[A] * 30, "Link"],
     ),
+    "continued in a second article": (
+        f"<article><p>{A}<p>{B}</article><article><p>{C}</article>{FURNITURE}",
+        [A, B, C],
+    ),
+    "continued in wrapped articles": (
+        "".join(f"<div><article>{'<div>' * 4}<p>{part}</article></div>" for part in (A, B)),
+        [A, B],
+    ),
+    "paragraphs beside an article": (
+        f"<main><h1>T</h1><article><p>{A}</article><p>{B}</p><ul>{LINKS}</ul></main><p>{NOISE}",
+        ["T", A, B],
+    ),
+    "teasers beside an article": (
+        f"<article><p>{A}<p>{B}</article><article><p>Another story in brief.</article>"
+        f"<article><h2><a href=/>{NOISE}</a></h2><p>{C}</article><div>All rights reserved</div>",
+        [A, B],
+    ),
     "table layout": (f"<table><tr><td><ul>{LINKS}</ul><td>{A}<br><br>{B}</table>", [A, B]),
     "furniture inside": (
         f"<main><p>{A}<span class='ad'>Buy</span></p><div class='shareBar'>Share</div>"
