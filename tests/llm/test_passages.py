@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from nextbuy.llm import queries
+from nextbuy.llm import passage_search, queries
 from nextbuy.llm.compact_windows import PassageRule, compact_windows
 from nextbuy.llm.passages import remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
@@ -147,3 +147,18 @@ def test_the_query_misses_no_verbatim_repeat(spark, data_root):
     for row in found:
         assert removed_words(texts[row.doc_id], row) >= expected[row.doc_id]
         assert all(source < row.doc_id for *_, source in row.passages)
+
+
+def test_texts_that_share_only_a_line_are_not_compared_with_each_other(spark, monkeypatch):
+    tiles, compared, chains = passage_search._tiles, set(), edited_chains(3)
+
+    def tiles_after_noting(excerpts):
+        compared.update(row.doc_id for row in excerpts.select("doc_id").collect())
+        return tiles(excerpts)
+
+    monkeypatch.setattr(passage_search, "_tiles", tiles_after_noting)
+    texts = {n: f"{prose(n, 80)} {prose(5000, 30)} {prose(-n - 500, 80)}" for n in range(100, 160)}
+    cut = remove_repeated_passages(documents(spark, (texts | chains).items()))
+    found = {row.doc_id for row in cut.where("n_removed_words > 0").collect()}
+    assert found == {n for n, similar in similar_texts_plainly(chains).items() if similar}
+    assert compared and compared <= chains.keys()
