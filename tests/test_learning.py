@@ -26,6 +26,7 @@ from nextbuy.plans import sql
 from nextbuy.sources.shop import Shop
 from tests.builders import frame
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.plans import rows_moved
 
 CUTOFF = "2024-06-17"
 
@@ -211,3 +212,21 @@ def test_ties_count_half_in_the_area(spark):
     cases = frame(spark, "x double, y boolean", [(1.0, False), (2.0, False), (2.0, True)])
     areas = areas_under_roc(cases, "y", up=F.col("x"), down=-F.col("x"))
     assert areas == {"up": 0.75, "down": 0.25}
+
+
+def rows_moved_by_exact_search(spark, folder, asking, offered, tile_size):
+    schema = "id long, vector array<double>"
+    sides = [frame(spark, schema, enumerate(side.tolist())) for side in (asking, offered)]
+    with rows_moved(spark, folder / "events") as moved:
+        found = largest_inner_products(*sides, 5, tile_size).select("id", "neighbour").collect()
+    nearest = np.argsort(-(asking @ offered.T).round(12), axis=1, kind="stable")[:, :5].tolist()
+    assert sorted(found) == sorted((one, other) for one, row in enumerate(nearest) for other in row)
+    return moved
+
+
+def test_a_long_tail_of_weak_items_is_never_paired_with_the_queries(spark, tmp_path):
+    noise, units = np.random.default_rng(1), 10.0 ** np.arange(-4, 4)
+    asking = noise.random((2000, 8)) * units
+    offered = noise.random((3000, 8)) / units / noise.permutation(np.arange(1, 3001))[:, None]
+    moved = rows_moved_by_exact_search(spark, tmp_path, asking, offered, 200)
+    assert moved["shuffled"] < 2 * (len(asking) + len(offered))
