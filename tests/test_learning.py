@@ -230,3 +230,12 @@ def test_a_long_tail_of_weak_items_is_never_paired_with_the_queries(spark, tmp_p
     offered = noise.random((3000, 8)) / units / noise.permutation(np.arange(1, 3001))[:, None]
     moved = rows_moved_by_exact_search(spark, tmp_path, asking, offered, 200)
     assert moved["shuffled"] < 2 * (len(asking) + len(offered))
+
+
+def test_unit_vectors_are_not_stored_once_for_each_tile(spark, tmp_path):
+    noise = np.random.default_rng(1)
+    # Each vector has seven companions that single precision cannot tell from it.
+    points = noise.normal(size=(250, 32)).repeat(8, axis=0) + noise.normal(0, 1e-4, (2000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    moved = rows_moved_by_exact_search(spark, tmp_path, points, points, 500)
+    assert moved["written"] <= 6 * len(points)
