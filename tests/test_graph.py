@@ -7,12 +7,12 @@ from itertools import pairwise
 
 import pytest
 
-from nextbuy.operators import graph
+from nextbuy.operators import graph, walks
 from nextbuy.plans import graph as queries
-from nextbuy.schemas import ITEM_MODEL
-from tests.builders import frame
+from nextbuy.schemas import CANDIDATE_LOG, ITEM_MODEL
+from tests.builders import frame, log_row
 from tests.compare import assert_same_rows
-from tests.plans import executed_plan
+from tests.plans import executed_plan, rows_moved
 
 
 @pytest.fixture(autouse=True)
@@ -130,3 +130,19 @@ def test_random_walk(odd_shop):
         assert [scores[entry.product_id] for entry in entries] == pytest.approx(best)
         assert [entry.list_position for entry in entries] == list(range(1, len(best) + 1))
         assert len({entry.product_id for entry in entries}) == len(entries)
+
+
+def test_random_walk_in_many_blocks_and_shards(odd_shop, monkeypatch):
+    monkeypatch.setattr(walks, "EDGES_PER_BLOCK", 20_000)
+    monkeypatch.setattr(walks, "PATHS_PER_SHARD", 1)
+    test_random_walk(odd_shop)
+
+
+def test_the_paths_of_a_walk_cross_no_shuffle(spark, tmp_path):
+    pick = random.Random(1)
+    pairs = [(a, b) for a in range(300) for b in pick.sample(range(300), 10)]
+    model = frame(spark, ITEM_MODEL, [(a, 1, 1, b, "", 1, pick.random()) for a, b in pairs])
+    log = [log_row(n, "2024-06-02", 1, 0.5, wareskucode=n % 300) for n in range(1000)]
+    with rows_moved(spark, tmp_path / "events") as moved:
+        entries = walks.random_walk_lists(frame(spark, CANDIDATE_LOG, log), model).count()
+    assert moved["shuffled"] < entries == 30 * len(log)
