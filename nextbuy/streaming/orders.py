@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nextbuy.functions.times import day_after
 from nextbuy.operators.candidates import ranking_neighbours
 from nextbuy.operators.purchases import VISIT, eligible_orders, identified, paid_lines
-from nextbuy.operators.ranking import best_weights, weighted
+from nextbuy.operators.ranking import weighted
 from nextbuy.operators.skew import (
     matching,
     newest_rows,
@@ -17,6 +17,7 @@ from nextbuy.operators.skew import (
     skew_join,
     spread,
 )
+from nextbuy.operators.visits import visit_weights
 from nextbuy.rules import Ranking
 from nextbuy.schemas import DAY, ID, PURCHASES, SCORE, TIME, columns
 from nextbuy.session import shuffle_partitions
@@ -78,11 +79,15 @@ class _CandidateStream(TableStream):
         """The distinct products of each visit among `orders`."""
         return materialize(self.shop.purchases_of(orders).select(*VISIT, "wareskucode").distinct())
 
-    def candidates(self, bought: DataFrame) -> DataFrame:
-        """Weighted candidates. A product without any leaves an empty row, so its visit counts."""
+    def neighbours(self, bought: DataFrame) -> DataFrame:
+        """The weighted top neighbours of the bought products."""
         model = matching(self.shop.table("item_model"), bought, ["wareskucode"])
         neighbours = ranking_neighbours(model, self.ranking.neighbours)
-        neighbours = weighted(neighbours, self.ranking.full_support)
+        return weighted(neighbours, self.ranking.full_support)
+
+    def candidates(self, bought: DataFrame) -> DataFrame:
+        """Weighted candidates. A product without any leaves an empty row, so its visit counts."""
+        neighbours = self.neighbours(bought)
         bought = spread(bought, *VISIT, "wareskucode")
         return skew_join(bought, neighbours, ["wareskucode"], "left")
 
@@ -124,10 +129,12 @@ class OrdersToDailyCandidates(_CandidateStream):
         visit = [*group, "createdate"]
         visits = bought.select(visit).union(concerned.select(visit))
         last_visits = visits.groupBy(group).agg(F.max("createdate").alias("createdate"))
-        fresh = self.candidates(skew_join(bought, last_visits, visit, "left_semi"))
+        fresh = skew_join(bought, last_visits, visit, "left_semi")
         still_valid = skew_join(concerned, last_visits, visit, "left_semi")
-        merged = best_weights(fresh.select(stored.columns).unionByName(still_valid), visit)
-        table.replace(not_matching(stored, bought, group).unionByName(merged), days)
+        merged, _ = visit_weights(fresh, self.neighbours(bought), self.ranking, still_valid)
+        merged = merged.withColumn("run_day", day_after("createdate")).select(stored.columns)
+        untouched = not_matching(stored, bought, group).hint("rebalance", "run_day")
+        table.replace(untouched.union(merged), days, regroup=False)
 
     def result(self) -> DataFrame:
         return self._candidates().read().where("nextproductid is not null").drop("createdate")
