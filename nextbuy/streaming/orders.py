@@ -1,7 +1,5 @@
 """Streams that turn arriving orders into purchases, candidates and lists."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +11,12 @@ from nextbuy.operators.skew import (
     matching,
     newest_rows,
     not_matching,
-    salted_join,
     skew_join,
     spread,
 )
 from nextbuy.operators.visits import visit_weights
 from nextbuy.rules import Ranking
-from nextbuy.schemas import DAY, ID, PURCHASES, SCORE, TIME, columns
-from nextbuy.session import shuffle_partitions
+from nextbuy.schemas import CODE, COUNT, DAY, ID, MONEY, PURCHASES, SCORE, TIME, columns
 from nextbuy.sources.scratch import materialize
 from nextbuy.sources.shop import Shop
 from nextbuy.sources.stored import StoredTable, by_day
@@ -28,34 +24,42 @@ from nextbuy.streaming.base import TableStream
 from nextbuy.streaming.shortlists import SHORTLISTS, merge_shortlists
 from nextbuy.streaming.state import append_once
 
+_HEADERS = columns(ordercode=ID, cuscode=ID, createdate=TIME, netamt=MONEY, originid=CODE)
+_LINES = columns(ordercode=ID, wareskucode=ID, qty=COUNT, amt=MONEY)
 _CANDIDATES = columns(cuscode=ID, run_day=DAY, createdate=TIME, nextproductid=ID, weight=SCORE)
 
 
 class OrdersAndLinesToPurchases(TableStream):
     """Joins a stream of order headers with a stream of lines and appends the purchases.
 
-    Either side may be any amount late, so Spark keeps the eligible rows of both in its state
-    store. An order's lines are spread over `salts` state partitions, each with its header. That
-    trades the size of the state against a hot order's share of one task, so the default is the
-    square root of the task count. The first run fixes the number for the life of the state.
+    Either side may be any amount late, so the eligible rows of both are kept for good. They are
+    appended to Parquet tables, as a state store would pay for every row singly. A micro-batch joins
+    its lines to all headers and its headers to the earlier lines, so each pair meets exactly once.
     """
 
-    def __init__(self, shop: Shop, location: str, salts: int | None = None):
+    def __init__(self, shop: Shop, location: str):
         super().__init__(shop.spark, location)
         self.shop = shop
-        table = self._purchases()
-        if not table.exists:
-            salts = salts or math.ceil(math.sqrt(shuffle_partitions(shop.spark)))
-            table.replace(table.read(), notes={"salts": salts})
-        self.salts = table.notes["salts"]
+        if "salts" in self._purchases().notes:
+            raise ValueError(f"{location} keeps its rows in a state store; use a new location")
 
     def changes(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
         headers = eligible_orders(orders, self.shop.eligibility)
-        return salted_join(paid_lines(lines), headers, ["ordercode"], self.salts)
+        both = headers.unionByName(paid_lines(lines), allowMissingColumns=True)
+        return both.where("ordercode is not null")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        purchases = skew_join(batch, self.shop.table("products"), ["wareskucode"])
+        headers, lines = self.open("headers", _HEADERS), self.open("lines", _LINES)
+        new_headers = batch.where("amt is null").select(_HEADERS.names)
+        new_lines = batch.where("amt is not null").select(_LINES.names)
+        all_headers = _near_orders(headers.read(), new_lines).union(new_headers)
+        waiting = skew_join(_near_orders(lines.read(), new_headers), new_headers, ["ordercode"])
+        met = skew_join(new_lines, all_headers, ["ordercode"]).union(waiting)
+        purchases = skew_join(met, self.shop.table("products"), ["wareskucode"])
+        # The purchases go first: until they are committed, both sides must hold only earlier rows.
         append_once(self._purchases(), purchases, batch_id)
+        append_once(headers, new_headers, batch_id)
+        append_once(lines, new_lines, batch_id)
 
     def result(self) -> DataFrame:
         return self._purchases().read()
@@ -141,3 +145,9 @@ class OrdersToDailyCandidates(_CandidateStream):
 
     def _candidates(self) -> StoredTable:
         return self.open("candidates", _CANDIDATES, by_day("run_day"))
+
+
+def _near_orders(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored rows within the range of the arrived order numbers, so that scans skip files."""
+    lowest, highest = arrived.agg(F.min("ordercode"), F.max("ordercode")).first()
+    return stored.where(F.col("ordercode").between(lowest, highest))

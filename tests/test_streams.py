@@ -253,6 +253,22 @@ def test_on_a_cluster_join_state_is_kept_on_disk(odd_shop, tmp_path, monkeypatch
     assert "RocksDB" in (tmp_path / "progress" / "offsets" / "0").read_text()
 
 
+@pytest.mark.parametrize("commit", [2, 3])
+def test_orders_and_lines_meet_once_without_a_state_store(make_shop, inbox, tmp_path, commit):
+    stream = OrdersAndLinesToPurchases(make_shop(products=[(5, "")]), str(tmp_path / "stream"))
+
+    def arrive(orders, lines):
+        inbox.deliver(ORDERS, [(code, 7, "2024-06-01", 1, 1, 5) for code in orders])
+        inbox.deliver(LINES, [(code, 5, 1, 1) for code in lines])
+        return stream.catch_up(inbox.shop.stream(ORDERS), inbox.shop.stream(LINES))
+
+    with stopping_at_commit(commit), pytest.raises(StreamingQueryException, match="Stopped"):
+        arrive([1, 2], [1, 3])
+    purchases = arrive([1, 3], [1, 2, 4])
+    assert_same_rows(purchases.groupBy("ordercode").count(), [(1, 4), (2, 1), (3, 1)])
+    assert not (tmp_path / "stream" / "progress" / "state").exists()
+
+
 def test_small_writes_are_merged_now_and_then(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "WRITES_BEFORE_MERGING", 2)
     schema, expected, folders = columns(id=ID, value=TEXT), {}, []
