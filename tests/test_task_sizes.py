@@ -3,9 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from nextbuy.operators import visits
-from nextbuy.plans import streams
+from nextbuy.operators import candidates, visits
+from nextbuy.plans import candidate_log, streams
 from tests.compare import assert_matches_sql
 from tests.plans import rows_moved
 
@@ -35,3 +36,12 @@ def test_large_visits_are_merged_across_lanes(spark, odd_shop, monkeypatch):
     monkeypatch.setattr(visits, "CANDIDATES_PER_TASK", 400)
     found = streams.stream_daily_candidates(spark, odd_shop.folder)
     assert assert_matches_sql(found, streams.STREAM_DAILY_CANDIDATES_SQL, odd_shop.folder) > 0
+
+
+def test_a_busy_day_is_backfilled_by_several_tasks(spark, busy_shop, monkeypatch):
+    monkeypatch.setattr(candidates, "LOG_ROWS_PER_TASK", 2000)
+    monkeypatch.setattr(candidates, "LINES_PER_BUNDLE", 5)
+    log = candidate_log.backfill_daily_candidates(spark, busy_shop.folder)
+    rows = assert_matches_sql(log, candidate_log.BACKFILL_DAILY_CANDIDATES_SQL, busy_shop.folder)
+    files = log.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(size for _, size in files.collect()) < rows / 3
