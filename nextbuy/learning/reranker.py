@@ -13,7 +13,7 @@ from nextbuy.learning.outcome import Outcome, report
 from nextbuy.operators.baskets import basket_items
 from nextbuy.operators.conversions import SUGGESTION, conversions
 from nextbuy.operators.ranking import weighted
-from nextbuy.operators.skew import flag_presence, skew_join
+from nextbuy.operators.skew import block_count, flag_presence, skew_join
 from nextbuy.sources.scratch import materialize
 
 # Each feature as an expression over `_describe`'s columns. Missing and wild figures are clamped.
@@ -30,12 +30,9 @@ FEATURES = {
     "bought_before": "double(own_lines > 0)",
 }
 
-# The keys over which earlier purchases are counted.
-_HISTORY = {
-    "customer_lines": ["cuscode"],
-    "product_lines": ["nextproductid"],
-    "own_lines": ["cuscode", "nextproductid"],
-}
+LOG_ROWS_PER_TASK = 600_000
+
+_PAIR = ["cuscode", "nextproductid"]
 
 
 def learn_reranker(
@@ -61,21 +58,38 @@ def learn_reranker(
 def labelled_examples(log: DataFrame, purchases: DataFrame, days: int) -> DataFrame:
     """One row per suggestion with its hand-made `weight`, its `FEATURES` and whether `bought`."""
     items = materialize(basket_items(purchases))
-    suggested = examples = materialize(_describe(log).withColumn("day", day_of("updatedate")))
     sales = items.select(
         "cuscode", F.col("wareskucode").alias("nextproductid"), day_of("createdate").alias("day")
     )
-    for name, keys in _HISTORY.items():
-        examples = skew_join(examples, _count_earlier(sales, suggested, keys, name), [*keys, "day"])
-    converted = conversions(suggested, items, days).select(*SUGGESTION)
+    log = weighted(log.dropna(subset=list(SUGGESTION))).withColumn("day", day_of("updatedate"))
+
+    def with_earlier(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return skew_join(rows, materialize(_count_earlier(sales, log, [key], name)), [key, "day"])
+
+    # One shuffle by pair serves both to merge the log's rows and to meet the pair's own sales.
+    tasks = block_count(log.sparkSession, log.count(), LOG_ROWS_PER_TASK)
+    suggested = _describe(with_earlier(log, "cuscode", "customer_lines").repartition(tasks, *_PAIR))
+    daily = sales.repartition(tasks, *_PAIR).groupBy(*_PAIR, "day").agg(F.count("*").alias("lines"))
+    history = daily.groupBy(_PAIR).agg(F.collect_list(F.struct("day", "lines")).alias("history"))
+    own_lines = "aggregate(history, 0L, (n, sold) -> n + if(sold.day < day, sold.lines, 0))"
+    sold_soon = f"exists(history, sold -> datediff(sold.day, day) between 0 and {days})"
+    examples = suggested.join(history, _PAIR, "left").selectExpr(
+        *suggested.columns,
+        f"coalesce({own_lines}, 0) as own_lines",
+        f"coalesce({sold_soon}, false) as sold_soon",
+    )
+    examples = materialize(with_earlier(examples, "nextproductid", "product_lines"))
+
+    near = examples.where("sold_soon")
+    converted = conversions(near, items, days).select(*SUGGESTION)
+    others = examples.where("not sold_soon").withColumn("bought", F.lit(False))
+    labelled = flag_presence(near, converted, SUGGESTION, "bought").unionByName(others)
     features = (F.expr(formula).alias(name) for name, formula in FEATURES.items())
-    labelled = flag_presence(examples, converted, SUGGESTION, "bought")
     return labelled.select(*SUGGESTION, "bought", "weight", *features)
 
 
 def _describe(log: DataFrame) -> DataFrame:
-    usable = weighted(log.where("cuscode is not null and nextproductid is not null"))
-    return usable.groupBy(*SUGGESTION).agg(
+    return log.groupBy(*SUGGESTION, "day", "customer_lines").agg(
         highest_weight().alias("weight"),
         F.max("tgoods").alias("tgoods"),
         F.max("frequency").alias("frequency"),

@@ -24,7 +24,7 @@ from nextbuy.learning.tastes import POPULARITY_BONUS, REPEAT_BONUS, TasteModel,
 from nextbuy.plans import learning as queries
 from nextbuy.plans import sql
 from nextbuy.sources.shop import Shop
-from tests.builders import frame
+from tests.builders import frame, log_row
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.plans import rows_moved
 
@@ -239,3 +239,19 @@ def test_unit_vectors_are_not_stored_once_for_each_tile(spark, tmp_path):
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     moved = rows_moved_by_exact_search(spark, tmp_path, points, points, 500)
     assert moved["written"] <= 6 * len(points)
+
+
+def test_examples_cross_few_shuffles(spark, make_shop, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    log = [log_row(n // 50, "2024-06-02 02:00:00", n % 50, 0.5) for n in range(2500)]
+    shop = make_shop(
+        candidate_log=log,
+        shop_orders=[(day, 7, f"2024-06-0{day}", 1, 1, 5) for day in (1, 2, 3)],
+        order_lines=[(1, 3, 1, 1), (2, 4, 1, 1), (3, 3, 1, 1)],
+        products=[(3, ""), (4, "")],
+    )
+    with rows_moved(spark, tmp_path / "events") as moved:
+        examples = labelled_examples(shop.table("candidate_log"), shop.purchases(), 3).collect()
+    (hit,) = [row for row in examples if row.bought or row.bought_before]
+    assert (hit.cuscode, hit.nextproductid, hit.bought, hit.bought_before) == (7, 3, True, 1)
+    assert len(examples) == len(log) and moved["shuffled"] < 4 * len(log)
