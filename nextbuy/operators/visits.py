@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nextbuy.functions.times import day_of
 from nextbuy.operators.lanes import Lanes
 from nextbuy.operators.purchases import VISIT
-from nextbuy.operators.ranking import best_weights
+from nextbuy.operators.ranking import best_weights, newest_shortlist
 from nextbuy.operators.skew import flag_presence, skew_join
 from nextbuy.rules import Ranking
 from nextbuy.sources.scratch import materialize
@@ -55,3 +55,15 @@ def visit_weights(
     dealt = lanes.deal(bundled, "cuscode", F.when(F.col("is_large"), F.get("nextproductid", 0)))
     scored = dealt.select("lane", *VISIT, F.inline_outer(F.arrays_zip("nextproductid", "weight")))
     return best_weights(scored, ["lane", *VISIT]), lanes
+
+
+def leading_weights(
+    bought: DataFrame, neighbours: DataFrame, ranking: Ranking
+) -> tuple[DataFrame, int]:
+    """The `visit_weights` that can enter a customer's list, and how many tasks they should fill.
+
+    Even a bulk account keeps only a list's length of rows from each lane.
+    """
+    best, lanes = visit_weights(bought, neighbours, ranking)
+    leading = newest_shortlist(best, ["lane", "cuscode"], "createdate", ranking.list_size)
+    return leading.drop("lane", "list_position"), lanes.count

@@ -7,14 +7,8 @@ from nextbuy.functions.times import day_after
 from nextbuy.operators.candidates import ranking_neighbours
 from nextbuy.operators.purchases import VISIT, eligible_orders, identified, paid_lines
 from nextbuy.operators.ranking import weighted
-from nextbuy.operators.skew import (
-    matching,
-    newest_rows,
-    not_matching,
-    skew_join,
-    spread,
-)
-from nextbuy.operators.visits import visit_weights
+from nextbuy.operators.skew import matching, newest_rows, not_matching, skew_join
+from nextbuy.operators.visits import leading_weights, visit_weights
 from nextbuy.rules import Ranking
 from nextbuy.schemas import CODE, COUNT, DAY, ID, MONEY, PURCHASES, SCORE, TIME, columns
 from nextbuy.sources.scratch import materialize
@@ -89,23 +83,18 @@ class _CandidateStream(TableStream):
         neighbours = ranking_neighbours(model, self.ranking.neighbours)
         return weighted(neighbours, self.ranking.full_support)
 
-    def candidates(self, bought: DataFrame) -> DataFrame:
-        """Weighted candidates. A product without any leaves an empty row, so its visit counts."""
-        neighbours = self.neighbours(bought)
-        bought = spread(bought, *VISIT, "wareskucode")
-        return skew_join(bought, neighbours, ["wareskucode"], "left")
-
 
 class OrdersToLists(_CandidateStream):
     """Keeps every buyer's list in step with their latest order."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         bought, names = self.bought(batch), {"cuscode": "user_id", "createdate": "as_of"}
-        scored = self.candidates(newest_rows(bought, ["cuscode"], "createdate"))
+        latest = newest_rows(bought, ["cuscode"], "createdate")
+        scored, tasks = leading_weights(latest, self.neighbours(bought), self.ranking)
         scored, buyers = scored.withColumnsRenamed(names), bought.withColumnsRenamed(names)
         lists = self._lists()
         known = lists.look_up(buyers, ["user_id"])
-        merged = merge_shortlists(known, scored, self.ranking.list_size)
+        merged = merge_shortlists(known, scored, self.ranking.list_size, tasks)
         lists.amend(materialize(merged), ["user_id"])
 
     def result(self) -> DataFrame:

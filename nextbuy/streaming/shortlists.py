@@ -16,13 +16,17 @@ _ENTRY = columns(list_position=CODE, nextproductid=ID, weight=SCORE)
 SHORTLISTS = columns(user_id=ID, recommends=TEXT, as_of=TIME, entries=ArrayType(_ENTRY))
 
 
-def merge_shortlists(shortlists: DataFrame, scored: DataFrame, size: int) -> DataFrame:
+def merge_shortlists(
+    shortlists: DataFrame, scored: DataFrame, size: int, tasks: int | None = None
+) -> DataFrame:
     """The `SHORTLISTS` rows after taking in `(user_id, as_of, nextproductid, weight)` rows.
 
-    Taking in the same rows twice changes nothing.
+    Taking in the same rows twice changes nothing. If no customer has very many rows, give the
+    number of `tasks` to merge them in, which takes a single shuffle.
     """
     known = shortlists.select("user_id", "as_of", F.inline("entries")).drop("list_position")
-    best = best_weights(scored.select(known.columns).union(known), ["user_id", "as_of"])
+    rows = scored.select(known.columns).union(known)
+    best = best_weights(rows.repartition(tasks, "user_id") if tasks else rows, ["user_id", "as_of"])
     return (
         newest_shortlist(best, ["user_id"], "as_of", size)
         .groupBy("user_id", "as_of")

@@ -45,3 +45,11 @@ def test_a_busy_day_is_backfilled_by_several_tasks(spark, busy_shop, monkeypatch
     rows = assert_matches_sql(log, candidate_log.BACKFILL_DAILY_CANDIDATES_SQL, busy_shop.folder)
     files = log.select(F.input_file_name().alias("file")).groupBy("file").count()
     assert max(size for _, size in files.collect()) < rows / 3
+
+
+def test_streamed_lists_are_ranked_in_small_tasks(spark, busy_shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(visits, "CANDIDATES_PER_TASK", 1000)
+    with rows_moved(spark, tmp_path / "events") as moved:
+        lists = streams.stream_lists_from_orders(spark, busy_shop.folder)
+    assert assert_matches_sql(lists, streams.STREAM_LISTS_FROM_ORDERS_SQL, busy_shop.folder) == 200
+    assert moved["busiest"] < 2000
