@@ -14,7 +14,8 @@ from nextbuy.operators.ranking import (
     rank_newest,
     weighted,
 )
-from nextbuy.operators.skew import newest_rows, not_matching, skew_join, spread, top_rows
+from nextbuy.operators.skew import newest_rows, not_matching, skew_join, top_rows
+from nextbuy.operators.visits import leading_weights
 from nextbuy.rules import Ranking
 from nextbuy.sources.scratch import materialize
 
@@ -22,8 +23,7 @@ from nextbuy.sources.scratch import materialize
 def last_bought_products(purchases: DataFrame) -> DataFrame:
     """The distinct `(cuscode, createdate, wareskucode)` of each customer's last visit."""
     bought = identified(purchases).select(*VISIT, "wareskucode")
-    latest = newest_rows(materialize(bought.distinct()), ["cuscode"], "createdate")
-    return spread(latest, "cuscode", "wareskucode")
+    return newest_rows(materialize(bought.distinct()), ["cuscode"], "createdate")
 
 
 def lists_from_last_visit(
@@ -31,7 +31,8 @@ def lists_from_last_visit(
 ) -> DataFrame:
     """A list for everyone who ever bought, from their last visit however long ago it was."""
     neighbours = weighted(ranking_neighbours(model, ranking.neighbours), ranking.full_support)
-    scored = skew_join(last_bought_products(purchases), neighbours, ["wareskucode"])
+    scored, tasks = leading_weights(last_bought_products(purchases), neighbours, ranking)
+    scored = scored.repartition(tasks, "cuscode")
     lists = fold_lists(rank_groups(scored, VISIT, ranking.list_size), "createdate")
     return lists.withColumnRenamed("createdate", "last_purchase")
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextbuy.operators import candidates, visits
-from nextbuy.plans import candidate_log, streams
+from nextbuy.plans import candidate_log, ranking, streams
 from tests.compare import assert_matches_sql
 from tests.plans import rows_moved
 
@@ -53,3 +53,12 @@ def test_streamed_lists_are_ranked_in_small_tasks(spark, busy_shop, tmp_path, mo
         lists = streams.stream_lists_from_orders(spark, busy_shop.folder)
     assert assert_matches_sql(lists, streams.STREAM_LISTS_FROM_ORDERS_SQL, busy_shop.folder) == 200
     assert moved["busiest"] < 2000
+
+
+def test_first_lists_are_ranked_in_small_tasks(spark, busy_shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(visits, "CANDIDATES_PER_TASK", 1000)
+    monkeypatch.setattr(visits, "LARGE_VISIT", 2)
+    with rows_moved(spark, tmp_path / "events") as moved:
+        lists = ranking.recommend_from_full_history(spark, busy_shop.folder)
+        rows = assert_matches_sql(lists, ranking.RECOMMEND_FROM_FULL_HISTORY_SQL, busy_shop.folder)
+    assert rows == 200 and moved["busiest"] < 2000
