@@ -30,7 +30,8 @@ def executed_plan(rows: DataFrame) -> str:
 def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     """Count the rows `read`, `written` and `shuffled`, by an event log kept in `folder`.
 
-    `busiest` is the most rows that any one task read from a shuffle.
+    `busiest` is the most rows that any one task read from a shuffle, and `at_once` the most bytes
+    that any one action shuffled, all of which lie on disk until it ends.
     """
     jvm, context, moved = spark._jvm, spark._jsc.sc(), Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -48,10 +49,15 @@ def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         context.removeSparkListener(log)
         log.stop()
     for file in folder.rglob("events_*"):
+        held = 0
         for event in map(json.loads, file.read_text().splitlines()):
+            if event["Event"].endswith("SQLExecutionEnd"):
+                held = 0
             if metrics := event.get("Task Metrics"):
                 moved["read"] += metrics["Input Metrics"]["Records Read"]
                 moved["written"] += metrics["Output Metrics"]["Records Written"]
                 moved["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 received = metrics["Shuffle Read Metrics"]["Total Records Read"]
                 moved["busiest"] = max(moved["busiest"], received)
+                held += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                moved["at_once"] = max(moved["at_once"], held)

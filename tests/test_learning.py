@@ -241,6 +241,13 @@ def test_unit_vectors_are_not_stored_once_for_each_tile(spark, tmp_path):
     assert moved["written"] <= 6 * len(points)
 
 
+def test_the_disk_that_a_search_holds_follows_the_vectors_not_the_tiles(spark, tmp_path):
+    points = np.random.default_rng(1).normal(size=(2100, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    moved = rows_moved_by_exact_search(spark, tmp_path, points, points, 300)
+    assert moved["at_once"] < 6 * points.nbytes
+
+
 def test_examples_cross_few_shuffles(spark, make_shop, tmp_path, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     log = [log_row(n // 50, "2024-06-02 02:00:00", n % 50, 0.5) for n in range(2500)]
