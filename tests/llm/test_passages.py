@@ -9,6 +9,7 @@ from nextbuy.llm import passage_search, queries
 from nextbuy.llm.compact_windows import PassageRule, compact_windows
 from nextbuy.llm.passages import remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
+from tests.plans import rows_moved
 
 
 def repeated_words_plainly(texts):
@@ -162,3 +163,15 @@ def test_texts_that_share_only_a_line_are_not_compared_with_each_other(spark, mo
     found = {row.doc_id for row in cut.where("n_removed_words > 0").collect()}
     assert found == {n for n, similar in similar_texts_plainly(chains).items() if similar}
     assert compared and compared <= chains.keys()
+
+
+def test_windows_that_nothing_repeats_never_become_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("nextbuy.llm.repeatable.TEXT_BYTES_PER_BLOCK", 200_000)
+    texts = {n: f"{prose(n, 1000)} end{n} {prose(5000, 50) if n % 2 else ''}" for n in range(100)}
+    expected = repeated_words_plainly(texts)
+    assert sum(map(len, expected.values())) == 49 * 50
+    with rows_moved(spark, tmp_path / "events") as moved:
+        found = remove_repeated_passages(documents(spark, texts.items()).coalesce(2)).collect()
+    assert {row.doc_id: removed_words(texts[row.doc_id], row) for row in found} == expected
+    windows = compact_windows([text.encode() for text in texts.values()], PassageRule())
+    assert moved["shuffled"] < len(windows["text"]) / 5
