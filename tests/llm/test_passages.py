@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from nextbuy.llm import passage_search, queries
+from nextbuy.llm import passage_search, queries, repeatable
 from nextbuy.llm.compact_windows import PassageRule, compact_windows
 from nextbuy.llm.passages import remove_repeated_passages
+from nextbuy.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 from tests.plans import rows_moved
 
@@ -175,3 +177,47 @@ def test_windows_that_nothing_repeats_never_become_rows(spark, tmp_path, monkeyp
     assert {row.doc_id: removed_words(texts[row.doc_id], row) for row in found} == expected
     windows = compact_windows([text.encode() for text in texts.values()], PassageRule())
     assert moved["shuffled"] < len(windows["text"]) / 5
+
+
+def test_excerpts_cross_one_shuffle_on_the_way_to_their_tiles(
+    spark, configure, tmp_path, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tiles, searches, chains = passage_search._tiles, [], edited_chains(10)
+
+    def tiles_after_counting(excerpts):
+        with rows_moved(spark, tmp_path / f"events{len(searches)}") as moved:
+            materialize(tiles(excerpts))
+        searches.append((moved["shuffled"], excerpts.count()))
+        return tiles(excerpts)
+
+    monkeypatch.setattr(passage_search, "_tiles", tiles_after_counting)
+    cut = remove_repeated_passages(documents(spark, chains.items())).where("n_removed_words > 0")
+    found = {row.doc_id for row in cut.collect()}
+    assert found == {n for n, similar in similar_texts_plainly(chains).items() if similar}
+    shuffled, excerpts = searches[0]
+    assert excerpts <= shuffled < 1.5 * excerpts
+
+
+def test_a_shingle_travels_in_few_bytes_however_large_the_ids_are():
+    texts = {(1 << 60) + n: prose(n, 500) for n in range(300)}
+    batch = pa.record_batch({"doc_id": list(texts), "text": list(texts.values())})
+    sent = repeatable._shingle_batches([batch], PassageRule(), blocks=500)
+    assert sum(part.nbytes for part in sent) < 10 * 300 * 500
+
+
+def test_edited_copies_are_found_over_the_whole_range_of_ids(spark):
+    ids = [-(1 << 63), -70_000, -1, 300, 1 << 40, (1 << 63) - 1]
+    texts = dict(zip(ids, edited_chains(1).values(), strict=True))
+    found = remove_repeated_passages(documents(spark, texts.items()).coalesce(1)).collect()
+    sources = {row.doc_id: [passage.source_id for passage in row.passages] for row in found}
+    assert sources == similar_texts_plainly(texts)
+
+
+def test_a_text_that_takes_no_part_in_a_repeat_is_shuffled_once(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = {n: prose(n, 10) for n in range(2000)} | {2000: prose(-1, 60), 2001: prose(-1, 60)}
+    with rows_moved(spark, tmp_path / "events") as moved:
+        found = remove_repeated_passages(documents(spark, texts.items())).collect()
+    assert {row.doc_id: row.text for row in found} == texts | {2001: ""}
+    assert moved["shuffled"] < 1.5 * len(texts)

@@ -11,6 +11,7 @@ from nextbuy.sources.shop import Shop
 from nextbuy.sources.stored import ConcurrentChangeError, StoredTable, by_day
 from tests.builders import failing, frame
 from tests.compare import rows_of
+from tests.plans import rows_moved
 
 EVENTS = columns(id=ID, at=TIME)
 
@@ -95,3 +96,19 @@ def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
         inside = scratch.materialize(earlier).inputFiles()
     assert inside and not any(SharedPath(spark, path).exists() for path in inside)
     assert earlier.count() == 3
+
+
+def test_a_table_in_buckets_is_joined_in_place_and_leaves_nothing_behind(
+    spark, configure, tmp_path
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    named = spark.catalog.listTables()
+    table = scratch.materialize_in_buckets(spark.range(1000), "id")
+    assert spark.catalog.listTables() == named
+    with rows_moved(spark, tmp_path / "events") as moved:
+        joined = table.join(spark.range(995, 1005), "id").collect()
+    assert sorted(row.id for row in joined) == list(range(995, 1000))
+    assert moved["shuffled"] == 10
+    files = table.inputFiles()
+    scratch.release(table)
+    assert files and not any(SharedPath(spark, file).exists() for file in files)
