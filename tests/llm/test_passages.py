@@ -1,12 +1,15 @@
 """Repeated passages against an index of every 50-word run."""
 
+import gc
 import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from nextbuy.llm import passage_search, queries, repeatable
+from nextbuy.llm import echoes, passage_search, queries, repeatable, workers
 from nextbuy.llm.compact_windows import PassageRule, compact_windows
 from nextbuy.llm.passages import remove_repeated_passages
 from nextbuy.sources.scratch import materialize
@@ -223,3 +226,67 @@ def test_a_text_that_takes_no_part_in_a_repeat_is_shuffled_once(spark, configure
         found = remove_repeated_passages(documents(spark, texts.items())).collect()
     assert {row.doc_id: row.text for row in found} == texts | {2001: ""}
     assert moved["shuffled"] < 1.5 * len(texts)
+
+
+def test_words_of_ordinary_length_are_not_hashed_one_by_one(monkeypatch):
+    single, hashed = xxhash.xxh3_64_intdigest, []
+    monkeypatch.setattr(xxhash, "xxh3_64_intdigest", lambda w: hashed.append(w) or single(w))
+    text = " ".join([*(f"word{n}" for n in range(500)), "incomprehensibilities"])
+    assert len(compact_windows([text.encode()], PassageRule())["text"]) > 0
+    assert hashed == [b"incomprehensibilities"]
+
+
+def covered_plainly(places, rule, barring_gap):
+    """The words of every range between two of `places` that is long and dense enough."""
+    places, covered = sorted(places), set()
+    for at, start in enumerate(places):
+        for count, end in enumerate(places[at:], 1):
+            if count > 1 and end - places[at + count - 2] > barring_gap:
+                break
+            if rule.length <= (size := end - start + 1) <= count / rule.similarity + 1e-9:
+                covered.update(range(start, start + size + rule.shingle_words - 1))
+    return covered
+
+
+@pytest.mark.parametrize("similarity", [0.3, 0.8, 1.0])
+def test_a_block_is_covered_at_once_and_no_passage_runs_into_the_next_text(monkeypatch, similarity):
+    rule, chance = PassageRule(8, 2, similarity), random.Random(1)
+    rows, expected = [], {}
+    for number in range(-50, 150):
+        density = chance.choice([0.1, 0.5, 0.9, 1])
+        shared = [at for at in range(chance.randrange(60)) if chance.random() < density]
+        seen = [at for at in shared if at % 30 >= number % 15]
+        rows += [(number, at, at in seen) for at in shared]
+        if covered := covered_plainly(shared, rule, np.inf):
+            expected[number] = [covered_plainly(seen, rule, rule.length), covered]
+    chance.shuffle(rows)
+    sent = repeatable._sent(np.zeros(len(rows), int), *map(np.array, zip(*rows, strict=True)))
+    cover, calls = repeatable._covered, []
+    monkeypatch.setattr(repeatable, "_covered", lambda *given: calls.append(1) or cover(*given))
+
+    found = {
+        row["doc_id"]: [
+            set(np.flatnonzero(np.unpackbits(bytearray(row[name]))).tolist())
+            for name in ("repeatable", "shared")
+        ]
+        for row in repeatable._per_document(sent, rule).to_pylist()
+    }
+    assert found == expected
+    assert len(calls) == 2
+
+
+def test_echoes_are_stored_in_bulk_and_come_back_as_rows(spark):
+    text, rule = prose(1, 1000), PassageRule()
+    docs = documents(spark, [(n, text) for n in range(3)]).select("doc_id", "text")
+    matched, crowds = echoes.later_windows(docs, rule, blocks=2)
+    assert matched.count() + crowds.count() <= 2 * 2
+    windows = compact_windows([text.encode()], rule)
+    windows = zip(*(windows[name].tolist() for name in ("signature", "first", "last")), strict=True)
+    expected = [(n, 0, *window) for window in windows for n in (1, 2)]
+    assert sorted(echoes.echo_rows(matched).collect()) == sorted(expected)
+
+
+def test_garbage_collection_is_left_alone_outside_tasks():
+    before = gc.get_freeze_count()
+    workers.freeze_loaded_modules.__wrapped__()
+    assert gc.get_freeze_count() == before
